@@ -239,3 +239,23 @@ def combine_friction(ux_daily: DataFrame, sessions_daily: DataFrame, tickets_dai
 def daily_friction_stats(ux: DataFrame, sessions: DataFrame, tickets: DataFrame) -> DataFrame:
     """Daily friction mart per (date, client, funnel) from the three raw feeds."""
     return combine_friction(daily_ux_events(ux), daily_sessions(sessions), daily_ux_tickets(tickets))
+
+
+def approx_daily_counterparties(tx: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Daily distinct counterparties per business, estimated with HyperLogLog++.
+
+    The sketch has a fixed size per group however many counterparties a business has,
+    and partial sketches merge across tasks, so a hot business never gathers its ids in
+    one place. With relative_sd 0.01 the estimate stays within max(1, 5%) of the exact
+    count for small groups (linear counting) and by many standard errors for large ones.
+    """
+    return (
+        successful(tx)
+        .groupBy(utc_date("operation_time").alias("date"), "business_id")
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            F.approx_count_distinct("counterparty_id", relative_sd).cast("bigint").alias(
+                "approx_counterparties"
+            ),
+        )
+    )
