@@ -624,6 +624,9 @@ UNION ALL SELECT 'dim_clients', CAST((SELECT count(*) FROM ({DIM_CLIENTS_SQL.rep
 UNION ALL SELECT 'dim_services', CAST((SELECT count(*) FROM ({DIM_SERVICES_SQL.replace(SYNCED_AT, "TIMESTAMPTZ '2025-03-20 00:00:00+00'")})) AS BIGINT)
 UNION ALL SELECT 'dim_funnels', CAST((SELECT count(*) FROM ({DIM_FUNNELS_SQL.replace(SYNCED_AT, "TIMESTAMPTZ '2025-03-20 00:00:00+00'")})) AS BIGINT)"""
 
+STREAM_LAND_TRANSACTIONS_SQL = f"""
+SELECT *, {utc_date('loaded_at')} AS load_date FROM business_transactions"""
+
 
 ORACLE_SQL: dict[str, str] = {
     "daily_turnover": DAILY_TURNOVER_SQL,
@@ -683,4 +686,8 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_late_rows": REFRESH_LATE_ROWS_SQL,
     "dims_sync_job": DIMS_SYNC_JOB_SQL,
     "service_startup": SERVICE_STARTUP_SQL,
+    "stream_land_transactions": STREAM_LAND_TRANSACTIONS_SQL,
+    "stream_turnover_mart": DAILY_TURNOVER_SQL,
+    "stream_service_usage_mart": DAILY_SERVICE_USAGE_SQL,
+    "stream_friction_mart": DAILY_FRICTION_STATS_SQL,
 }

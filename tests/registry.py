@@ -1,6 +1,6 @@
 """The runnable queries under test, with the columns that identify a row."""
 
-from pulsemart.plans import alerts, reports, service
+from pulsemart.plans import alerts, reports, service, streams
 
 ALERT_KEY = ["metric_date", "anomaly_type", "entity_id", "metric_name"]
 
@@ -66,4 +66,8 @@ QUERIES = {
         service.run_client_friction_baseline, ["client_id", "baseline_period", "metric"]),
     "validate_transactions": (service.run_validate_transactions, ["transaction_id", "loaded_at", "reason"]),
     "validate_service_events": (service.run_validate_service_events, ["event_id", "loaded_at", "reason"]),
+    "stream_turnover_mart": (streams.run_stream_turnover_mart, ["date", "business_id"]),
+    "stream_service_usage_mart": (
+        streams.run_stream_service_usage_mart, ["date", "client_id", "service_id"]),
+    "stream_friction_mart": (streams.run_stream_friction_mart, ["date", "client_id", "funnel_id"]),
 }
