@@ -403,3 +403,40 @@ def new_alerts(existing: DataFrame, alerts: DataFrame) -> DataFrame:
     return first_write_wins(alerts).join(
         existing.select(*ALERT_KEY), list(ALERT_KEY), "left_anti"
     ).select(*ALERT_COLUMNS)
+
+
+def split_range_stats(
+    history_days: DataFrame,
+    target_days: DataFrame,
+    detector: Detector,
+    first_day: date,
+    last_day: date,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Like range_stats, but the history and the scored values come from two tables.
+
+    Used when the mart a detector saw on day D differs by date: older dates had settled,
+    while the scored day held only the rows that had arrived by then. Both tables are
+    stacked with a flag, and one range window per entity aggregates the history rows only.
+    """
+    n = settings.baseline_days
+    lo = first_day - timedelta(days=n)
+    cols = [detector.entity, "date", *detector.values]
+
+    def bounded(df: DataFrame, first: date) -> DataFrame:
+        return df.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last_day)))
+
+    stacked = bounded(history_days, lo).select(*cols, F.lit(True).alias("_history")).unionByName(
+        bounded(target_days, first_day).select(*cols, F.lit(False).alias("_history"))
+    )
+    w = Window.partitionBy(detector.entity).orderBy(F.unix_date("date")).rangeBetween(-n, -1)
+    stats = []
+    for x in detector.values:
+        v = F.when(F.col("_history"), F.col(x).cast("double"))
+        stats += [F.avg(v).over(w).alias(f"mean__{x}"), F.stddev_pop(v).over(w).alias(f"std__{x}")]
+    days_count = F.count(F.when(F.col("_history"), F.lit(1))).over(w)
+    return (
+        stacked.select(*cols, "_history", *stats, days_count.alias("days_count"))
+        .where(~F.col("_history") & (F.col("days_count") >= settings.min_history_days))
+        .drop("_history")
+    )

@@ -122,3 +122,26 @@ def test_approx_quartiles_within_rank_bounds(spark):
             a = max(0, math.floor((q - 0.01) * (n - 1)))
             b = min(n - 1, math.ceil((q + 0.01) * (n - 1)))
             assert xs[a] <= got <= xs[b]
+
+
+def test_replay_with_prompt_arrivals_equals_range_detection(spark, tmp_path):
+    """When every row arrives at its event time, the replayed cycle sees the full marts."""
+    from pulsemart.plans.replay import replay_cycle_alerts
+    from pyspark.sql import functions as F
+
+    source = data_dir("sf0.01")
+    prompt = tmp_path / "prompt"
+    raw = RawTables(spark, source)
+    # Rewritten copies of the feeds in which each row arrives exactly at its event time.
+    for table, ts in (("business_transactions", "operation_time"), ("service_events", "event_time"),
+                      ("ux_events", "event_time"), ("funnel_sessions", "start_time")):
+        raw.table(table).withColumn("loaded_at", F.col(ts)).write.parquet(str(prompt / f"{table}.parquet"))
+    for table in ("support_tickets", "business_clients", "retail_clients", "ecosystem_services",
+                  "funnel_definitions"):
+        raw.table(table).write.parquet(str(prompt / f"{table}.parquet"))
+    first, last = date(2025, 2, 20), date(2025, 3, 5)
+    replayed = replay_cycle_alerts(RawTables(spark, str(prompt)), first, last)
+    ranged = alerts.run_detect_range(spark, str(prompt), first, last)
+    assert same_rows(replayed, ranged)
+    late = replay_cycle_alerts(raw, first, last)
+    assert late.count() > 0
