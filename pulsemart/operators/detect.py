@@ -242,6 +242,41 @@ def detector_baseline(
     )
 
 
+def day_stats(
+    entity_days: DataFrame, detector: Detector, as_of: date, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per entity: the scored-day values and the history mean and std, in one aggregate.
+
+    The entity-day rows of dates T-31 through T-1 are grouped once by entity: history
+    statistics aggregate the rows dated up to T-2, and the scored value is the row of
+    T-1. One pass and one shuffle, no join. Entities without a row on the scored day or
+    with too short a history give no row.
+    """
+    lo, hi = history_dates(as_of, settings.baseline_days)
+    scored_day = as_of - timedelta(days=1)
+    in_history = F.col("date") <= F.lit(hi)
+    is_scored = F.col("date") == F.lit(scored_day)
+    aggs = []
+    for x in detector.values:
+        h = F.when(in_history, F.col(x).cast("double"))
+        aggs += [
+            F.max(F.when(is_scored, F.col(x))).alias(x),
+            F.avg(h).alias(f"mean__{x}"),
+            F.stddev_pop(h).alias(f"std__{x}"),
+        ]
+    aggs += [
+        F.count(F.when(in_history, F.lit(1))).alias("days_count"),
+        F.max(is_scored).alias("_scored"),
+    ]
+    return (
+        entity_days.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(scored_day)))
+        .groupBy(detector.entity)
+        .agg(*aggs)
+        .where(F.col("_scored") & (F.col("days_count") >= settings.min_history_days))
+        .drop("_scored")
+    )
+
+
 def detect_day(
     entity_days: DataFrame,
     detector: Detector,
@@ -249,17 +284,9 @@ def detect_day(
     detected_at: datetime,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Alerts of one detector for scored day as_of - 1.
-
-    Entities without a row on the scored day or without a baseline give nothing; the
-    inner join drops them. Both sides are aggregated per entity before the join.
-    """
-    scored_day = as_of - timedelta(days=1)
-    facts = entity_days.where(F.col("date") == F.lit(scored_day)).select(
-        detector.entity, *detector.values
-    )
-    stats = facts.join(detector_baseline(entity_days, detector, as_of, settings), detector.entity)
-    stats = stats.withColumn("metric_date", F.lit(scored_day)).withColumn(
+    """Alerts of one detector for scored day as_of - 1."""
+    stats = day_stats(entity_days, detector, as_of, settings)
+    stats = stats.withColumn("metric_date", F.lit(as_of - timedelta(days=1))).withColumn(
         "detected_at", F.lit(as_utc(detected_at)).cast("timestamp")
     )
     return alerts_from_stats(stats, detector, settings)

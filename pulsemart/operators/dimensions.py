@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.config import ZERO_UUID, as_utc
@@ -15,15 +15,19 @@ def latest_by_version(
 ) -> DataFrame:
     """One row per key: the one with the greatest (or, with newest=False, least) version.
 
-    Ties on the version are broken by the remaining columns, so the choice is
-    deterministic even when copies differ; exact copies collapse to one row.
+    Written as a grouped max (min) of a struct led by the version, so Spark combines
+    rows map-side before the shuffle and a key with a huge number of versions or copies
+    never lands whole in one task. Ties on the version fall to the remaining columns,
+    so the choice is deterministic; exact copies collapse to one row.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != version]
-    order: list[Column] = [F.col(version).desc() if newest else F.col(version).asc()]
-    order += [F.col(c).asc_nulls_first() for c in rest]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    packed = F.struct(F.col(version).alias("_v"), *[F.col(c) for c in rest])
+    pick = F.max(packed) if newest else F.min(packed)
+    out = df.groupBy(*keys).agg(pick.alias("_row"))
+    return out.select(
+        *keys, F.col("_row._v").alias(version), *[F.col(f"_row.{c}").alias(c) for c in rest]
+    ).select(*df.columns)
 
 
 def as_of_version(df: DataFrame, synced_at: datetime, version: str = "updated_at") -> DataFrame:

@@ -7,7 +7,7 @@ the id, which spreads evenly because ids are (nearly) unique.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.config import CANCEL, INFLOW, OUTFLOW, PURCHASE, SESSION_START, SUCCESS
@@ -30,9 +30,15 @@ def _variant_of(c: str, canon: list[str]) -> Column:
 
 
 def with_earlier_copy(df: DataFrame, id_col: str) -> DataFrame:
-    """Flag rows for which another row of the same id arrived earlier."""
-    first = F.min("loaded_at").over(Window.partitionBy(id_col))
-    return df.withColumn("_redelivered", F.col("loaded_at") > first)
+    """Flag rows for which another row of the same id arrived earlier.
+
+    The first arrival per id is a grouped min (combined map-side), joined back on the
+    id; adaptive execution splits the join if one id holds a large share of the rows.
+    """
+    first = df.groupBy(id_col).agg(F.min("loaded_at").alias("_first_loaded"))
+    return df.join(first, id_col).withColumn(
+        "_redelivered", F.col("loaded_at") > F.col("_first_loaded")
+    )
 
 
 def _explode_reasons(df: DataFrame, checks: list[tuple[str, Column]], keep: list[str]):
