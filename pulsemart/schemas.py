@@ -170,6 +170,8 @@ class TableSpec:
     keys: the columns that identify a row; an upsert replaces rows by these.
     partition: the storage partition column, derived from `period` (a date column)
         as 'month' (yyyymm int) or 'year' (yyyy int); None for unpartitioned tables.
+    by_period: also partition by the period column itself inside each month or year,
+        so an upsert of a few days (or months) rewrites only those folders.
     """
 
     name: str
@@ -177,24 +179,29 @@ class TableSpec:
     keys: tuple[str, ...]
     period: str | None = None
     partition: str | None = None
+    by_period: bool = False
 
 
 OUTPUT_TABLES: dict[str, TableSpec] = {
     spec.name: spec
     for spec in [
-        TableSpec("daily_turnover", DAILY_TURNOVER, ("date", "business_id"), "date", "month"),
-        TableSpec("monthly_turnover", MONTHLY_TURNOVER, ("month", "business_id"), "month", "year"),
+        TableSpec(
+            "daily_turnover", DAILY_TURNOVER, ("date", "business_id"), "date", "month", True
+        ),
+        TableSpec(
+            "monthly_turnover", MONTHLY_TURNOVER, ("month", "business_id"), "month", "year", True
+        ),
         TableSpec(
             "daily_service_usage", DAILY_SERVICE_USAGE, ("date", "client_id", "service_id"),
-            "date", "month",
+            "date", "month", True,
         ),
         TableSpec(
             "monthly_service_usage", MONTHLY_SERVICE_USAGE,
-            ("month", "client_id", "service_id"), "month", "year",
+            ("month", "client_id", "service_id"), "month", "year", True,
         ),
         TableSpec(
             "daily_friction_stats", DAILY_FRICTION_STATS, ("date", "client_id", "funnel_id"),
-            "date", "month",
+            "date", "month", True,
         ),
         TableSpec(
             "business_baseline", BUSINESS_BASELINE,

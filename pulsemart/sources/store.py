@@ -1,8 +1,9 @@
 """The store of output tables: Parquet datasets under one root, one folder per table.
 
-Dated tables are partitioned by the period column ('year_month' = yyyymm for daily
-marts and alerts, 'year' for monthly marts), so refreshes and detectors read only the
-partitions they need and an upsert rewrites only the partitions it touches.
+Dated tables are partitioned by period: daily marts by 'year_month' (yyyymm) and then
+by date, monthly marts by 'year' and then by month, alerts by 'year_month'. Refreshes
+and detectors read only the folders they need, and an upsert of three days rewrites
+only those three date folders, however large a month grows.
 
 An upsert merges by key: updates replace stored rows with the same key, other stored
 rows stay. The merged partitions are checkpointed to the shared checkpoint folder
@@ -48,11 +49,19 @@ class MartStore:
 
     @staticmethod
     def partition_column(spec: TableSpec) -> tuple[str, Column] | None:
+        """The derived top-level partition column (month or year) and its expression."""
         if spec.partition is None:
             return None
         name, fn = _PARTITION_TYPES[spec.partition]
         return name, fn(F.col(spec.period))
 
+    def partition_by(self, spec: TableSpec) -> list[str]:
+        """All storage partition columns, outermost first."""
+        part = self.partition_column(spec)
+        if part is None:
+            return []
+        return [part[0], spec.period] if spec.by_period else [part[0]]
+
     def _stored_schema(self, spec: TableSpec) -> T.StructType:
         part = self.partition_column(spec)
         if part is None:
@@ -112,9 +121,8 @@ class MartStore:
         spec = self.spec(name)
         empty = self.spark.createDataFrame([], self._stored_schema(spec))
         writer = empty.write.mode("overwrite")
-        part = self.partition_column(spec)
-        if part is not None:
-            writer = writer.partitionBy(part[0])
+        if self.partition_by(spec):
+            writer = writer.partitionBy(*self.partition_by(spec))
         writer.parquet(self.path(name))
         return True
 
@@ -122,18 +130,27 @@ class MartStore:
         part = self.partition_column(spec)
         return df if part is None else df.withColumn(part[0], part[1])
 
+    def _laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Group rows by storage folder before a write.
+
+        The rebalance hint lets adaptive execution cut the data into tasks of the
+        advisory size per folder, so a folder gets a few right-sized files instead of
+        one small file from every task, and one huge folder is still split.
+        """
+        parts = self.partition_by(spec)
+        return df.hint("rebalance", *parts) if parts else df.hint("rebalance")
+
     def _replace(self, spec: TableSpec, merged: DataFrame) -> None:
         """Write checkpointed rows over the partitions they cover (or the whole table)."""
-        part = self.partition_column(spec)
-        writer = None
-        if part is None:
+        parts = self.partition_by(spec)
+        if not parts:
             writer = merged.sortWithinPartitions(*spec.keys).write.mode("overwrite")
         else:
             writer = (
-                merged.sortWithinPartitions(part[0], *spec.keys)
+                merged.sortWithinPartitions(*parts, *spec.keys)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(part[0])
+                .partitionBy(*parts)
             )
         writer.parquet(self.path(spec.name))
 
@@ -148,12 +165,12 @@ class MartStore:
         keys = list(spec.keys)
         upd = self._with_partition(spec, conform(updates, spec.schema))
         stored = self._read_stored(name)
-        part = self.partition_column(spec)
-        if part is not None:
-            touched = upd.select(part[0]).distinct()
-            stored = stored.join(touched, part[0], "left_semi")
+        parts = self.partition_by(spec)
+        if parts:
+            touched = upd.select(*parts).distinct()
+            stored = stored.join(touched, parts, "left_semi")
         kept = stored.join(upd.select(*keys), keys, "left_anti")
-        merged = upd.unionByName(kept).checkpoint(eager=True)
+        merged = self._laid_out(spec, upd.unionByName(kept)).checkpoint(eager=True)
         if merged.isEmpty():
             return False
         self._replace(spec, merged)
@@ -166,11 +183,11 @@ class MartStore:
         spec = self.spec(name)
         upd = self._with_partition(spec, conform(rows, spec.schema))
         stored = self._read_stored(name)
-        part = self.partition_column(spec)
-        if part is not None:
-            stored = stored.join(upd.select(part[0]).distinct(), part[0], "left_semi")
+        parts = self.partition_by(spec)
+        if parts:
+            stored = stored.join(upd.select(*parts).distinct(), parts, "left_semi")
         merged = latest_by_version(upd.unionByName(stored), list(spec.keys), version)
-        merged = merged.checkpoint(eager=True)
+        merged = self._laid_out(spec, merged).checkpoint(eager=True)
         if merged.isEmpty():
             return False
         self._replace(spec, merged)
@@ -186,25 +203,24 @@ class MartStore:
         keys = list(spec.keys)
         stored = self._read_stored(name)
         fresh = self._with_partition(spec, conform(rows, spec.schema))
-        part = self.partition_column(spec)
-        if part is not None:
-            stored = stored.join(fresh.select(part[0]).distinct(), part[0], "left_semi")
-        fresh = fresh.join(stored.select(*keys), keys, "left_anti").checkpoint(eager=True)
+        parts = self.partition_by(spec)
+        if parts:
+            stored = stored.join(fresh.select(*parts).distinct(), parts, "left_semi")
+        fresh = fresh.join(stored.select(*keys), keys, "left_anti")
+        fresh = self._laid_out(spec, fresh).checkpoint(eager=True)
         if not fresh.isEmpty():
-            writer = fresh.sortWithinPartitions(*([part[0]] if part else []), *keys).write.mode(
-                "append"
-            )
-            if part is not None:
-                writer = writer.partitionBy(part[0])
+            writer = fresh.sortWithinPartitions(*parts, *keys).write.mode("append")
+            if parts:
+                writer = writer.partitionBy(*parts)
             writer.parquet(self.path(name))
         return fresh.select(*spec.schema.names)
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table with the given rows."""
         spec = self.spec(name)
-        df = self._with_partition(spec, conform(rows, spec.schema)).checkpoint(eager=True)
-        part = self.partition_column(spec)
+        df = self._with_partition(spec, conform(rows, spec.schema))
+        df = self._laid_out(spec, df).checkpoint(eager=True)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if part is not None:
-            writer = writer.partitionBy(part[0])
+        if self.partition_by(spec):
+            writer = writer.partitionBy(*self.partition_by(spec))
         writer.parquet(self.path(name))
