@@ -55,13 +55,17 @@ def _is(col: str, value: str):
     return F.col(col) == F.lit(value)
 
 
-def daily_turnover(tx: DataFrame) -> DataFrame:
-    """Twelve cash-flow and balance measures per (UTC date, business) of successful rows."""
+def daily_turnover(tx: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Twelve cash-flow and balance measures per (UTC date, business) of successful rows.
+
+    extra_keys adds grouping columns in front (for example a replay run), so several
+    versions of the mart come out of one aggregate.
+    """
     amount = F.col("amount")
     balance = F.col("balance_after")
     return (
         successful(tx)
-        .groupBy(utc_date("operation_time").alias("date"), "business_id")
+        .groupBy(*extra_keys, utc_date("operation_time").alias("date"), "business_id")
         .agg(
             money_sum(F.when(_is("direction", INFLOW), amount)).alias("inflow_sum"),
             money_sum(F.when(_is("direction", OUTFLOW), amount)).alias("outflow_sum"),
@@ -78,6 +82,7 @@ def daily_turnover(tx: DataFrame) -> DataFrame:
             F.stddev_pop(balance.cast("double")).alias("_balance_std"),
         )
         .select(
+            *extra_keys,
             "date",
             "business_id",
             "inflow_sum",

@@ -46,12 +46,17 @@ def refresh_turnover(
 ) -> DataFrame:
     """Recompute and upsert daily (and monthly) turnover; return the stored daily rows."""
     lo, hi = daily_range(as_of, settings)
-    store.upsert("daily_turnover", marts.daily_turnover(tx.where(ts_in_dates("operation_time", lo, hi))))
+    store.upsert(
+        "daily_turnover",
+        marts.daily_turnover(tx.where(ts_in_dates("operation_time", lo, hi))),
+        period=(lo, hi),
+    )
     if monthly:
         mlo, mhi = monthly_range(as_of, settings)
         store.upsert(
             "monthly_turnover",
             marts.monthly_turnover(tx.where(ts_in_dates("operation_time", mlo, mhi))),
+            period=(mlo, month_start(mhi)),
         )
     return store.read_period("daily_turnover", lo, hi)
 
@@ -63,11 +68,13 @@ def refresh_service_usage(
     store.upsert(
         "daily_service_usage",
         marts.daily_service_usage(events.where(ts_in_dates("event_time", lo, hi))),
+        period=(lo, hi),
     )
     mlo, mhi = monthly_range(as_of, settings)
     store.upsert(
         "monthly_service_usage",
         marts.monthly_service_usage(events.where(ts_in_dates("event_time", mlo, mhi))),
+        period=(mlo, month_start(mhi)),
     )
     return store.read_period("daily_service_usage", lo, hi)
 
@@ -85,7 +92,7 @@ def refresh_friction(
     raw: RawTables, store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     lo, hi = daily_range(as_of, settings)
-    store.upsert("daily_friction_stats", friction_for_dates(raw, lo, hi))
+    store.upsert("daily_friction_stats", friction_for_dates(raw, lo, hi), period=(lo, hi))
     return store.read_period("daily_friction_stats", lo, hi)
 
 
@@ -262,13 +269,30 @@ def replay_daily_turnover(
 ) -> DataFrame:
     """Replay one daily turnover refresh per day, each seeing only rows arrived by then.
 
-    The run for T happens at T + 1 day 00:00 UTC and sees rows with loaded_at before
-    that instant; each run upserts the stored daily mart. Returns the stored mart.
+    The run for T happens at T + 1 day 00:00 UTC, sees rows with loaded_at before that
+    instant, recomputes dates T-2..T and upserts them into the stored daily mart, in
+    order. What every run recomputes is built first in one aggregate (a row dated d is
+    seen by at most the runs d..d+2), checkpointed, and then each run upserts its slice.
+    Returns the stored mart.
     """
+    from pulsemart.functions import utc_date
+
+    lb = settings.daily_lookback_days
+    day = utc_date("operation_time")
+    seen = (
+        tx.where(ts_in_dates("operation_time", first_as_of - timedelta(days=lb), last_as_of))
+        .withColumn("run_as_of", F.explode(F.sequence(day, F.date_add(day, lb))))
+        .where(
+            (F.col("run_as_of") >= F.lit(first_as_of))
+            & (F.col("run_as_of") <= F.lit(last_as_of))
+            & (F.unix_micros("loaded_at") < (F.unix_date("run_as_of").cast("bigint") + 1) * 86_400_000_000)
+        )
+    )
+    per_run = marts.daily_turnover(seen, extra_keys=("run_as_of",)).checkpoint(eager=True)
     t = first_as_of
     while t <= last_as_of:
-        seen = tx.where(F.col("loaded_at") < F.lit(day_start(t + timedelta(days=1))))
-        refresh_turnover(seen, store, t, settings, monthly=False)
+        rows = per_run.where(F.col("run_as_of") == F.lit(t)).drop("run_as_of")
+        store.upsert("daily_turnover", rows, period=daily_range(t, settings))
         t += timedelta(days=1)
     return store.read("daily_turnover")
 

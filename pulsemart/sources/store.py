@@ -154,11 +154,23 @@ class MartStore:
             )
         writer.parquet(self.path(spec.name))
 
-    def upsert(self, name: str, updates: DataFrame) -> bool:
+    def _period_filter(self, spec: TableSpec, first: date, last: date) -> Column:
+        part = self.partition_column(spec)
+        fn = _PARTITION_TYPES[spec.partition][1]
+        return (
+            (F.col(part[0]) >= fn(F.lit(first)))
+            & (F.col(part[0]) <= fn(F.lit(last)))
+            & (F.col(spec.period) >= F.lit(first))
+            & (F.col(spec.period) <= F.lit(last))
+        )
+
+    def upsert(self, name: str, updates: DataFrame, period: tuple[date, date] | None = None) -> bool:
         """Merge rows by key: updates replace stored rows with the same key, others stay.
 
-        Only the partitions that the updates touch are read and rewritten: a semi join
-        with the touched partition values lets dynamic partition pruning skip the rest.
+        Only the partitions that the updates touch are read and rewritten. When the
+        caller knows the period the updates cover (a refresh of dates T-2..T), the stored
+        partitions are pruned while planning; otherwise a semi join with the touched
+        partition values lets dynamic partition pruning skip the rest at run time.
         Returns False, and writes nothing, when there are no updates.
         """
         spec = self.spec(name)
@@ -166,7 +178,12 @@ class MartStore:
         upd = self._with_partition(spec, conform(updates, spec.schema))
         stored = self._read_stored(name)
         parts = self.partition_by(spec)
-        if parts:
+        if parts and period is not None:
+            upd = upd.where(self._period_filter(spec, *period))
+            stored = stored.where(self._period_filter(spec, *period))
+            if not spec.by_period:
+                stored = stored.join(upd.select(*parts).distinct(), parts, "left_semi")
+        elif parts:
             touched = upd.select(*parts).distinct()
             stored = stored.join(touched, parts, "left_semi")
         kept = stored.join(upd.select(*keys), keys, "left_anti")
