@@ -118,3 +118,46 @@ def late_transactions(tx: DataFrame, window_days: int = 3) -> DataFrame:
 
 def arrived_before(df: DataFrame, cutoff_micros: Column) -> DataFrame:
     return df.where(F.unix_micros("loaded_at") < cutoff_micros)
+
+
+# The feeds that carry an arrival time: (id column, event-time column).
+TIMED_FEEDS = {
+    "business_transactions": ("transaction_id", "operation_time"),
+    "service_events": ("event_id", "event_time"),
+    "ux_events": ("event_id", "event_time"),
+    "funnel_sessions": ("session_id", "start_time"),
+}
+
+
+def feed_health(feeds: dict[str, DataFrame], window_days: int = 3) -> DataFrame:
+    """Arrival report per (feed, UTC load date).
+
+    rows: rows that arrived that day; redelivered: rows whose id had arrived earlier;
+    late_for_daily: rows loaded at or after their event date + window_days, which the
+    daily refreshes never pick up; loaded_before_event: rows stamped before their event;
+    max_delay_sec: the longest whole-second delay from event to arrival.
+    All feeds are stacked into one frame, so the report is one grouped aggregate.
+    """
+    stacked = None
+    for name, df in feeds.items():
+        id_col, ts = TIMED_FEEDS[name]
+        part = df.select(
+            F.lit(name).alias("feed"),
+            F.col(id_col).cast("string").alias("row_id"),
+            F.col(ts).alias("event_time"),
+            "loaded_at",
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    first = stacked.groupBy("feed", "row_id").agg(F.min("loaded_at").alias("_first"))
+    rows = stacked.join(first, ["feed", "row_id"])
+    cutoff = (F.unix_date(utc_date("event_time")).cast("bigint") + window_days) * 86_400_000_000
+    delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros("event_time")) / 1_000_000)
+    return rows.groupBy("feed", utc_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("loaded_at") > F.col("_first")).cast("bigint").alias("redelivered"),
+        F.count_if(F.unix_micros("loaded_at") >= cutoff).cast("bigint").alias("late_for_daily"),
+        F.count_if(F.col("loaded_at") < F.col("event_time")).cast("bigint").alias(
+            "loaded_before_event"
+        ),
+        F.max(delay).cast("bigint").alias("max_delay_sec"),
+    )

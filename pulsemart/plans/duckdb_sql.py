@@ -628,6 +628,26 @@ STREAM_LAND_TRANSACTIONS_SQL = f"""
 SELECT *, {utc_date('loaded_at')} AS load_date FROM business_transactions"""
 
 
+_TIMED = {
+    "business_transactions": ("transaction_id", "operation_time"),
+    "service_events": ("event_id", "event_time"),
+    "ux_events": ("event_id", "event_time"),
+    "funnel_sessions": ("session_id", "start_time"),
+}
+FEED_HEALTH_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT '{t}' AS feed, {utc_date('loaded_at')} AS load_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE loaded_at > first_loaded) AS BIGINT) AS redelivered,
+  CAST(count(*) FILTER (WHERE epoch_us(loaded_at) >=
+    (CAST(floor(epoch_us({ts}) / 86400000000) AS BIGINT) + 3) * 86400000000) AS BIGINT) AS late_for_daily,
+  CAST(count(*) FILTER (WHERE loaded_at < {ts}) AS BIGINT) AS loaded_before_event,
+  CAST(max(floor((epoch_us(loaded_at) - epoch_us({ts})) / 1000000)) AS BIGINT) AS max_delay_sec
+FROM (SELECT *, min(loaded_at) OVER (PARTITION BY {i}) AS first_loaded FROM {t}) x
+GROUP BY 1, 2"""
+    for t, (i, ts) in _TIMED.items()
+)
+
+
 ORACLE_SQL: dict[str, str] = {
     "daily_turnover": DAILY_TURNOVER_SQL,
     "monthly_turnover": MONTHLY_TURNOVER_SQL,
@@ -686,6 +706,7 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_late_rows": REFRESH_LATE_ROWS_SQL,
     "dims_sync_job": DIMS_SYNC_JOB_SQL,
     "service_startup": SERVICE_STARTUP_SQL,
+    "feed_health": FEED_HEALTH_SQL,
     "stream_land_transactions": STREAM_LAND_TRANSACTIONS_SQL,
     "stream_turnover_mart": DAILY_TURNOVER_SQL,
     "stream_service_usage_mart": DAILY_SERVICE_USAGE_SQL,

@@ -3,7 +3,7 @@ data checks and enriched marts. Each `run_*` reads the tables under source_dir."
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,3 +212,8 @@ def run_friction_enriched(spark, source_dir, synced_at: datetime = DEFAULT_SYNCE
     return dimensions.enrich(
         daily, owned, "funnel_id", ["funnel_name", "benchmark_duration_sec", "service_name"]
     )
+
+
+def run_feed_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return quality.feed_health({name: raw.table(name) for name in quality.TIMED_FEEDS})

@@ -3,7 +3,7 @@ and returns what the job reports (or the stored table it maintains)."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,12 @@ from pulsemart.config import (
     DEFAULT_SYNCED_AT,
     UTC,
     Settings,
-    day_start,
 )
 from pulsemart.functions import ts_in_dates
 from pulsemart.operators import baselines, marts, quality
 from pulsemart.plans import jobs
 from pulsemart.plans.reports import friction_window, turnover_window, usage_window
-from pulsemart.schemas import DIMS_SYNC_LOG
-from pulsemart.sources import MartStore, RawTables
+from pulsemart.sources import RawTables
 
 
 def run_turnover_job(spark, source_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:

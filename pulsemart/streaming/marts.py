@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsemart.config import DEFAULT_SETTINGS, Settings
-from pulsemart.functions import utc_date
 from pulsemart.operators import detect, marts
 from pulsemart.schemas import BUSINESS_TRANSACTIONS, SERVICE_EVENTS
 from pulsemart.sources import MartStore

@@ -31,6 +31,7 @@ QUERIES = {
     "dedupe_transactions": (reports.run_dedupe_transactions, ["transaction_id"]),
     "dedupe_service_events": (reports.run_dedupe_service_events, ["event_id"]),
     "late_transactions": (reports.run_late_transactions, ["transaction_id", "loaded_at"]),
+    "feed_health": (reports.run_feed_health, ["feed", "load_date"]),
     "turnover_enriched": (reports.run_turnover_enriched, ["date", "business_id"]),
     "service_usage_enriched": (reports.run_service_usage_enriched, ["date", "client_id", "service_id"]),
     "friction_enriched": (reports.run_friction_enriched, ["date", "client_id", "funnel_id"]),
