@@ -161,6 +161,7 @@ SERVICE_EVENT_QUARANTINE = _schema(
     "reason string"
 )
 DIMS_SYNC_LOG = _schema("dim_table string, rows_synced bigint, synced_at timestamp")
+STREAM_PROGRESS = _schema("stream string, first_date date, last_date date")
 
 
 @dataclass(frozen=True)
@@ -241,6 +242,7 @@ AUXILIARY_TABLES: dict[str, TableSpec] = {
             ("event_id", "loaded_at", "reason"),
         ),
         TableSpec("dims_sync_log", DIMS_SYNC_LOG, ("dim_table",)),
+        TableSpec("stream_progress", STREAM_PROGRESS, ("stream",)),
     ]
 }
 

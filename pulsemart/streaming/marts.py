@@ -126,27 +126,37 @@ def _date_bounds(df: DataFrame) -> tuple[date | None, date | None]:
     return row["lo"], row["hi"]
 
 
+def _progress(store: MartStore, stream: str) -> tuple[date | None, date | None]:
+    """The oldest and newest event dates a stream has landed so far (one tiny row)."""
+    row = store.read("stream_progress").where(F.col("stream") == stream).first()
+    return (row["first_date"], row["last_date"]) if row else (None, None)
+
+
 def batch_handler(spec: StreamedMart, store: MartStore, alerts: AlertOptions | None = None):
     """The foreachBatch function: land, recompute touched keys, upsert, maybe score."""
     spark = store.spark
     landed_path = store.path(spec.landed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = read_landed(spark, landed_path, spec.schema).where(F.col("batch_id") != batch_id)
-        previous_hi = _date_bounds(before)[1] if alerts else None
         land_batch(batch, landed_path, batch_id, spec.event_time)
         landed = read_landed(spark, landed_path, spec.schema)
-        touched = (
-            landed.where(F.col("batch_id") == batch_id)
-            .select("op_date", *spec.scope)
-            .distinct()
-        )
+        this_batch = landed.where(F.col("batch_id") == batch_id)
+        touched = this_batch.select("op_date", *spec.scope).distinct()
         rows = landed.join(touched, ["op_date", *spec.scope], "left_semi").select(*spec.schema.names)
         store.upsert(spec.mart, _build(spec, rows))
-        if alerts is not None:
-            lo, hi = _date_bounds(landed)
-            if hi is not None:
-                _score_completed(store, spec, previous_hi or lo, hi, alerts)
+        if alerts is None:
+            return
+        seen_lo, seen_hi = _progress(store, spec.mart)
+        batch_lo, batch_hi = _date_bounds(this_batch)
+        if batch_hi is None:
+            return
+        lo = min(d for d in (seen_lo, batch_lo) if d is not None)
+        hi = max(d for d in (seen_hi, batch_hi) if d is not None)
+        _score_completed(store, spec, seen_hi or lo, hi, alerts)
+        store.upsert(
+            "stream_progress",
+            spark.createDataFrame([(spec.mart, lo, hi)], "stream string, first_date date, last_date date"),
+        )
 
     return handle
 

@@ -90,3 +90,24 @@ def test_mismatched_files_fail_the_stream(spark):
     except Exception:
         failed = True
     assert failed
+
+
+def test_streamed_alerts_score_each_completed_day_once(spark):
+    """One delivery completes every day but the last; the alerts equal range detection."""
+    from datetime import timedelta
+
+    from pulsemart.plans import alerts, streams
+
+    source = data_dir("sf0.01")
+    got = streams.run_stream_detect_alerts(spark, source)
+    last = got.agg({"metric_date": "max"}).first()[0]
+    first = got.agg({"metric_date": "min"}).first()[0]
+    want = alerts.run_detect_range(spark, source, first, last)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert last < date_of_last_event(spark, source) - timedelta(days=0)
+
+
+def date_of_last_event(spark, source):
+    from pulsemart.plans import reports
+
+    return reports.run_daily_turnover(spark, source).agg({"date": "max"}).first()[0]
