@@ -145,3 +145,30 @@ def test_replay_with_prompt_arrivals_equals_range_detection(spark, tmp_path):
     assert same_rows(replayed, ranged)
     late = replay_cycle_alerts(raw, first, last)
     assert late.count() > 0
+
+
+def test_failing_stage_does_not_stop_the_cycle(spark, tmp_path):
+    """A landing zone without service events: that refresh and its detector fail alone."""
+    import shutil
+
+    source = data_dir("sf0.001")
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ("business_transactions", "ux_events", "funnel_sessions", "support_tickets",
+                 "business_clients", "retail_clients", "ecosystem_services", "funnel_definitions"):
+        shutil.copy(f"{source}/{name}.parquet", partial / f"{name}.parquet")
+    raw = RawTables(spark, str(partial))
+    store = MartStore(spark, str(tmp_path / "store"))
+    report = jobs.run_cycle(raw, store, T, DETECTED)
+    assert "service_usage" in report.failures
+    assert "turnover" not in report.failures and "friction" not in report.failures
+    assert store.count("daily_turnover") > 0 and store.count("daily_friction_stats") > 0
+
+
+def test_dimension_sync_is_due_once_a_day(spark, tmp_path):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    store = MartStore(spark, str(tmp_path))
+    assert jobs.dims_due(store, DETECTED)
+    jobs.sync_dimensions(raw, store, DETECTED)
+    assert not jobs.dims_due(store, DETECTED + timedelta(hours=23))
+    assert jobs.dims_due(store, DETECTED + timedelta(hours=24))
