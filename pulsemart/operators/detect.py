@@ -432,38 +432,68 @@ def new_alerts(existing: DataFrame, alerts: DataFrame) -> DataFrame:
     ).select(*ALERT_COLUMNS)
 
 
-def split_range_stats(
-    history_days: DataFrame,
-    target_days: DataFrame,
+
+def cycle_range_stats(
+    settled_days: DataFrame,
+    recent_days: DataFrame,
+    scored_days: DataFrame,
     detector: Detector,
     first_day: date,
     last_day: date,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Like range_stats, but the history and the scored values come from two tables.
-
-    Used when the mart a detector saw on day D differs by date: older dates had settled,
-    while the scored day held only the rows that had arrived by then. Both tables are
-    stacked with a flag, and one range window per entity aggregates the history rows only.
+    """Baselines as a cycle on day D+1 saw them, for every scored day D in a range.
+
+    settled_days holds each date as its last refresh left it (used for dates D-30..D-2),
+    recent_days each date as refreshed during the day after next (used for D-1), and
+    scored_days each date as first seen the next day (the scored value). The three are
+    stacked with a kind flag; one range window per entity computes count, mean and
+    population variance of the settled dates, a second frame picks the D-1 value, and the
+    two are merged with the pairwise update of mean and variance.
     """
     n = settings.baseline_days
-    lo = first_day - timedelta(days=n)
     cols = [detector.entity, "date", *detector.values]
 
-    def bounded(df: DataFrame, first: date) -> DataFrame:
-        return df.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last_day)))
+    def bounded(df: DataFrame, first: date, kind: str) -> DataFrame:
+        return df.where(
+            (F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last_day))
+        ).select(*cols, F.lit(kind).alias("_kind"))
 
-    stacked = bounded(history_days, lo).select(*cols, F.lit(True).alias("_history")).unionByName(
-        bounded(target_days, first_day).select(*cols, F.lit(False).alias("_history"))
+    lo = first_day - timedelta(days=n)
+    stacked = (
+        bounded(settled_days, lo, "settled")
+        .unionByName(bounded(recent_days, first_day - timedelta(days=1), "recent"))
+        .unionByName(bounded(scored_days, first_day, "scored"))
     )
-    w = Window.partitionBy(detector.entity).orderBy(F.unix_date("date")).rangeBetween(-n, -1)
-    stats = []
+    order = Window.partitionBy(detector.entity).orderBy(F.unix_date("date"))
+    older = order.rangeBetween(-n, -2)
+    yesterday = order.rangeBetween(-1, -1)
+    is_settled = F.col("_kind") == "settled"
+    is_recent = F.col("_kind") == "recent"
+    n1 = F.count(F.when(is_settled, F.lit(1))).over(older)
+    out = [F.col(c) for c in cols] + [F.col("_kind"), n1.alias("_n1")]
     for x in detector.values:
-        v = F.when(F.col("_history"), F.col(x).cast("double"))
-        stats += [F.avg(v).over(w).alias(f"mean__{x}"), F.stddev_pop(v).over(w).alias(f"std__{x}")]
-    days_count = F.count(F.when(F.col("_history"), F.lit(1))).over(w)
-    return (
-        stacked.select(*cols, "_history", *stats, days_count.alias("days_count"))
-        .where(~F.col("_history") & (F.col("days_count") >= settings.min_history_days))
-        .drop("_history")
+        v = F.col(x).cast("double")
+        out += [
+            F.avg(F.when(is_settled, v)).over(older).alias(f"_m1__{x}"),
+            F.var_pop(F.when(is_settled, v)).over(older).alias(f"_v1__{x}"),
+            F.max(F.when(is_recent, v)).over(yesterday).alias(f"_x2__{x}"),
+        ]
+    has_recent = F.max(F.when(is_recent, F.lit(1))).over(yesterday)
+    out.append(F.coalesce(has_recent, F.lit(0)).alias("_has_recent"))
+    framed = stacked.select(*out).where(F.col("_kind") == "scored")
+    n_total = F.col("_n1") + F.col("_has_recent")
+    stats = [F.col(c) for c in cols]
+    for x in detector.values:
+        m1 = F.coalesce(F.col(f"_m1__{x}"), F.lit(0.0))
+        v1 = F.coalesce(F.col(f"_v1__{x}"), F.lit(0.0))
+        x2 = F.col(f"_x2__{x}")
+        total = n_total.cast("double")
+        delta = x2 - m1
+        mean = F.when(F.col("_has_recent") == 1, m1 + delta / total).otherwise(F.col(f"_m1__{x}"))
+        m2 = v1 * F.col("_n1") + F.when(F.col("_has_recent") == 1, delta * delta * F.col("_n1") / total).otherwise(0.0)
+        std = F.sqrt(F.greatest(m2 / total, F.lit(0.0)))
+        stats += [mean.alias(f"mean__{x}"), std.alias(f"std__{x}")]
+    return framed.select(*stats, n_total.alias("days_count")).where(
+        (F.col("date") >= F.lit(first_day)) & (F.col("days_count") >= settings.min_history_days)
     )

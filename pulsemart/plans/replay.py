@@ -1,16 +1,18 @@
-"""Replay of the scheduled cycle over a span, from arrival times, in one job.
-
-A daily cycle that runs at `offset` after midnight on day D+1 refreshes dates D-1..D+1
-from the rows that have arrived by then, and scores D against dates D-30..D-1 of the
-stored marts. By then each history date d <= D-2 was last refreshed on day d+2, so it
-holds the rows that arrived before d + 2 days + offset; date D-1 is refreshed in the
-same cycle and also holds the rows that arrived before d + 2 days + offset; the scored
-day holds the rows that arrived before D + 1 day + offset. First write wins, and each
-key is scored once a day, so the stored alert is the one of that cycle.
-
-Two cut-offs per date therefore describe every cycle of the span: each mart is built
-twice (rows arrived within one day + offset, and within two days + offset of their
-date) and one range window per entity scores every day.
+"""Replay of the five-minute cycle over a span, from arrival times, in one job.
+
+The cycle at instant t refreshes dates T-2..T (T = date of t) from the rows that arrived
+before t, then scores T-1 against dates T-31..T-2 of the stored marts; first write wins.
+For scored day D the first cycle of day D+1 (at `offset` after midnight) therefore sees:
+
+* dates d <= D-2 as their last refresh left them, on day d+2 at the last cycle tick:
+  the rows that arrived before d + 3 days - interval;
+* date D-1, refreshed in that same cycle: the rows that arrived before d + 2 days + offset;
+* the scored day D: the rows that arrived before D + 1 day + offset.
+
+Each mart is built once per cut-off and one range window per entity scores every day,
+so the whole span is one job. The replay stores what that first cycle of each day stores;
+alerts that begin to fire only in later cycles of the same day, as late rows keep
+arriving, are not included.
 """
 
 from __future__ import annotations
@@ -26,52 +28,58 @@ from pulsemart.operators import detect, marts
 from pulsemart.sources import RawTables
 
 
-def arrived_within(df: DataFrame, event_time: str, arrival: str, days: int, offset: timedelta):
-    """Rows that arrived before their event date + days + offset (UTC)."""
-    cutoff: Column = (
-        F.unix_date(utc_date(event_time)).cast("bigint") * 86_400_000_000
-        + int((timedelta(days=days) + offset).total_seconds() * 1_000_000)
+def arrived_within(df: DataFrame, event_time: str, arrival: str, within: timedelta) -> DataFrame:
+    """Rows that arrived before their event date (00:00 UTC) + within."""
+    cutoff: Column = F.unix_date(utc_date(event_time)).cast("bigint") * 86_400_000_000 + int(
+        within.total_seconds() * 1_000_000
     )
     return df.where(F.unix_micros(arrival) < cutoff)
 
 
-def _marts_seen(raw: RawTables, first: date, last: date, days: int, offset: timedelta):
+def _marts_seen(raw: RawTables, first: date, last: date, within: timedelta):
+    """The three entity-day tables over [first, last] from rows arrived within the cut-off."""
     tx = raw.transactions.where(ts_in_dates("operation_time", first, last))
     ev = raw.service_events.where(ts_in_dates("event_time", first, last))
     ux = raw.ux_events.where(ts_in_dates("event_time", first, last))
     se = raw.sessions.where(ts_in_dates("start_time", first, last))
     tk = raw.tickets.where(ts_in_dates("created_at", first, last))
     return (
-        detect.turnover_days(marts.daily_turnover(arrived_within(tx, "operation_time", "loaded_at", days, offset))),
-        detect.usage_days(marts.daily_service_usage(arrived_within(ev, "event_time", "loaded_at", days, offset))),
+        detect.turnover_days(marts.daily_turnover(arrived_within(tx, "operation_time", "loaded_at", within))),
+        detect.usage_days(marts.daily_service_usage(arrived_within(ev, "event_time", "loaded_at", within))),
         detect.friction_days(
             marts.daily_friction_stats(
-                arrived_within(ux, "event_time", "loaded_at", days, offset),
-                arrived_within(se, "start_time", "loaded_at", days, offset),
+                arrived_within(ux, "event_time", "loaded_at", within),
+                arrived_within(se, "start_time", "loaded_at", within),
                 tk,
             )
         ),
     )
 
 
+def _cutoff(days: int, shift: timedelta) -> timedelta:
+    return timedelta(days=days) + shift
+
+
 def replay_cycle_alerts(
     raw: RawTables,
     first_day: date,
     last_day: date,
-    offset: timedelta = timedelta(minutes=5),
+    offset: timedelta = timedelta(0),
+    interval: timedelta = timedelta(minutes=5),
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Alerts a daily cycle at `offset` after midnight would have stored for days in range.
+    """Alerts the first cycle of each day stored, for scored days in [first_day, last_day].
 
     Support tickets carry no arrival time; they count from their creation time.
     """
     lo = first_day - timedelta(days=settings.baseline_days)
-    history = _marts_seen(raw, lo, last_day, 2, offset)
-    scored = _marts_seen(raw, first_day, last_day, 1, offset)
-    seconds = int((timedelta(days=1) + offset).total_seconds())
+    settled = _marts_seen(raw, lo, last_day, _cutoff(3, -interval))
+    recent = _marts_seen(raw, first_day - timedelta(days=1), last_day, _cutoff(2, offset))
+    scored = _marts_seen(raw, first_day, last_day, _cutoff(1, offset))
+    seconds = int(_cutoff(1, offset).total_seconds())
     out = None
-    for detector, h, s in zip(detect.DETECTORS, history, scored):
-        stats = detect.split_range_stats(h, s, detector, first_day, last_day, settings)
+    for detector, h, r, s in zip(detect.DETECTORS, settled, recent, scored):
+        stats = detect.cycle_range_stats(h, r, s, detector, first_day, last_day, settings)
         stats = stats.withColumn("metric_date", F.col("date")).withColumn(
             "detected_at",
             F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400 + seconds),
