@@ -482,18 +482,73 @@ def cycle_range_stats(
     has_recent = F.max(F.when(is_recent, F.lit(1))).over(yesterday)
     out.append(F.coalesce(has_recent, F.lit(0)).alias("_has_recent"))
     framed = stacked.select(*out).where(F.col("_kind") == "scored")
-    n_total = F.col("_n1") + F.col("_has_recent")
+    has = F.col("_has_recent") == 1
     stats = [F.col(c) for c in cols]
     for x in detector.values:
-        m1 = F.coalesce(F.col(f"_m1__{x}"), F.lit(0.0))
-        v1 = F.coalesce(F.col(f"_v1__{x}"), F.lit(0.0))
-        x2 = F.col(f"_x2__{x}")
-        total = n_total.cast("double")
-        delta = x2 - m1
-        mean = F.when(F.col("_has_recent") == 1, m1 + delta / total).otherwise(F.col(f"_m1__{x}"))
-        m2 = v1 * F.col("_n1") + F.when(F.col("_has_recent") == 1, delta * delta * F.col("_n1") / total).otherwise(0.0)
-        std = F.sqrt(F.greatest(m2 / total, F.lit(0.0)))
+        mean, std = merge_one(F.col("_n1"), F.col(f"_m1__{x}"), F.col(f"_v1__{x}"), F.col(f"_x2__{x}"), has)
         stats += [mean.alias(f"mean__{x}"), std.alias(f"std__{x}")]
+    n_total = F.col("_n1") + F.col("_has_recent")
     return framed.select(*stats, n_total.alias("days_count")).where(
         (F.col("date") >= F.lit(first_day)) & (F.col("days_count") >= settings.min_history_days)
     )
+
+
+def merge_one(n1: Column, m1: Column, v1: Column, x2: Column, has_x2: Column) -> tuple[Column, Column]:
+    """Mean and population std of n1 values (mean m1, variance v1) plus, if has_x2, x2.
+
+    The pairwise update: delta = x2 - m1, mean = m1 + delta / n, M2 = v1 n1 + delta^2 n1 / n.
+    """
+    n = (n1 + F.when(has_x2, F.lit(1)).otherwise(F.lit(0))).cast("double")
+    m1z = F.coalesce(m1, F.lit(0.0))
+    v1z = F.coalesce(v1, F.lit(0.0))
+    delta = x2.cast("double") - m1z
+    mean = F.when(has_x2, m1z + delta / n).otherwise(m1)
+    m2 = v1z * n1 + F.when(has_x2, delta * delta * n1 / n).otherwise(F.lit(0.0))
+    std = F.when(n > 0, F.sqrt(F.greatest(m2 / n, F.lit(0.0))))
+    return mean, std
+
+
+def settled_history(
+    settled_days: DataFrame, anchors: DataFrame, detector: Detector, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Count, mean and variance of each value over dates D-30..D-2, per (entity, D) anchor."""
+    n = settings.baseline_days
+    values = detector.values
+    h = settled_days.select(detector.entity, "date", *values, F.lit(True).alias("_h"))
+    a = anchors.select(
+        detector.entity,
+        F.col("metric_date").alias("date"),
+        *[F.lit(None).cast("double").alias(x) for x in values],
+        F.lit(False).alias("_h"),
+    )
+    w = Window.partitionBy(detector.entity).orderBy(F.unix_date("date")).rangeBetween(-n, -2)
+    out = [F.col(detector.entity), F.col("date").alias("metric_date"), F.col("_h")]
+    out.append(F.count(F.when(F.col("_h"), F.lit(1))).over(w).alias("_n1"))
+    for x in values:
+        v = F.when(F.col("_h"), F.col(x).cast("double"))
+        out += [F.avg(v).over(w).alias(f"_m1__{x}"), F.var_pop(v).over(w).alias(f"_v1__{x}")]
+    return h.unionByName(a).select(*out).where(~F.col("_h")).drop("_h")
+
+
+def cycle_alerts(
+    tick_states: DataFrame, history: DataFrame, detector: Detector, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Alerts each cycle tick would raise, keeping per key the first tick that raises it.
+
+    tick_states carries entity, metric_date, tick (microseconds), the scored values x and
+    the D-1 values prev__x with their _exists flags.
+    """
+    joined = tick_states.withColumnRenamed("entity", detector.entity).join(
+        history, [detector.entity, "metric_date"], "left"
+    )
+    n1 = F.coalesce(F.col("_n1"), F.lit(0))
+    has = F.coalesce(F.col("prev___exists"), F.lit(False))
+    cols = [F.col(detector.entity), F.col("metric_date"), F.timestamp_micros(F.col("tick")).alias("detected_at")]
+    for x in detector.values:
+        mean, std = merge_one(n1, F.col(f"_m1__{x}"), F.col(f"_v1__{x}"), F.col(f"prev__{x}"), has)
+        cols += [F.col(x), mean.alias(f"mean__{x}"), std.alias(f"std__{x}")]
+    days = n1 + F.when(has, F.lit(1)).otherwise(F.lit(0))
+    stats = joined.where(F.col("_exists") & (days >= settings.min_history_days)).select(*cols)
+    fired = alerts_from_stats(stats, detector, settings)
+    w = Window.partitionBy(*ALERT_KEY).orderBy("detected_at")
+    return fired.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

@@ -100,40 +100,46 @@ def run_alert_counts_by_severity(spark, source_dir, as_of=DEFAULT_AS_OF) -> Data
 # Detectors that score the stored marts, as the scheduled cycle does.
 
 
-def _stored_detection(spark, source_dir, mart, as_of, detected_at, settings):
+_BACKFILLS = {
+    "daily_turnover": turnover_window,
+    "daily_service_usage": usage_window,
+    "daily_friction_stats": friction_window,
+}
+
+
+def _refresh(raw: RawTables, store: MartStore, mart: str, as_of: date, settings: Settings):
+    if mart == "daily_turnover":
+        return jobs.refresh_turnover(raw.transactions, store, as_of, settings)
+    if mart == "daily_service_usage":
+        return jobs.refresh_service_usage(raw.service_events, store, as_of, settings)
+    return jobs.refresh_friction(raw, store, as_of, settings)
+
+
+def _stored_detection(spark, source_dir, mart, as_of, settings):
+    """Backfill the stored mart for the window, run the scheduled refresh, read it back."""
     raw = RawTables(spark, source_dir)
     store = jobs.new_store(spark, mart)
     lo = as_of - timedelta(days=settings.baseline_days + 1)
-    backfill = {
-        "daily_turnover": lambda: turnover_window(raw, lo, as_of),
-        "daily_service_usage": lambda: usage_window(raw, lo, as_of),
-        "daily_friction_stats": lambda: friction_window(raw, lo, as_of),
-    }[mart]
-    store.upsert(mart, backfill())
-    refresh = {
-        "daily_turnover": lambda: jobs.refresh_turnover(raw.transactions, store, as_of, settings),
-        "daily_service_usage": lambda: jobs.refresh_service_usage(raw.service_events, store, as_of, settings),
-        "daily_friction_stats": lambda: jobs.refresh_friction(raw, store, as_of, settings),
-    }[mart]
-    refresh()
+    store.upsert(mart, _BACKFILLS[mart](raw, lo, as_of), period=(lo, as_of))
+    _refresh(raw, store, mart, as_of, settings)
     return jobs.stored_window(store, mart, as_of, settings)
 
 
 def run_detect_turnover(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                         settings=DEFAULT_SETTINGS) -> DataFrame:
-    stored = _stored_detection(spark, source_dir, "daily_turnover", as_of, detected_at, settings)
+    stored = _stored_detection(spark, source_dir, "daily_turnover", as_of, settings)
     return detect.detect_turnover(stored, as_of, detected_at, settings)
 
 
 def run_detect_service_usage(spark, source_dir, as_of=DEFAULT_AS_OF,
                              detected_at=DEFAULT_DETECTED_AT, settings=DEFAULT_SETTINGS):
-    stored = _stored_detection(spark, source_dir, "daily_service_usage", as_of, detected_at, settings)
+    stored = _stored_detection(spark, source_dir, "daily_service_usage", as_of, settings)
     return detect.detect_service_usage(stored, as_of, detected_at, settings)
 
 
 def run_detect_friction(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                         settings=DEFAULT_SETTINGS) -> DataFrame:
-    stored = _stored_detection(spark, source_dir, "daily_friction_stats", as_of, detected_at, settings)
+    stored = _stored_detection(spark, source_dir, "daily_friction_stats", as_of, settings)
     return detect.detect_friction(stored, as_of, detected_at, settings)
 
 

@@ -179,7 +179,7 @@ def startup(
     }
     for name, build in backfills.items():
         if store.read_period(name, last=before).isEmpty():
-            store.upsert(name, build())
+            store.upsert(name, build(), period=(lo, as_of))
     sync_dimensions(raw, store, synced_at)
     counts = [(name, store.count(name)) for name in SERVICE_TABLES]
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")

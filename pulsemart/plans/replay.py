@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.config import DEFAULT_RANGE_END, DEFAULT_RANGE_START, DEFAULT_SETTINGS, Settings
 from pulsemart.functions import ts_in_dates, utc_date
-from pulsemart.operators import detect, marts
+from pulsemart.operators import cycle_state, detect, marts
 from pulsemart.sources import RawTables
 
 
@@ -89,6 +89,40 @@ def replay_cycle_alerts(
     return out
 
 
+def replay_every_cycle(
+    raw: RawTables,
+    first_day: date,
+    last_day: date,
+    interval: timedelta = timedelta(minutes=5),
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Alerts every cycle of the span would have stored, first write wins, in one job.
+
+    Cycles run at every `interval` from midnight. For scored day D, each cycle of day D+1
+    sees the settled history (dates up to D-2 as their last refresh left them) and the
+    values of D-1 and D from the rows that had arrived before it. An alert is stored by
+    the first cycle that raises it, with that cycle's figures and time.
+    """
+    lo = first_day - timedelta(days=settings.baseline_days)
+    settled = _marts_seen(raw, lo, last_day, _cutoff(3, -interval))
+    window = (first_day - timedelta(days=1), last_day)
+    feeds = {
+        "tx": raw.transactions.where(ts_in_dates("operation_time", *window)),
+        "events": raw.service_events.where(ts_in_dates("event_time", *window)),
+        "ux": raw.ux_events.where(ts_in_dates("event_time", *window)),
+        "sessions": raw.sessions.where(ts_in_dates("start_time", *window)),
+    }
+    out = None
+    for detector, settled_days in zip(detect.DETECTORS, settled):
+        incs = cycle_state.increments(detector.anomaly_type, **feeds)
+        states = cycle_state.tick_states(incs, detector.anomaly_type, first_day, last_day, interval)
+        anchors = states.select(F.col("entity").alias(detector.entity), "metric_date").distinct()
+        history = detect.settled_history(settled_days, anchors, detector, settings)
+        alerts = detect.cycle_alerts(states, history, detector, settings)
+        out = alerts if out is None else out.unionByName(alerts)
+    return out
+
+
 def run_cycle_replay_alerts(spark, source_dir, first_day: date = DEFAULT_RANGE_START,
                             last_day: date = DEFAULT_RANGE_END) -> DataFrame:
-    return replay_cycle_alerts(RawTables(spark, source_dir), first_day, last_day)
+    return replay_every_cycle(RawTables(spark, source_dir), first_day, last_day)

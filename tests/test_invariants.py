@@ -173,3 +173,60 @@ def test_dimension_sync_is_due_once_a_day(spark, tmp_path):
     jobs.sync_dimensions(raw, store, DETECTED)
     assert not jobs.dims_due(store, DETECTED + timedelta(hours=23))
     assert jobs.dims_due(store, DETECTED + timedelta(hours=24))
+
+
+BRUTE_FORCE_TURNOVER_CYCLES = """
+WITH tx AS (
+  SELECT business_id, amount, direction, loaded_at,
+    (DATE '1970-01-01' + CAST(floor(epoch_us(operation_time) / 86400000000) AS INTEGER)) AS d
+  FROM business_transactions WHERE status = 'успех'),
+days AS (SELECT DATE '{first}' + CAST(i AS INTEGER) AS day FROM range(0, {n_days}) t(i)),
+ticks AS (SELECT day, (CAST(day AS TIMESTAMP) + INTERVAL 1 DAY + i * INTERVAL 5 MINUTE) AT TIME ZONE 'UTC' AS t
+          FROM days, range(0, 288) s(i)),
+settled AS (
+  SELECT d, business_id, sum(CASE WHEN direction = 'приток' THEN amount ELSE 0 END)::DOUBLE AS inflow,
+    count(*)::DOUBLE AS txc
+  FROM tx WHERE loaded_at < (CAST(d AS TIMESTAMP) + INTERVAL 3 DAY - INTERVAL 5 MINUTE) AT TIME ZONE 'UTC'
+  GROUP BY 1, 2),
+seen AS (
+  SELECT k.day, k.t, x.d, x.business_id,
+    sum(CASE WHEN x.direction = 'приток' THEN x.amount ELSE 0 END)::DOUBLE AS inflow, count(*)::DOUBLE AS txc
+  FROM ticks k JOIN tx x ON x.d IN (k.day - 1, k.day) AND x.loaded_at < k.t
+  GROUP BY 1, 2, 3, 4),
+history AS (
+  SELECT k.day, k.t, s.business_id, s.inflow, s.txc FROM ticks k
+  JOIN settled s ON s.d BETWEEN k.day - 30 AND k.day - 2
+  UNION ALL
+  SELECT day, t, business_id, inflow, txc FROM seen WHERE d = day - 1),
+base AS (
+  SELECT day, t, business_id, avg(inflow) AS m_in, stddev_pop(inflow) AS s_in,
+    avg(txc) AS m_tx, stddev_pop(txc) AS s_tx, count(*) AS n
+  FROM history GROUP BY 1, 2, 3 HAVING count(*) >= 5),
+scored AS (
+  SELECT b.day, b.t, b.business_id,
+    CASE WHEN b.s_in >= 1e-9 THEN CAST(printf('%.9f', (c.inflow - b.m_in) / b.s_in) AS DOUBLE) END AS z_in,
+    CASE WHEN b.s_tx >= 1e-9 THEN CAST(printf('%.9f', (c.txc - b.m_tx) / b.s_tx) AS DOUBLE) END AS z_tx
+  FROM base b JOIN seen c ON c.day = b.day AND c.t = b.t AND c.business_id = b.business_id AND c.d = b.day),
+fired AS (
+  SELECT day, business_id, 'inflow_sum' AS metric_name, t, z_in AS z FROM scored WHERE abs(z_in) >= 2
+  UNION ALL SELECT day, business_id, 'tx_count', t, z_tx FROM scored WHERE abs(z_tx) >= 2)
+SELECT day AS metric_date, business_id AS entity_id, metric_name, min(t) AS detected_at,
+  CAST(printf('%.4f', arg_min(z, t)) AS DOUBLE) AS deviation_sigma
+FROM fired GROUP BY 1, 2, 3"""
+
+
+def test_every_cycle_replay_matches_a_tick_by_tick_brute_force(spark):
+    from pulsemart.operators.detect import TURNOVER
+    from pulsemart.plans.replay import replay_every_cycle
+    from tests.oracle import compare, duckdb_rows
+
+    source = data_dir("sf0.01")
+    first, days = date(2025, 2, 24), 3
+    got = replay_every_cycle(RawTables(spark, source), first, first + timedelta(days=days - 1))
+    got = got.where(got.anomaly_type == TURNOVER.anomaly_type).select(
+        "metric_date", "entity_id", "metric_name", "detected_at", "deviation_sigma"
+    )
+    want = duckdb_rows(source, BRUTE_FORCE_TURNOVER_CYCLES.format(first=first.isoformat(), n_days=days))
+    assert len(want) > 0
+    problems = compare(got, want, ["metric_date", "entity_id", "metric_name"])
+    assert not problems, "\n".join(problems[:10])
