@@ -8,6 +8,7 @@ columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsemart.schemas import RAW_TABLES
 
@@ -67,3 +68,39 @@ class RawTables:
     @property
     def funnels(self) -> DataFrame:
         return self.table("funnel_definitions")
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    source_table: str | None = None,
+    options: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A raw or registry table read over JDBC, cast to its declared schema.
+
+    For a large table pass a numeric partition column with bounds, so executors read
+    ranges in parallel instead of one task pulling the whole table. `options` carries the
+    driver class, user, password and fetch size.
+    """
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", source_table or table)
+    )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    schema = RAW_TABLES[table]
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
