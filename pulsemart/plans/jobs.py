@@ -8,6 +8,7 @@ upserts them into the store. Repeating a refresh with the same input changes not
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
@@ -32,6 +33,26 @@ from pulsemart.sources import MartStore, RawTables
 log = logging.getLogger(__name__)
 
 
+def run_concurrently(tasks: dict) -> dict:
+    """Run independent stages as concurrent Spark jobs; map each name to (result, error).
+
+    Stages that write different tables do not interfere, and Spark schedules their jobs
+    side by side, so a cycle takes as long as its slowest stage rather than their sum.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    out = {}
+    for name, fut in futures.items():
+        try:
+            out[name] = (fut.result(), None)
+        except Exception as exc:
+            log.warning("stage %s failed: %s", name, exc)
+            out[name] = (None, exc)
+    return out
+
+
 def daily_range(as_of: date, settings: Settings = DEFAULT_SETTINGS) -> tuple[date, date]:
     return as_of - timedelta(days=settings.daily_lookback_days), as_of
 
@@ -118,18 +139,26 @@ def sync_dimensions(raw: RawTables, store: MartStore, synced_at: datetime) -> Sy
     """
     synced_at = as_utc(synced_at)
     report = SyncReport(rows=[])
-    done = []
-    for dim_table, source, build in _DIMENSIONS:
-        try:
+
+    def sync_one(dim_table, source, build):
+        def run():
             rows = build(raw.table(source), synced_at).checkpoint(eager=True)
             store.upsert(dim_table, rows)
-            n = rows.count()
-            report.rows.append((dim_table, n))
+            return rows.count()
+
+        return run
+
+    results = run_concurrently(
+        {dim_table: sync_one(dim_table, source, build) for dim_table, source, build in _DIMENSIONS}
+    )
+    done = []
+    for dim_table, _, _ in _DIMENSIONS:
+        n, error = results[dim_table]
+        report.rows.append((dim_table, n))
+        if error is None:
             done.append((dim_table, n, synced_at))
-        except Exception as exc:
-            log.warning("dimension %s failed: %s", dim_table, exc)
-            report.rows.append((dim_table, None))
-            report.failures[dim_table] = repr(exc)
+        else:
+            report.failures[dim_table] = repr(error)
     if done:
         store.upsert("dims_sync_log", store.spark.createDataFrame(done, DIMS_SYNC_LOG))
     return report
@@ -164,8 +193,7 @@ def startup(
     startup changes nothing, because the marts then hold rows before T.
     """
     synced_at = as_utc(synced_at or day_start(as_of))
-    for name in SERVICE_TABLES:
-        store.create(name)
+    run_concurrently({name: (lambda name=name: store.create(name)) for name in SERVICE_TABLES})
     lo = as_of - timedelta(days=settings.baseline_days + 1)
     before = as_of - timedelta(days=1)
     backfills = {
@@ -177,11 +205,20 @@ def startup(
         ),
         "daily_friction_stats": lambda: friction_for_dates(raw, lo, as_of),
     }
-    for name, build in backfills.items():
-        if store.read_period(name, last=before).isEmpty():
-            store.upsert(name, build(), period=(lo, as_of))
-    sync_dimensions(raw, store, synced_at)
-    counts = [(name, store.count(name)) for name in SERVICE_TABLES]
+    def backfill(name, build):
+        def run():
+            if store.read_period(name, last=before).isEmpty():
+                store.upsert(name, build(), period=(lo, as_of))
+
+        return run
+
+    tasks = {name: backfill(name, build) for name, build in backfills.items()}
+    tasks["dimensions"] = lambda: sync_dimensions(raw, store, synced_at)
+    for name, (_, error) in run_concurrently(tasks).items():
+        if error is not None:
+            raise error
+    counted = run_concurrently({name: (lambda name=name: store.count(name)) for name in SERVICE_TABLES})
+    counts = [(name, counted[name][0]) for name in SERVICE_TABLES]
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -225,24 +262,36 @@ def run_cycle(
         report = stage("dims", lambda: sync_dimensions(raw, store, detected_at))
         if report is not None:
             failures.update({f"dims:{k}": v for k, v in report.failures.items()})
-    stage("turnover", lambda: refresh_turnover(raw.transactions, store, as_of, settings))
-    stage("service_usage", lambda: refresh_service_usage(raw.service_events, store, as_of, settings))
-    stage("friction", lambda: refresh_friction(raw, store, as_of, settings))
+    refreshed = run_concurrently(
+        {
+            "turnover": lambda: refresh_turnover(raw.transactions, store, as_of, settings),
+            "service_usage": lambda: refresh_service_usage(raw.service_events, store, as_of, settings),
+            "friction": lambda: refresh_friction(raw, store, as_of, settings),
+        }
+    )
+    failures.update({name: repr(err) for name, (_, err) in refreshed.items() if err is not None})
 
     detectors = (
         ("detect_turnover", "daily_turnover", detect_turnover),
         ("detect_service_usage", "daily_service_usage", detect_service_usage),
         ("detect_friction", "daily_friction_stats", detect_friction),
     )
+    detected = run_concurrently(
+        {
+            name: (
+                lambda mart=mart, detect=detect: detect(
+                    stored_window(store, mart, as_of, settings), as_of, detected_at, settings
+                ).checkpoint(eager=True)
+            )
+            for name, mart, detect in detectors
+        }
+    )
     found = []
-    for name, mart, detect in detectors:
-        alerts = stage(
-            name,
-            lambda mart=mart, detect=detect: detect(
-                stored_window(store, mart, as_of, settings), as_of, detected_at, settings
-            ).checkpoint(eager=True),
-        )
-        if alerts is not None:
+    for name, _, _ in detectors:
+        alerts, error = detected[name]
+        if error is not None:
+            failures[name] = repr(error)
+        else:
             found.append(alerts)
     if found:
         alerts = found[0]
