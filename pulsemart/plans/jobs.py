@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.config import DEFAULT_SETTINGS, Settings, as_utc, day_start, month_start
 from pulsemart.functions import ts_in_dates
+from pulsemart.operators import baselines
 from pulsemart.operators import dimensions as dims
 from pulsemart.operators import marts
 from pulsemart.operators.detect import (
@@ -222,6 +223,41 @@ def startup(
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+_STORED_BASELINES = (
+    ("business_baseline", "daily_turnover", baselines.business_baseline),
+    ("client_service_baseline", "daily_service_usage", baselines.client_service_baseline),
+    ("client_friction_baseline", "daily_friction_stats", baselines.client_friction_baseline),
+)
+
+
+def baselines_due(store: MartStore, as_of: date) -> bool:
+    """True when the stored baselines were last calculated before the day of as_of."""
+    newest = store.read("business_baseline").agg(F.max("calculated_at").alias("t")).first()["t"]
+    return newest is None or as_utc(newest) < day_start(as_of)
+
+
+def refresh_baselines(
+    store: MartStore, as_of: date, calculated_at: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> dict:
+    """Recompute the stored 30/90-day baselines from the stored daily marts.
+
+    Each table keeps the newest calculated_at per key. The three run as concurrent jobs;
+    returns their failures by table.
+    """
+    lo, hi = baselines.history_dates(as_of, settings.long_baseline_days)
+
+    def one(table, mart, build):
+        def run():
+            rows = build(store.read_period(mart, lo, hi), as_of, calculated_at, settings=settings)
+            store.keep_newest(table, rows, "calculated_at")
+
+        return run
+
+    results = run_concurrently({t: one(t, m, b) for t, m, b in _STORED_BASELINES})
+    return {t: repr(err) for t, (_, err) in results.items() if err is not None}
+
+
 def stored_window(store: MartStore, mart: str, as_of: date, settings: Settings = DEFAULT_SETTINGS):
     """The stored mart partitions and rows a detection for as_of reads (T-31 to T-1)."""
     lo = as_of - timedelta(days=settings.baseline_days + 1)
@@ -245,6 +281,7 @@ def run_cycle(
 ) -> CycleReport:
     """One scheduled cycle: due dimension sync, mart refreshes, detectors, alerts once.
 
+    The first cycle of a day also recalculates the stored baselines from the stored marts.
     Every stage runs on its own; a failing stage is reported and the others go on.
     Each detector's alerts are checkpointed inside its stage, so its failure stays there.
     """
@@ -276,16 +313,21 @@ def run_cycle(
         ("detect_service_usage", "daily_service_usage", detect_service_usage),
         ("detect_friction", "daily_friction_stats", detect_friction),
     )
-    detected = run_concurrently(
-        {
-            name: (
-                lambda mart=mart, detect=detect: detect(
-                    stored_window(store, mart, as_of, settings), as_of, detected_at, settings
-                ).checkpoint(eager=True)
-            )
-            for name, mart, detect in detectors
-        }
-    )
+    tasks = {
+        name: (
+            lambda mart=mart, detect=detect: detect(
+                stored_window(store, mart, as_of, settings), as_of, detected_at, settings
+            ).checkpoint(eager=True)
+        )
+        for name, mart, detect in detectors
+    }
+    if stage("baselines_due", lambda: baselines_due(store, as_of)):
+        tasks["baselines"] = lambda: refresh_baselines(store, as_of, settings=settings)
+    detected = run_concurrently(tasks)
+    baseline_result, baseline_error = detected.pop("baselines", (None, None))
+    if baseline_error is not None:
+        failures["baselines"] = repr(baseline_error)
+    failures.update({f"baselines:{k}": v for k, v in (baseline_result or {}).items()})
     found = []
     for name, _, _ in detectors:
         alerts, error = detected[name]

@@ -21,7 +21,10 @@ def test_repeated_cycle_changes_nothing(spark, tmp_path):
     jobs.startup(raw, store, T)
     first = jobs.run_cycle(raw, store, T, DETECTED)
     assert not first.failures
-    snapshot = {n: store.read(n).collect() for n in ("daily_turnover", "daily_friction_stats", "anomaly_alerts")}
+    assert store.count("business_baseline") > 0
+    tables = ("daily_turnover", "daily_friction_stats", "anomaly_alerts", "business_baseline",
+              "client_friction_baseline", "monthly_service_usage", "dim_clients")
+    snapshot = {n: store.read(n).collect() for n in tables}
     second = jobs.run_cycle(raw, store, T, DETECTED + timedelta(minutes=5))
     assert second.appended.count() == 0
     for name, before in snapshot.items():
@@ -230,3 +233,14 @@ def test_every_cycle_replay_matches_a_tick_by_tick_brute_force(spark):
     assert len(want) > 0
     problems = compare(got, want, ["metric_date", "entity_id", "metric_name"])
     assert not problems, "\n".join(problems[:10])
+
+
+def test_cycle_keeps_the_thirty_day_baselines(spark, tmp_path):
+    source = data_dir("sf0.001")
+    raw = RawTables(spark, source)
+    store = MartStore(spark, str(tmp_path))
+    jobs.startup(raw, store, T)
+    jobs.run_cycle(raw, store, T, DETECTED)
+    stored = store.read("business_baseline").where("baseline_period = '30d'")
+    direct = service.run_business_baseline(spark, source).where("baseline_period = '30d'")
+    assert stored.count() > 0 and same_rows(stored, direct)
