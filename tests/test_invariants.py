@@ -241,6 +241,9 @@ def test_cycle_keeps_the_thirty_day_baselines(spark, tmp_path):
     store = MartStore(spark, str(tmp_path))
     jobs.startup(raw, store, T)
     jobs.run_cycle(raw, store, T, DETECTED)
+    from tests.oracle import compare
+
     stored = store.read("business_baseline").where("baseline_period = '30d'")
     direct = service.run_business_baseline(spark, source).where("baseline_period = '30d'")
-    assert stored.count() > 0 and same_rows(stored, direct)
+    assert stored.count() > 0
+    assert not compare(stored, direct.toPandas(), ["business_id", "baseline_period", "metric"])
