@@ -247,3 +247,17 @@ def test_cycle_keeps_the_thirty_day_baselines(spark, tmp_path):
     direct = service.run_business_baseline(spark, source).where("baseline_period = '30d'")
     assert stored.count() > 0
     assert not compare(stored, direct.toPandas(), ["business_id", "baseline_period", "metric"])
+
+
+def test_replayed_refreshes_without_late_rows_equal_the_daily_mart(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    tx = RawTables(spark, data_dir("sf0.001")).transactions
+    # A rewritten copy of the feed in which every row arrives at its operation time.
+    prompt = tx.withColumn("loaded_at", F.col("operation_time"))
+    first, last = date(2025, 2, 1), date(2025, 2, 10)
+    replayed = jobs.replay_daily_turnover(prompt, MartStore(spark, str(tmp_path)), first, last)
+    direct = marts.daily_turnover(prompt).where(
+        (F.col("date") >= first - timedelta(days=2)) & (F.col("date") <= last)
+    )
+    assert same_rows(replayed, direct)
