@@ -111,3 +111,17 @@ def date_of_last_event(spark, source):
     from pulsemart.plans import reports
 
     return reports.run_daily_turnover(spark, source).agg({"date": "max"}).first()[0]
+
+
+def test_a_retried_batch_lands_once(spark):
+    from pulsemart.schemas import BUSINESS_TRANSACTIONS
+    from pulsemart.streaming.feeds import land_batch, read_landed
+
+    tx = RawTables(spark, data_dir("sf0.001")).transactions
+    target = jobs.new_store(spark, "retry").path("landed")
+    land_batch(tx.limit(200), target, 0, "operation_time")
+    land_batch(tx, target, 1, "operation_time")
+    land_batch(tx, target, 1, "operation_time")
+    landed = read_landed(spark, target, BUSINESS_TRANSACTIONS)
+    assert landed.where("batch_id = 1").count() == tx.count()
+    assert landed.where("batch_id = 0").count() == 200
