@@ -84,7 +84,8 @@ def refresh_turnover(
 
 
 def refresh_service_usage(
-    events: DataFrame, store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS
+    events: DataFrame, store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS,
+    monthly: bool = True,
 ) -> DataFrame:
     lo, hi = daily_range(as_of, settings)
     store.upsert(
@@ -92,12 +93,13 @@ def refresh_service_usage(
         marts.daily_service_usage(events.where(ts_in_dates("event_time", lo, hi))),
         period=(lo, hi),
     )
-    mlo, mhi = monthly_range(as_of, settings)
-    store.upsert(
-        "monthly_service_usage",
-        marts.monthly_service_usage(events.where(ts_in_dates("event_time", mlo, mhi))),
-        period=(mlo, month_start(mhi)),
-    )
+    if monthly:
+        mlo, mhi = monthly_range(as_of, settings)
+        store.upsert(
+            "monthly_service_usage",
+            marts.monthly_service_usage(events.where(ts_in_dates("event_time", mlo, mhi))),
+            period=(mlo, month_start(mhi)),
+        )
     return store.read_period("daily_service_usage", lo, hi)
 
 
@@ -258,6 +260,14 @@ def refresh_baselines(
     return {t: repr(err) for t, (_, err) in results.items() if err is not None}
 
 
+def monthly_due(store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS) -> bool:
+    """Whether this cycle recomputes the monthly marts (see Settings.monthly_refresh)."""
+    if settings.monthly_refresh == "every_cycle":
+        return True
+    row = store.read("refresh_log").where(F.col("job") == "monthly").first()
+    return row is None or row["refreshed_for"] < as_of
+
+
 def stored_window(store: MartStore, mart: str, as_of: date, settings: Settings = DEFAULT_SETTINGS):
     """The stored mart partitions and rows a detection for as_of reads (T-31 to T-1)."""
     lo = as_of - timedelta(days=settings.baseline_days + 1)
@@ -299,14 +309,23 @@ def run_cycle(
         report = stage("dims", lambda: sync_dimensions(raw, store, detected_at))
         if report is not None:
             failures.update({f"dims:{k}": v for k, v in report.failures.items()})
+    monthly = bool(stage("monthly_due", lambda: monthly_due(store, as_of, settings)))
     refreshed = run_concurrently(
         {
-            "turnover": lambda: refresh_turnover(raw.transactions, store, as_of, settings),
-            "service_usage": lambda: refresh_service_usage(raw.service_events, store, as_of, settings),
+            "turnover": lambda: refresh_turnover(raw.transactions, store, as_of, settings, monthly),
+            "service_usage": lambda: refresh_service_usage(
+                raw.service_events, store, as_of, settings, monthly
+            ),
             "friction": lambda: refresh_friction(raw, store, as_of, settings),
         }
     )
     failures.update({name: repr(err) for name, (_, err) in refreshed.items() if err is not None})
+    if monthly and settings.monthly_refresh != "every_cycle" and not (
+        {"turnover", "service_usage"} & set(failures)
+    ):
+        stage("refresh_log", lambda: store.upsert(
+            "refresh_log", store.spark.createDataFrame([("monthly", as_of)], "job string, refreshed_for date")
+        ))
 
     detectors = (
         ("detect_turnover", "daily_turnover", detect_turnover),

@@ -261,3 +261,20 @@ def test_replayed_refreshes_without_late_rows_equal_the_daily_mart(spark, tmp_pa
         (F.col("date") >= first - timedelta(days=2)) & (F.col("date") <= last)
     )
     assert same_rows(replayed, direct)
+
+
+def test_daily_monthly_refresh_runs_once_a_day(spark, tmp_path):
+    from pulsemart.config import Settings
+
+    raw = RawTables(spark, data_dir("sf0.001"))
+    store = MartStore(spark, str(tmp_path))
+    daily = Settings(monthly_refresh="daily")
+    assert jobs.monthly_due(store, T, daily)
+    jobs.run_cycle(raw, store, T, DETECTED, daily)
+    months = store.read("monthly_turnover").collect()
+    assert months and not jobs.monthly_due(store, T, daily)
+    assert jobs.monthly_due(store, T + timedelta(days=1), daily)
+    assert jobs.monthly_due(store, T, Settings())
+    again = jobs.run_cycle(raw, store, T, DETECTED + timedelta(minutes=5), daily)
+    assert not again.failures
+    assert sorted(map(tuple, store.read("monthly_turnover").collect())) == sorted(map(tuple, months))
