@@ -25,8 +25,10 @@ from pulsemart.streaming.feeds import land_batch, read_feed, read_landed
 class StreamedMart:
     """How one mart is kept current from its landed rows.
 
-    feeds: the raw feeds read, and the event-time column of the landed envelope.
-    scope: the columns of a touched key whose rows are recomputed together.
+    mart: the stored mart; landed: the table the micro-batches land in; schema: the
+    landed rows' columns; event_time: the column whose UTC date partitions the landed rows;
+    scope: with that date, the key whose rows are recomputed together when a batch
+    touches it (a business, a client-service pair, or a client for the friction mart).
     """
 
     mart: str
