@@ -25,7 +25,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint-dir", default=None, help="used when the cluster names none")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(jobs))
+        for name, fn in jobs.items():
+            summary = (fn.__doc__ or "").strip().split("\n")[0]
+            print(f"{name:30s} {summary}")
         return 0
     if args.job not in jobs or not args.source:
         parser.error(f"unknown job {args.job!r} or missing --source; try 'list'")

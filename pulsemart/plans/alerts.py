@@ -43,57 +43,67 @@ def _rule(spark, source_dir, detector, metric, days_of, window, as_of, detected_
 
 def run_rule_inflow_sum(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                         settings=DEFAULT_SETTINGS):
+    """Inflow alerts (both directions) for the scored day."""
     return _rule(spark, source_dir, TURNOVER, "inflow_sum", detect.turnover_days, turnover_window,
                  as_of, detected_at, settings)
 
 
 def run_rule_tx_count(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                       settings=DEFAULT_SETTINGS):
+    """Transaction-count alerts (both directions) for the scored day."""
     return _rule(spark, source_dir, TURNOVER, "tx_count", detect.turnover_days, turnover_window,
                  as_of, detected_at, settings)
 
 
 def run_rule_session_drop(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                           settings=DEFAULT_SETTINGS):
+    """Session drop alerts for the scored day."""
     return _rule(spark, source_dir, SERVICE_USAGE, "session_count", detect.usage_days, usage_window,
                  as_of, detected_at, settings)
 
 
 def run_rule_services_drop(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                            settings=DEFAULT_SETTINGS):
+    """Alerts for clients using markedly fewer services on the scored day."""
     return _rule(spark, source_dir, SERVICE_USAGE, "unique_services_used", detect.usage_days,
                  usage_window, as_of, detected_at, settings)
 
 
 def run_rule_friction_spike(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                             settings=DEFAULT_SETTINGS):
+    """Friction spike alerts for the scored day."""
     return _rule(spark, source_dir, FRICTION, "friction_event_count", detect.friction_days,
                  friction_window, as_of, detected_at, settings)
 
 
 def run_rule_success_rate_drop(spark, source_dir, as_of=DEFAULT_AS_OF,
                                detected_at=DEFAULT_DETECTED_AT, settings=DEFAULT_SETTINGS):
+    """Funnel success-rate drop alerts for the scored day."""
     return _rule(spark, source_dir, FRICTION, "funnel_success_rate", detect.friction_days,
                  friction_window, as_of, detected_at, settings)
 
 
 def run_rule_duration_rise(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                            settings=DEFAULT_SETTINGS):
+    """Task-duration rise alerts for the scored day."""
     return _rule(spark, source_dir, FRICTION, "avg_task_duration_sec", detect.friction_days,
                  friction_window, as_of, detected_at, settings)
 
 
 def run_detect_all(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                    settings=DEFAULT_SETTINGS) -> DataFrame:
+    """All seven rules for one scored day, as one alert set."""
     turnover, usage, friction = detection_marts(RawTables(spark, source_dir), as_of, settings)
     return detect.detect_all(turnover, usage, friction, as_of, detected_at, settings)
 
 
 def run_alert_counts_by_type(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alerts of one scored day counted by anomaly type."""
     return detect.alert_counts(run_detect_all(spark, source_dir, as_of), "anomaly_type")
 
 
 def run_alert_counts_by_severity(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alerts of one scored day counted by severity."""
     return detect.alert_counts(run_detect_all(spark, source_dir, as_of), "severity")
 
 
@@ -127,18 +137,21 @@ def _stored_detection(spark, source_dir, mart, as_of, settings):
 
 def run_detect_turnover(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                         settings=DEFAULT_SETTINGS) -> DataFrame:
+    """Turnover detector scored from the stored daily turnover mart."""
     stored = _stored_detection(spark, source_dir, "daily_turnover", as_of, settings)
     return detect.detect_turnover(stored, as_of, detected_at, settings)
 
 
 def run_detect_service_usage(spark, source_dir, as_of=DEFAULT_AS_OF,
                              detected_at=DEFAULT_DETECTED_AT, settings=DEFAULT_SETTINGS):
+    """Service-usage detector scored from the stored usage mart."""
     stored = _stored_detection(spark, source_dir, "daily_service_usage", as_of, settings)
     return detect.detect_service_usage(stored, as_of, detected_at, settings)
 
 
 def run_detect_friction(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                         settings=DEFAULT_SETTINGS) -> DataFrame:
+    """Friction detector scored from the stored friction mart."""
     stored = _stored_detection(spark, source_dir, "daily_friction_stats", as_of, settings)
     return detect.detect_friction(stored, as_of, detected_at, settings)
 
@@ -148,6 +161,7 @@ def run_detect_friction(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFA
 
 def run_detect_range(spark, source_dir, first_day: date = DEFAULT_RANGE_START,
                      last_day: date = DEFAULT_RANGE_END, settings=DEFAULT_SETTINGS) -> DataFrame:
+    """Alerts daily cycles would raise for every scored day of a range, in one job."""
     raw = RawTables(spark, source_dir)
     lo = first_day - timedelta(days=settings.baseline_days)
     turnover, usage, friction = window_marts(raw, lo, last_day)
@@ -156,6 +170,7 @@ def run_detect_range(spark, source_dir, first_day: date = DEFAULT_RANGE_START,
 
 def run_alert_trend_daily(spark, source_dir, first_day: date = DEFAULT_RANGE_START,
                           last_day: date = DEFAULT_RANGE_END) -> DataFrame:
+    """Daily alert and entity counts by type and severity over a range."""
     return detect.alert_trend(run_detect_range(spark, source_dir, first_day, last_day))
 
 
@@ -180,6 +195,7 @@ def append_runs(raw: RawTables, store: MartStore, runs, settings: Settings = DEF
 
 
 def run_alert_append_once(spark, source_dir, runs=APPEND_RUNS) -> DataFrame:
+    """Appends three detection runs to the alert table; each alert stored once."""
     store = jobs.new_store(spark, "alerts")
     return append_runs(RawTables(spark, source_dir), store, runs)
 
@@ -213,6 +229,7 @@ def enrich_alerts(alerts: DataFrame, businesses: DataFrame, clients: DataFrame)
 
 def run_alerts_enriched(spark, source_dir, as_of=DEFAULT_AS_OF, detected_at=DEFAULT_DETECTED_AT,
                         synced_at=DEFAULT_SYNCED_AT) -> DataFrame:
+    """Alerts of one scored day with the entity's name, segment and activity."""
     raw = RawTables(spark, source_dir)
     alerts = run_detect_all(spark, source_dir, as_of, detected_at)
     return enrich_alerts(

@@ -125,4 +125,5 @@ def replay_every_cycle(
 
 def run_cycle_replay_alerts(spark, source_dir, first_day: date = DEFAULT_RANGE_START,
                             last_day: date = DEFAULT_RANGE_END) -> DataFrame:
+    """Alerts every five-minute cycle of the span would have stored, replayed in one job."""
     return replay_every_cycle(RawTables(spark, source_dir), first_day, last_day)

@@ -24,16 +24,19 @@ from pulsemart.sources import RawTables
 
 
 def run_turnover_job(spark, source_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled turnover refresh: recompute recent days and months, upsert."""
     store = jobs.new_store(spark, "turnover")
     return jobs.refresh_turnover(RawTables(spark, source_dir).transactions, store, as_of)
 
 
 def run_service_usage_job(spark, source_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled usage refresh: recompute recent days and months, upsert."""
     store = jobs.new_store(spark, "service-usage")
     return jobs.refresh_service_usage(RawTables(spark, source_dir).service_events, store, as_of)
 
 
 def run_friction_job(spark, source_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled friction refresh: recompute recent days, upsert."""
     store = jobs.new_store(spark, "friction")
     return jobs.refresh_friction(RawTables(spark, source_dir), store, as_of)
 
@@ -43,6 +46,7 @@ def sync_report(spark: SparkSession, report: jobs.SyncReport) -> DataFrame:
 
 
 def run_dims_sync_job(spark, source_dir, synced_at: datetime = DEFAULT_SYNCED_AT) -> DataFrame:
+    """Registry sync of the four dimensions with one sync time."""
     store = jobs.new_store(spark, "dims")
     report = jobs.sync_dimensions(RawTables(spark, source_dir), store, synced_at)
     return sync_report(spark, report)
@@ -50,12 +54,14 @@ def run_dims_sync_job(spark, source_dir, synced_at: datetime = DEFAULT_SYNCED_AT
 
 def run_service_startup(spark, source_dir, as_of: date = DEFAULT_AS_OF,
                         synced_at: datetime | None = None) -> DataFrame:
+    """Startup: create tables, backfill empty daily marts, sync dimensions."""
     store = jobs.new_store(spark, "startup")
     return jobs.startup(RawTables(spark, source_dir), store, as_of, synced_at)
 
 
 def run_mart_cycle(spark, source_dir, as_of: date = DEFAULT_AS_OF,
                    detected_at: datetime = DEFAULT_DETECTED_AT) -> DataFrame:
+    """Startup then one scheduled cycle; returns the alerts it appended."""
     raw = RawTables(spark, source_dir)
     store = jobs.new_store(spark, "cycle")
     jobs.startup(raw, store, as_of)
@@ -68,6 +74,7 @@ REPLAY_LAST = date(2025, 4, 30)
 
 def run_refresh_late_rows(spark, source_dir, first_as_of: date = REPLAY_FIRST,
                           last_as_of: date = REPLAY_LAST) -> DataFrame:
+    """Daily turnover as 120 replayed daily refreshes leave it, late rows included."""
     store = jobs.new_store(spark, "replay")
     tx = RawTables(spark, source_dir).transactions
     return jobs.replay_daily_turnover(tx, store, first_as_of, last_as_of)
@@ -103,6 +110,7 @@ def _long_window(as_of: date, settings: Settings) -> tuple[date, date]:
 
 def run_business_baseline(spark, source_dir, as_of: date = DEFAULT_AS_OF, calculated_at=None,
                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stored 30/90-day baselines with quartiles per business."""
     lo, hi = _long_window(as_of, settings)
     mart = turnover_window(RawTables(spark, source_dir), lo, hi)
     rows = baselines.business_baseline(mart, as_of, calculated_at, settings)
@@ -112,6 +120,7 @@ def run_business_baseline(spark, source_dir, as_of: date = DEFAULT_AS_OF, calcul
 def run_approx_business_quartiles(spark, source_dir, as_of: date = DEFAULT_AS_OF,
                                   calculated_at=None, accuracy: int = 1000,
                                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Business baselines with sketch quartiles for very large histories."""
     lo, hi = _long_window(as_of, settings)
     mart = turnover_window(RawTables(spark, source_dir), lo, hi)
     return baselines.business_baseline(mart, as_of, calculated_at, settings, approx_accuracy=accuracy)
@@ -119,6 +128,7 @@ def run_approx_business_quartiles(spark, source_dir, as_of: date = DEFAULT_AS_OF
 
 def run_client_service_baseline(spark, source_dir, as_of: date = DEFAULT_AS_OF, calculated_at=None,
                                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stored 30/90-day usage baselines with quartiles per client."""
     lo, hi = _long_window(as_of, settings)
     mart = usage_window(RawTables(spark, source_dir), lo, hi)
     rows = baselines.client_service_baseline(mart, as_of, calculated_at, settings)
@@ -127,6 +137,7 @@ def run_client_service_baseline(spark, source_dir, as_of: date = DEFAULT_AS_OF,
 
 def run_client_friction_baseline(spark, source_dir, as_of: date = DEFAULT_AS_OF,
                                  calculated_at=None, settings: Settings = DEFAULT_SETTINGS):
+    """Stored 30/90-day friction baselines with quartiles per client."""
     lo, hi = _long_window(as_of, settings)
     mart = friction_window(RawTables(spark, source_dir), lo, hi)
     rows = baselines.client_friction_baseline(mart, as_of, calculated_at, settings)
@@ -137,6 +148,7 @@ def run_client_friction_baseline(spark, source_dir, as_of: date = DEFAULT_AS_OF,
 
 
 def run_validate_transactions(spark, source_dir) -> DataFrame:
+    """Quarantine of suspicious transactions, one row per failed check."""
     store = jobs.new_store(spark, "quarantine")
     flagged = quality.validate_transactions(RawTables(spark, source_dir).transactions)
     store.append_new("transaction_quarantine", flagged)
@@ -144,6 +156,7 @@ def run_validate_transactions(spark, source_dir) -> DataFrame:
 
 
 def run_validate_service_events(spark, source_dir) -> DataFrame:
+    """Quarantine of suspicious service events, one row per failed check."""
     raw = RawTables(spark, source_dir)
     store = jobs.new_store(spark, "quarantine")
     flagged = quality.validate_service_events(raw.service_events, raw.services)

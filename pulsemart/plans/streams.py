@@ -15,6 +15,7 @@ from pulsemart.streaming import marts as streamed
 
 
 def run_stream_land_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands the transaction feed as a stream, exactly once, partitioned by load date."""
     store = jobs.new_store(spark, "landing")
     target = store.path("landed_business_transactions")
     q = landing.land_feed(
@@ -34,14 +35,17 @@ def _run_mart(spark, source_dir, spec, alerts=None):
 
 
 def run_stream_turnover_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the daily turnover mart current from the transaction stream."""
     return _run_mart(spark, source_dir, streamed.TURNOVER_STREAM).read("daily_turnover")
 
 
 def run_stream_service_usage_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the daily service-usage mart current from the service event stream."""
     return _run_mart(spark, source_dir, streamed.USAGE_STREAM).read("daily_service_usage")
 
 
 def run_stream_friction_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the daily friction mart current from the UX, session and ticket streams."""
     return _run_mart(spark, source_dir, streamed.FRICTION_STREAM).read("daily_friction_stats")
 
 

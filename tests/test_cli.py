@@ -6,7 +6,7 @@ from pulsemart.plans.catalog import jobs_by_name
 
 def test_every_job_is_listed(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "detect_all" in listed and "mart_cycle" in listed and "feed_health" in listed
     assert len(listed) == len(jobs_by_name())
 
