@@ -36,3 +36,18 @@ def test_no_python_or_cartesian_steps(spark):
         plan = plan_of(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_stored_reads_prune_partitions(spark, tmp_path):
+    from datetime import date
+
+    from pulsemart.plans.jobs import stored_window
+    from pulsemart.sources import MartStore
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    store = MartStore(spark, str(tmp_path))
+    tx = RawTables(spark, data_dir("sf0.001")).transactions
+    store.upsert("daily_turnover", marts.daily_turnover(tx))
+    plan = plan_of(stored_window(store, "daily_turnover", date(2025, 3, 20)))
+    filters = plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert "year_month" in filters and "date" in filters
