@@ -382,7 +382,8 @@ def replay_daily_turnover(
     The run for T happens at T + 1 day 00:00 UTC, sees rows with loaded_at before that
     instant, recomputes dates T-2..T and upserts them into the stored daily mart, in
     order. What every run recomputes is built first in one aggregate (a row dated d is
-    seen by at most the runs d..d+2), checkpointed, and then each run upserts its slice.
+    seen by at most the runs d..d+2) and written once, partitioned by run date, into a
+    folder of the store; each run then reads only its own folder and upserts it.
     Returns the stored mart.
     """
     from pulsemart.functions import utc_date
@@ -398,7 +399,15 @@ def replay_daily_turnover(
             & (F.unix_micros("loaded_at") < (F.unix_date("run_as_of").cast("bigint") + 1) * 86_400_000_000)
         )
     )
-    per_run = marts.daily_turnover(seen, extra_keys=("run_as_of",)).checkpoint(eager=True)
+    per_run_path = store.path("_refresh_runs_daily_turnover")
+    per_run = marts.daily_turnover(seen, extra_keys=("run_as_of",))
+    (
+        per_run.hint("rebalance", "run_as_of")
+        .write.mode("overwrite")
+        .partitionBy("run_as_of")
+        .parquet(per_run_path)
+    )
+    per_run = store.spark.read.schema(per_run.schema).parquet(per_run_path)
     t = first_as_of
     while t <= last_as_of:
         rows = per_run.where(F.col("run_as_of") == F.lit(t)).drop("run_as_of")
