@@ -51,3 +51,23 @@ def test_stored_reads_prune_partitions(spark, tmp_path):
     plan = plan_of(stored_window(store, "daily_turnover", date(2025, 3, 20)))
     filters = plan.split("PartitionFilters: ")[1].split("]")[0]
     assert "year_month" in filters and "date" in filters
+
+
+def test_replayed_refreshes_read_one_run_folder_each(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from pulsemart.plans.jobs import replay_daily_turnover
+    from pulsemart.sources import MartStore
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    store = MartStore(spark, str(tmp_path))
+    tx = RawTables(spark, data_dir("sf0.001")).transactions
+    replay_daily_turnover(tx, store, date(2025, 1, 1), date(2025, 1, 3))
+    runs_path = store.path("_refresh_runs_daily_turnover")
+    folders = sorted(f for f in os.listdir(runs_path) if f.startswith("run_as_of="))
+    assert folders == ["run_as_of=2025-01-01", "run_as_of=2025-01-02", "run_as_of=2025-01-03"]
+    one_run = spark.read.parquet(runs_path).where(F.col("run_as_of") == F.lit(date(2025, 1, 2)))
+    filters = plan_of(one_run).split("PartitionFilters: ")[1].split("]")[0]
+    assert "run_as_of" in filters
