@@ -52,12 +52,26 @@ _BASES = [Powers(0x9E3779B97F4A7C15), Powers(0xD1B54A32D192ED03)]
 _BYTE_CODES = [mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(s)) for s in (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)]
 
 
+class Runs:
+    """Codes of runs in a row of values; equal runs have equal codes wherever they stand."""
+
+    def __init__(self, values: np.ndarray, seed: int = 0):
+        up, self.down = _BASES[seed].upto(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:-1], out=self.sums[1:])
+
+    def codes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A code for each run values[first:end]."""
+        return mixed((self.sums[end] - self.sums[first]) * self.down[first] + (end - first).astype(np.uint64))
+
+
 def run_codes(values: np.ndarray, first: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A code for each run values[first:end]; equal runs have equal codes wherever they stand."""
-    up, down = _BASES[seed].upto(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    return mixed((sums[end] - sums[first]) * down[first] + (end - first).astype(np.uint64))
+    return Runs(values, seed).codes(first, end)
+
+
+def byte_runs(data: np.ndarray) -> Runs:
+    """Codes of any stretch of bytes."""
+    return Runs(_BYTE_CODES[0][data])
 
 
 class Words(NamedTuple):
