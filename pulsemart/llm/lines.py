@@ -145,7 +145,7 @@ def _earlier(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["line", "doc", "number"])
 
 
-def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterable[pa.RecordBatch], most_dropped: float) -> Iterator[pa.RecordBatch]:
     """Drop the lines that stand after the first place of an equal or near line."""
     for batch in slices(batches):
         data, starts, ends, text, number = find_lines(batch["text"])
@@ -161,15 +161,16 @@ def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [x.count("\n") + 1 if x else 0 for x in texts]
         for t, gone in drops.items():
             gone = set(gone)
-            texts[t] = "\n".join(x for n, x in enumerate(texts[t].split("\n")) if n not in gone)
-            dropped[t] = len(gone)
+            left = "\n".join(x for n, x in enumerate(texts[t].split("\n")) if n not in gone)
+            if len(left) >= (1 - most_dropped) * len(texts[t]):
+                texts[t], dropped[t] = left, len(gone)
         yield pa.RecordBatch.from_arrays(
             [batch["row_id"], batch["row_code"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(dropped)],
             [*KEY, "kept_text", "n_lines", "n_dropped"],
         )
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, sketch_bits: int = 27) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, most_dropped: float = 1.0, sketch_bits: int = 27) -> DataFrame:
     """Drop each line of at least LEAST_BYTES bytes that an earlier line equals, or nearly so.
 
     docs: doc_id and text; other columns are left aside. A line is near another if at most so many
@@ -178,6 +179,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, sketch_bits: int = 27
     doc_id), row_code (a hash of the text), kept_text, n_lines and n_dropped for each row. A null text has
     no lines and stays null. Rows without an id keep all lines. Of rows that are equal all keep the same.
 
+    most_dropped: a document that would lose a larger share of its text keeps all of it. Such a document
+    copies another one, and is better judged as a whole.
+
     sketch_bits: the driver and each Python worker hold 2 ** (sketch_bits - 2) bytes.
     """
     context, texts = docs.sparkSession.sparkContext, keyed(docs)
@@ -210,10 +214,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, sketch_bits: int = 27
     equal = firsts.select("line", "doc", "number")
     repeats = stored(near.union(equal).groupBy("line").agg(place.alias("first")).select("line", "first.*"), "repeats")
 
-    return _without_repeats(texts, repeats)
+    return _without_repeats(texts, repeats, most_dropped)
 
 
-def _without_repeats(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+def _without_repeats(texts: DataFrame, repeats: DataFrame, most_dropped: float) -> DataFrame:
     """Bring the first places of its lines to each document, and cut the later ones."""
 
     def named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +231,7 @@ def _without_repeats(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     found = lines.join(repeats, "line").where("row_id >= doc").distinct()
     found = found.groupBy(*KEY).agg(F.collect_list(F.struct("line", "doc", "number")).alias("repeats"))
     listed = "row_id long, row_code long, kept_text string, n_lines long, n_dropped long"
-    return texts.join(found, KEY, "left").mapInArrow(_kept, listed)
+    return texts.join(found, KEY, "left").mapInArrow(lambda x: _kept(x, most_dropped), listed)
 
 
 def run_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -180,14 +180,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     A to Z in lower case. Returns row_id (the doc_id), row_code (a hash of the text), n_shingles and
     component_id, the smallest doc_id that links reach, for each input row. A null or blank text has
     no shingles and is alone in its component. Rows without an id take part; components in which no
-    row has an id have none.
+    row has an id have none. The column first marks one document of each component, that with the
+    smallest id and row_code, and every row that repeats it.
     """
     texts = keyed(docs)
     listed = "row_id long, row_code long, n_shingles long, set_code binary, registers binary, bands array<long>"
     signed = stored(texts.mapInArrow(lambda x: _signatures(x, words), listed), "signatures")
-    one = F.min(F.struct(*KEY)).alias("one")
+    one = F.min(F.struct(F.col("row_id").isNull().alias("unnamed"), *KEY)).alias("one")
     classes = signed.where("n_shingles > 0").groupBy("set_code").agg(
-        one, F.min("row_id").alias("least_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("regs"), F.first("bands").alias("bands")
+        one, F.first("n_shingles").alias("size"), F.first("registers").alias("regs"), F.first("bands").alias("bands")
     )
     classes = stored(classes, "classes")
     banded = classes.select("set_code", F.explode("bands").alias("band"))
@@ -200,7 +201,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = pairs.join(traits.toDF(side, f"size_{side}", f"regs_{side}"), side)
     likely = pairs.mapInArrow(lambda x: _likely(x, percent), "a binary, b binary")
 
-    wanted = members.select("set_code").distinct().join(classes.select("set_code", "one.*"), "set_code")
+    wanted = members.select("set_code").distinct().join(classes.select("set_code", *(F.col(f"one.{x}") for x in KEY)), "set_code")
     same = [wanted[KEY[0]].eqNullSafe(texts[KEY[0]]), wanted[KEY[1]] == texts[KEY[1]]]
     wanted = texts.join(wanted, same).select("set_code", "text").dropDuplicates(["set_code"])
     sets = stored(wanted.mapInArrow(lambda x: _sets(x, words), "set_code binary, shingles binary"), "sets")
@@ -230,13 +231,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     more = blocks.applyInArrow(lambda x: _block_links(x, percent), "a binary, b binary")
 
     found = components(links.union(more)).withColumnRenamed("node", "set_code")
-    named = classes.select("set_code", "least_id").join(found, "set_code", "left")
+    named = classes.select("set_code", "one").join(found, "set_code", "left")
     named = named.withColumn("component", F.coalesce("component", "set_code"))
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "component").select("set_code", "component_id")
+    least = named.groupBy("component").agg(F.min("one").alias("least"))
+    named = named.join(least, "component").select("set_code", "least")
     out = signed.join(named, "set_code", "left")
-    alone = F.when(F.col("n_shingles") == 0, F.col("row_id")).otherwise(F.col("component_id"))
-    return out.select(*KEY, "n_shingles", alone.alias("component_id"))
+    alone = F.col("n_shingles") == 0
+    first = alone | (F.col("row_id").eqNullSafe(F.col("least.row_id")) & (F.col("row_code") == F.col("least.row_code")))
+    component = F.when(alone, F.col("row_id")).otherwise(F.col("least.row_id")).alias("component_id")
+    return out.select(*KEY, "n_shingles", component, first.alias("first"))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
