@@ -3,19 +3,43 @@
     python -m pulsemart list
     python -m pulsemart detect_all --source /landing/banking --show 20
     python -m pulsemart daily_turnover --source /landing/banking --out /reports/daily_turnover
+    python -m pulsemart cycle --source /landing/banking --store /marts/banking --as-of 2025-03-20
+
+The cycle keeps its tables in the store: run it again from any scheduler, and it appends each
+alert once.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
+from datetime import date, datetime, timezone
 
+from pulsemart.config import DEFAULT_SETTINGS, as_utc
+from pulsemart.plans import jobs
 from pulsemart.plans.catalog import jobs_by_name
 from pulsemart.session import build_session
+from pulsemart.sources import MartStore, RawTables
+
+
+def run_cycle(args: argparse.Namespace) -> int:
+    """Create missing tables, run one cycle on the store, and print new alerts by severity."""
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
+    detected_at = as_utc(args.detected_at or datetime.now(timezone.utc))
+    as_of = args.as_of or detected_at.date()
+    settings = replace(DEFAULT_SETTINGS, sigma=args.sigma, baseline_days=args.baseline_days)
+    raw, store = RawTables(spark, args.source), MartStore(spark, args.store)
+    jobs.startup(raw, store, as_of, settings=settings)
+    report = jobs.run_cycle(raw, store, as_of, detected_at, settings)
+    report.by_severity.show()
+    for stage, error in report.failures.items():
+        print(f"{stage} failed: {error}", file=sys.stderr)
+    return int(bool(report.failures))
 
 
 def main(argv: list[str] | None = None) -> int:
-    jobs = jobs_by_name()
+    named = jobs_by_name()
     parser = argparse.ArgumentParser(prog="pulsemart")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--source", help="folder holding the raw <table>.parquet inputs")
@@ -23,16 +47,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None, help="used when the cluster names none")
+    parser.add_argument("--store", help="cycle: the folder of its lasting tables")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="cycle: the day to score; default today in UTC")
+    parser.add_argument("--detected-at", type=datetime.fromisoformat, help="cycle: the time that alerts carry; default now")
+    parser.add_argument("--sigma", type=float, default=DEFAULT_SETTINGS.sigma, help="cycle: alert threshold")
+    parser.add_argument("--baseline-days", type=int, default=DEFAULT_SETTINGS.baseline_days, help="cycle: days of history")
     args = parser.parse_args(argv)
     if args.job == "list":
-        for name, fn in jobs.items():
+        for name, fn in named.items():
             summary = (fn.__doc__ or "").strip().split("\n")[0]
             print(f"{name:30s} {summary}")
         return 0
-    if args.job not in jobs or not args.source:
-        parser.error(f"unknown job {args.job!r} or missing --source; try 'list'")
+    if args.job == "cycle" and args.source and args.store:
+        return run_cycle(args)
+    if args.job not in named or not args.source:
+        parser.error(f"unknown job {args.job!r} or missing --source (cycle: or --store); try 'list'")
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
-    result = jobs[args.job](spark, args.source)
+    result = named[args.job](spark, args.source)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

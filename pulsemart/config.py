@@ -50,9 +50,6 @@ class Settings:
         threshold.
     dims_sync_interval_sec: a cycle syncs dimensions when this much time has passed.
     cycle_interval_sec: the pause between two scheduled cycles.
-    monthly_refresh: 'every_cycle' recomputes the monthly marts in every cycle; 'daily'
-        only in the first cycle of each day, which saves rescanning two or three months
-        of raw rows every few minutes on large feeds.
     """
 
     daily_lookback_days: int = 2
@@ -65,7 +62,6 @@ class Settings:
     compare_places: int = 9
     dims_sync_interval_sec: int = 86_400
     cycle_interval_sec: int = 300
-    monthly_refresh: str = "every_cycle"
 
 
 DEFAULT_SETTINGS = Settings()

@@ -246,20 +246,20 @@ def daily_friction_stats(ux: DataFrame, sessions: DataFrame, tickets: DataFrame)
     return combine_friction(daily_ux_events(ux), daily_sessions(sessions), daily_ux_tickets(tickets))
 
 
-def approx_daily_counterparties(tx: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Daily distinct counterparties per business, estimated with HyperLogLog++.
+def approx_daily_counterparties(tx: DataFrame, log2_cells: int = 12) -> DataFrame:
+    """Daily distinct counterparties per business, estimated with HyperLogLog sketches.
 
-    The sketch has a fixed size per group however many counterparties a business has,
-    and partial sketches merge across tasks, so a hot business never gathers its ids in
-    one place. With relative_sd 0.01 the estimate stays within max(1, 5%) of the exact
-    count for small groups (linear counting) and by many standard errors for large ones.
+    A sketch grows with the counterparties of its group up to a fixed size, and partial
+    sketches merge across tasks, so quiet businesses cost little and a hot one never
+    gathers its ids in one place. With 2**12 cells the standard error is below 2%, and
+    small groups are counted exactly.
     """
     return (
         successful(tx)
         .groupBy(utc_date("operation_time").alias("date"), "business_id")
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
-            F.approx_count_distinct("counterparty_id", relative_sd).cast("bigint").alias(
+            F.hll_sketch_estimate(F.hll_sketch_agg("counterparty_id", log2_cells)).alias(
                 "approx_counterparties"
             ),
         )

@@ -119,9 +119,9 @@ _BACKFILLS = {
 
 def _refresh(raw: RawTables, store: MartStore, mart: str, as_of: date, settings: Settings):
     if mart == "daily_turnover":
-        return jobs.refresh_turnover(raw.transactions, store, as_of, settings)
+        return jobs.refresh_turnover(raw.transactions, store, as_of, settings, monthly=False)
     if mart == "daily_service_usage":
-        return jobs.refresh_service_usage(raw.service_events, store, as_of, settings)
+        return jobs.refresh_service_usage(raw.service_events, store, as_of, settings, monthly=False)
     return jobs.refresh_friction(raw, store, as_of, settings)
 
 

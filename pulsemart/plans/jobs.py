@@ -239,19 +239,25 @@ def baselines_due(store: MartStore, as_of: date) -> bool:
 
 
 def refresh_baselines(
-    store: MartStore, as_of: date, calculated_at: datetime | None = None,
+    raw: RawTables, store: MartStore, as_of: date, calculated_at: datetime | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> dict:
-    """Recompute the stored 30/90-day baselines from the stored daily marts.
+    """Recompute the stored 30/90-day baselines from the raw history.
 
-    Each table keeps the newest calculated_at per key. The three run as concurrent jobs;
+    The stored marts reach back only as far as the startup filled them. Each table keeps the newest calculated_at per key. The three run as concurrent jobs;
     returns their failures by table.
     """
     lo, hi = baselines.history_dates(as_of, settings.long_baseline_days)
 
+    history = {
+        "daily_turnover": lambda: marts.daily_turnover(raw.transactions.where(ts_in_dates("operation_time", lo, hi))),
+        "daily_service_usage": lambda: marts.daily_service_usage(raw.service_events.where(ts_in_dates("event_time", lo, hi))),
+        "daily_friction_stats": lambda: friction_for_dates(raw, lo, hi),
+    }
+
     def one(table, mart, build):
         def run():
-            rows = build(store.read_period(mart, lo, hi), as_of, calculated_at, settings=settings)
+            rows = build(history[mart](), as_of, calculated_at, settings=settings)
             store.keep_newest(table, rows, "calculated_at")
 
         return run
@@ -260,14 +266,6 @@ def refresh_baselines(
     return {t: repr(err) for t, (_, err) in results.items() if err is not None}
 
 
-def monthly_due(store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS) -> bool:
-    """Whether this cycle recomputes the monthly marts (see Settings.monthly_refresh)."""
-    if settings.monthly_refresh == "every_cycle":
-        return True
-    row = store.read("refresh_log").where(F.col("job") == "monthly").first()
-    return row is None or row["refreshed_for"] < as_of
-
-
 def stored_window(store: MartStore, mart: str, as_of: date, settings: Settings = DEFAULT_SETTINGS):
     """The stored mart partitions and rows a detection for as_of reads (T-31 to T-1)."""
     lo = as_of - timedelta(days=settings.baseline_days + 1)
@@ -291,7 +289,7 @@ def run_cycle(
 ) -> CycleReport:
     """One scheduled cycle: due dimension sync, mart refreshes, detectors, alerts once.
 
-    The first cycle of a day also recalculates the stored baselines from the stored marts.
+    The first cycle of a day also recalculates the stored baselines.
     Every stage runs on its own; a failing stage is reported and the others go on.
     Each detector's alerts are checkpointed inside its stage, so its failure stays there.
     """
@@ -309,23 +307,14 @@ def run_cycle(
         report = stage("dims", lambda: sync_dimensions(raw, store, detected_at))
         if report is not None:
             failures.update({f"dims:{k}": v for k, v in report.failures.items()})
-    monthly = bool(stage("monthly_due", lambda: monthly_due(store, as_of, settings)))
     refreshed = run_concurrently(
         {
-            "turnover": lambda: refresh_turnover(raw.transactions, store, as_of, settings, monthly),
-            "service_usage": lambda: refresh_service_usage(
-                raw.service_events, store, as_of, settings, monthly
-            ),
+            "turnover": lambda: refresh_turnover(raw.transactions, store, as_of, settings),
+            "service_usage": lambda: refresh_service_usage(raw.service_events, store, as_of, settings),
             "friction": lambda: refresh_friction(raw, store, as_of, settings),
         }
     )
     failures.update({name: repr(err) for name, (_, err) in refreshed.items() if err is not None})
-    if monthly and settings.monthly_refresh != "every_cycle" and not (
-        {"turnover", "service_usage"} & set(failures)
-    ):
-        stage("refresh_log", lambda: store.upsert(
-            "refresh_log", store.spark.createDataFrame([("monthly", as_of)], "job string, refreshed_for date")
-        ))
 
     detectors = (
         ("detect_turnover", "daily_turnover", detect_turnover),
@@ -341,7 +330,7 @@ def run_cycle(
         for name, mart, detect in detectors
     }
     if stage("baselines_due", lambda: baselines_due(store, as_of)):
-        tasks["baselines"] = lambda: refresh_baselines(store, as_of, settings=settings)
+        tasks["baselines"] = lambda: refresh_baselines(raw, store, as_of, settings=settings)
     detected = run_concurrently(tasks)
     baseline_result, baseline_error = detected.pop("baselines", (None, None))
     if baseline_error is not None:

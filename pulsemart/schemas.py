@@ -162,7 +162,6 @@ SERVICE_EVENT_QUARANTINE = _schema(
 )
 DIMS_SYNC_LOG = _schema("dim_table string, rows_synced bigint, synced_at timestamp")
 STREAM_PROGRESS = _schema("stream string, first_date date, last_date date")
-REFRESH_LOG = _schema("job string, refreshed_for date")
 
 
 @dataclass(frozen=True)
@@ -244,7 +243,6 @@ AUXILIARY_TABLES: dict[str, TableSpec] = {
         ),
         TableSpec("dims_sync_log", DIMS_SYNC_LOG, ("dim_table",)),
         TableSpec("stream_progress", STREAM_PROGRESS, ("stream",)),
-        TableSpec("refresh_log", REFRESH_LOG, ("job",)),
     ]
 }
 

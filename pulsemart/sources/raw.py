@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsemart.schemas import RAW_TABLES
 
@@ -18,11 +19,22 @@ def raw_path(root: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Scan one raw feed or registry table with its declared schema."""
+    """Scan one raw feed or registry table with its declared schema.
+
+    A table that lacks a declared column fails here; it would otherwise read as NULLs.
+    """
     schema = RAW_TABLES[table]
+    check_columns(spark, raw_path(root, table), schema)
     return spark.read.schema(schema).parquet(raw_path(root, table)).select(*schema.names)
 
 
+def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Compare the declared columns with those in the footer of one file of a table."""
+    absent = set(schema.names) - set(spark.read.parquet(path).columns)
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(absent))}")
+
+
 class RawTables:
     """The raw feeds and registry snapshots under one root, read on demand."""
 

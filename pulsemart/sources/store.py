@@ -31,6 +31,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class MartStore:
     """Output tables under `root`, read and written with their declared schemas."""
 
@@ -74,7 +79,9 @@ class MartStore:
         try:
             self.spark.read.schema(self._stored_schema(self.spec(name))).parquet(self.path(name))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return False
 
     def _read_stored(self, name: str) -> DataFrame:
@@ -82,7 +89,9 @@ class MartStore:
         schema = self._stored_schema(spec)
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def read(self, name: str) -> DataFrame:
@@ -171,7 +180,8 @@ class MartStore:
         caller knows the period the updates cover (a refresh of dates T-2..T), the stored
         partitions are pruned while planning; otherwise a semi join with the touched
         partition values lets dynamic partition pruning skip the rest at run time.
-        Returns False, and writes nothing, when there are no updates.
+        Returns False, and writes nothing, when there are no updates. They are evaluated
+        once and merged from a checkpoint.
         """
         spec = self.spec(name)
         keys = list(spec.keys)
@@ -181,16 +191,17 @@ class MartStore:
         if parts and period is not None:
             upd = upd.where(self._period_filter(spec, *period))
             stored = stored.where(self._period_filter(spec, *period))
+        upd = upd.checkpoint(eager=True)
+        if upd.isEmpty():
+            return False
+        if parts and period is not None:
             if not spec.by_period:
                 stored = stored.join(upd.select(*parts).distinct(), parts, "left_semi")
         elif parts:
             touched = upd.select(*parts).distinct()
             stored = stored.join(touched, parts, "left_semi")
         kept = stored.join(upd.select(*keys), keys, "left_anti")
-        merged = self._laid_out(spec, upd.unionByName(kept)).checkpoint(eager=True)
-        if merged.isEmpty():
-            return False
-        self._replace(spec, merged)
+        self._replace(spec, self._laid_out(spec, upd.unionByName(kept)).checkpoint(eager=True))
         return True
 
     def keep_newest(self, name: str, rows: DataFrame, version: str) -> bool:
@@ -198,16 +209,15 @@ class MartStore:
         from pulsemart.operators.dimensions import latest_by_version
 
         spec = self.spec(name)
-        upd = self._with_partition(spec, conform(rows, spec.schema))
+        upd = self._with_partition(spec, conform(rows, spec.schema)).checkpoint(eager=True)
+        if upd.isEmpty():
+            return False
         stored = self._read_stored(name)
         parts = self.partition_by(spec)
         if parts:
             stored = stored.join(upd.select(*parts).distinct(), parts, "left_semi")
         merged = latest_by_version(upd.unionByName(stored), list(spec.keys), version)
-        merged = self._laid_out(spec, merged).checkpoint(eager=True)
-        if merged.isEmpty():
-            return False
-        self._replace(spec, merged)
+        self._replace(spec, self._laid_out(spec, merged).checkpoint(eager=True))
         return True
 
     def append_new(self, name: str, rows: DataFrame) -> DataFrame:
@@ -231,13 +241,3 @@ class MartStore:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(name))
         return fresh.select(*spec.schema.names)
-
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace the whole table with the given rows."""
-        spec = self.spec(name)
-        df = self._with_partition(spec, conform(rows, spec.schema))
-        df = self._laid_out(spec, df).checkpoint(eager=True)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.partition_by(spec):
-            writer = writer.partitionBy(*self.partition_by(spec))
-        writer.parquet(self.path(name))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from pulsemart.functions import utc_date
 from pulsemart.schemas import RAW_TABLES
+from pulsemart.sources.raw import check_columns, raw_path
 
 
 def stream_source(root: str, table: str) -> str:
@@ -21,12 +22,14 @@ def stream_source(root: str, table: str) -> str:
 
 
 def read_feed(
-    spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A raw feed as a stream of files in arrival order, with its declared schema.
 
-    Files whose columns do not match the schema fail the stream.
+    A feed that lacks a declared column fails here, and a column of another type fails the
+    stream. By default a batch takes all files that have arrived.
     """
+    check_columns(spark, raw_path(root, table), RAW_TABLES[table])
     reader = spark.readStream.schema(RAW_TABLES[table]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

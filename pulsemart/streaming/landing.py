@@ -16,7 +16,7 @@ def land_feed(
     table: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ):

@@ -82,7 +82,7 @@ def _build(spec: StreamedMart, rows: DataFrame) -> DataFrame:
     return marts.daily_friction_stats(ux, sessions, tickets)
 
 
-def friction_feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = 1):
+def friction_feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
     """UX events, sessions and tickets as one stream of envelope rows."""
     null = {f.name: F.lit(None).cast(f.dataType) for f in FRICTION_ENVELOPE.fields}
 
@@ -190,7 +190,7 @@ def start_mart_stream(
     spec: StreamedMart,
     store: MartStore,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     alerts: AlertOptions | None = None,

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
+
 from pulsemart.operators import marts
 from pulsemart.plans import alerts, jobs, reports, service
 from pulsemart.sources import MartStore, RawTables
@@ -235,18 +237,22 @@ def test_every_cycle_replay_matches_a_tick_by_tick_brute_force(spark):
     assert not problems, "\n".join(problems[:10])
 
 
-def test_cycle_keeps_the_thirty_day_baselines(spark, tmp_path):
+def test_cycle_stores_both_baseline_periods(spark, tmp_path):
+    from tests.oracle import compare
+
     source = data_dir("sf0.001")
-    raw = RawTables(spark, source)
     store = MartStore(spark, str(tmp_path))
+    raw = RawTables(spark, source)
     jobs.startup(raw, store, T)
     jobs.run_cycle(raw, store, T, DETECTED)
-    from tests.oracle import compare
-
-    stored = store.read("business_baseline").where("baseline_period = '30d'")
-    direct = service.run_business_baseline(spark, source).where("baseline_period = '30d'")
-    assert stored.count() > 0
-    assert not compare(stored, direct.toPandas(), ["business_id", "baseline_period", "metric"])
+    for table, key, direct in (
+        ("business_baseline", "business_id", service.run_business_baseline),
+        ("client_service_baseline", "client_id", service.run_client_service_baseline),
+        ("client_friction_baseline", "client_id", service.run_client_friction_baseline),
+    ):
+        stored = store.read(table)
+        assert stored.select("baseline_period").distinct().count() == 2
+        assert not compare(stored, direct(spark, source).toPandas(), [key, "baseline_period", "metric"])
 
 
 def test_replayed_refreshes_without_late_rows_equal_the_daily_mart(spark, tmp_path):
@@ -263,18 +269,18 @@ def test_replayed_refreshes_without_late_rows_equal_the_daily_mart(spark, tmp_pa
     assert same_rows(replayed, direct)
 
 
-def test_daily_monthly_refresh_runs_once_a_day(spark, tmp_path):
-    from pulsemart.config import Settings
-
-    raw = RawTables(spark, data_dir("sf0.001"))
+def test_empty_update_leaves_the_files_alone(spark, tmp_path):
     store = MartStore(spark, str(tmp_path))
-    daily = Settings(monthly_refresh="daily")
-    assert jobs.monthly_due(store, T, daily)
-    jobs.run_cycle(raw, store, T, DETECTED, daily)
-    months = store.read("monthly_turnover").collect()
-    assert months and not jobs.monthly_due(store, T, daily)
-    assert jobs.monthly_due(store, T + timedelta(days=1), daily)
-    assert jobs.monthly_due(store, T, Settings())
-    again = jobs.run_cycle(raw, store, T, DETECTED + timedelta(minutes=5), daily)
-    assert not again.failures
-    assert sorted(map(tuple, store.read("monthly_turnover").collect())) == sorted(map(tuple, months))
+    jobs.refresh_turnover(RawTables(spark, data_dir("sf0.001")).transactions, store, T)
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    assert files
+    assert not store.upsert("daily_turnover", store.read("daily_turnover").where("false"), period=(T, T))
+    assert not store.upsert("daily_turnover", store.read("daily_turnover").where("false"))
+    assert {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")} == files
+
+
+def test_table_without_a_declared_column_fails(spark, tmp_path):
+    tx = RawTables(spark, data_dir("sf0.001")).transactions
+    tx.drop("status").write.parquet(f"{tmp_path}/business_transactions.parquet")
+    with pytest.raises(ValueError, match="status"):
+        RawTables(spark, str(tmp_path)).transactions

@@ -3,7 +3,10 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from pulsemart.plans import jobs, reports
 from pulsemart.sources import RawTables
@@ -74,22 +77,23 @@ def test_streamed_marts_equal_batch_after_restarts(spark):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
 
 
-def test_mismatched_files_fail_the_stream(spark):
-    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    folder = os.path.join(inbox, "business_transactions.parquet")
-    os.makedirs(folder)
-    import pyarrow as pa
-
-    # A made-up delivery whose amount column is text instead of a decimal.
-    pq.write_table(pa.table({"transaction_id": ["x"], "amount": ["12.5"]}), os.path.join(folder, "bad.parquet"))
+@pytest.mark.parametrize("fault", ["text instead of a decimal", "no status"])
+def test_mismatched_files_fail_the_stream(spark, tmp_path, fault):
+    """Made-up deliveries: one with amounts as text, one without a declared column."""
+    rows = pq.read_table(os.path.join(data_dir("sf0.001"), "business_transactions.parquet")).slice(0, 10)
+    if fault == "no status":
+        rows = rows.drop_columns(["status"])
+    else:
+        place = rows.schema.get_field_index("amount")
+        rows = rows.set_column(place, "amount", rows["amount"].cast(pa.string()))
+    folder = tmp_path / "business_transactions.parquet"
+    folder.mkdir()
+    pq.write_table(rows, folder / "bad.parquet")
     store = jobs.new_store(spark, "bad-stream")
-    q = landing.land_feed(spark, inbox, "business_transactions", store.path("landed"), store.path("_ck"))
-    try:
-        q.awaitTermination()
-        failed = False
-    except Exception:
-        failed = True
-    assert failed
+    with pytest.raises((ValueError, StreamingQueryException)):
+        landing.land_feed(
+            spark, str(tmp_path), "business_transactions", store.path("landed"), store.path("_ck")
+        ).awaitTermination()
 
 
 def test_streamed_alerts_score_each_completed_day_once(spark):
