@@ -18,11 +18,13 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemart.llm.tables import KEY, documents, keyed, stored
-from pulsemart.llm.words import run_codes, slices, split_words
+from pulsemart.llm.tables import KEY, documents, keyed
+from pulsemart.llm.words import mixed, run_codes, slices, split_words
 
 ANCHOR_WORDS = 5
 SHARD_BITS = 16
+#: Windows that a worker hands over at once.
+SENT_ROWS = 1 << 16
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -92,18 +94,22 @@ def repeated_anchor_marks(texts: DataFrame, window: int, sketch_bits: int) -> np
 
 
 def _suspects(batches: Iterable[pa.RecordBatch], window: int, bits: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Windows that may repeat: those repeated within the batch, and the others for the exact grouping."""
+    """Windows that may repeat, for the exact grouping, and runs of windows that repeat within the batch.
+
+    A place holds the window's first word in its lower half and, for a run, the number of windows in its upper half.
+    """
     marked = marks.value
     for batch in batches:
         ids = batch["row_id"].fill_null(0).to_numpy(zero_copy_only=False)
         known = batch["row_id"].is_valid().to_numpy(zero_copy_only=False)
+        text_codes = batch["row_code"].to_numpy(zero_copy_only=False)
         parts, row = [], 0
         for part in slices([batch]):
             anchors, code, check, text, at = _windows(part, window)
             cells = _cells(anchors, bits)
             hit = ((marked[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
             hit &= known[row + text]
-            parts.append((code[hit], check[hit], row + text[hit], at[hit].astype(np.int32)))
+            parts.append((code[hit], check[hit], row + text[hit], at[hit]))
             row += part.num_rows
         if not parts:
             continue
@@ -114,29 +120,35 @@ def _suspects(batches: Iterable[pa.RecordBatch], window: int, bits: int, marks:
         smallest = np.empty(len(order), np.int64)
         smallest[order] = ids[doc[order[new]]][np.cumsum(new) - 1] if len(order) else 0
         later = ids[doc] > smallest
-        arrays = []
-        for keep, values in ((later, at), (~later, at), (~later, code.view(np.int64)), (~later, check.view(np.int32))):
-            offsets = np.searchsorted(doc[keep], np.arange(batch.num_rows + 1)).astype(np.int32)
-            arrays.append(pa.ListArray.from_arrays(offsets, pa.array(values[keep])))
-        out = pa.RecordBatch.from_arrays(
-            [batch["row_id"], batch["row_code"], *arrays], ["row_id", "row_code", "later", "at", "code", "check"]
-        )
-        yield out.filter(pa.array(np.bincount(doc, minlength=batch.num_rows) > 0))
+
+        repeats = np.flatnonzero(later)
+        begins = np.ones(len(repeats), bool)
+        begins[1:] = (np.diff(at[repeats]) != 1) | (np.diff(doc[repeats]) != 0)
+        counts = np.diff(np.flatnonzero(np.append(begins, True)))
+        runs = repeats[begins]
+        places = at[runs] | counts << 32
+        # Runs need no grouping, so their codes only spread them over the tasks.
+        spread = mixed(text_codes[doc[runs]].view(np.uint64) + at[runs].astype(np.uint64))
+        for rows, place, codes in ((runs, places, spread), (np.flatnonzero(~later), at[~later], code[~later])):
+            for first in range(0, len(rows), SENT_ROWS):
+                some = slice(first, first + SENT_ROWS)
+                of = doc[rows[some]]
+                arrays = [ids[of], text_codes[of], place[some], codes[some].view(np.int64), check[rows[some]].view(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], [*KEY, "place", "code", "check"])
 
 
 def _without(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Drop the words that the windows starting at the given words cover."""
+    """Drop the words that the windows at the given places cover."""
     for batch in slices(batches):
         kept, words_in, removed = [], [], []
-        for text, *found in zip(*(batch[c].to_pylist() for c in ("text", "later", "found")), strict=True):
+        for text, found in zip(batch["text"].to_pylist(), batch["found"].to_pylist(), strict=True):
             words = (text or "").encode().split()
             words_in.append(len(words))
-            starts = [x for x in found if x]
-            if starts:
-                edges = np.zeros(len(words) + 1, np.int64)
-                starts = np.unique(np.concatenate(starts))
-                edges[starts] += 1
-                edges[starts + window] -= 1
+            if found:
+                edges, places = np.zeros(len(words) + 1, np.int64), np.array(found, np.int64)
+                starts = places & 0xFFFFFFFF
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + np.maximum(places >> 32, 1) - 1 + window, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
             removed.append(words_in[-1] - len(words))
             kept.append(b" ".join(words).decode())
@@ -161,13 +173,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, sketch_bits: int
     """
     texts = keyed(docs)
     marks = docs.sparkSession.sparkContext.broadcast(repeated_anchor_marks(texts.select("text"), window, sketch_bits))
-    listed = "row_id long, row_code long, later array<int>, at array<int>, code array<long>, check array<int>"
-    suspects = stored(texts.mapInArrow(lambda x: _suspects(x, window, sketch_bits, marks), listed), "passages")
-    windows = suspects.select(*KEY, F.explode(F.arrays_zip("at", "code", "check")).alias("w")).select(*KEY, "w.*")
+    listed = "row_id long, row_code long, place long, code long, check int"
+    windows = texts.mapInArrow(lambda x: _suspects(x, window, sketch_bits, marks), listed)
     first = F.min("row_id").over(Window.partitionBy("code", "check"))
-    found = windows.withColumn("first", first).where("row_id > first").groupBy(*KEY).agg(F.collect_list("at").alias("found"))
-    later = suspects.where(F.size("later") > 0).groupBy(*KEY).agg(F.flatten(F.collect_list("later")).alias("later"))
-    marked = texts.join(found, KEY, "left").join(later, KEY, "left")
+    repeated = windows.withColumn("first", first).where((F.col("row_id") > F.col("first")) | (F.col("place") >= 1 << 32))
+    marked = texts.join(repeated.groupBy(*KEY).agg(F.collect_list("place").alias("found")), KEY, "left")
     return marked.mapInArrow(
         lambda x: _without(x, window), "doc_id long, kept_text string, n_words long, n_removed long"
     )
