@@ -134,14 +134,17 @@ class SyncReport:
     failures: dict[str, str] = field(default_factory=dict)
 
 
-def sync_dimensions(raw: RawTables, store: MartStore, synced_at: datetime) -> SyncReport:
-    """Upsert the four dimensions from the registry with one shared sync time.
+def sync_dimensions(
+    raw: RawTables, store: MartStore, synced_at: datetime, only: list[str] | None = None
+) -> SyncReport:
+    """Upsert the four dimensions, or only some, from the registry with one shared sync time.
 
     A synced id replaces its stored row; ids missing from the registry keep theirs. A
     registry table that cannot be read is reported and not recorded as synced.
     """
     synced_at = as_utc(synced_at)
     report = SyncReport(rows=[])
+    wanted = [d for d in _DIMENSIONS if only is None or d[0] in only]
 
     def sync_one(dim_table, source, build):
         def run():
@@ -152,10 +155,10 @@ def sync_dimensions(raw: RawTables, store: MartStore, synced_at: datetime) -> Sy
         return run
 
     results = run_concurrently(
-        {dim_table: sync_one(dim_table, source, build) for dim_table, source, build in _DIMENSIONS}
+        {dim_table: sync_one(dim_table, source, build) for dim_table, source, build in wanted}
     )
     done = []
-    for dim_table, _, _ in _DIMENSIONS:
+    for dim_table, _, _ in wanted:
         n, error = results[dim_table]
         report.rows.append((dim_table, n))
         if error is None:
@@ -167,19 +170,19 @@ def sync_dimensions(raw: RawTables, store: MartStore, synced_at: datetime) -> Sy
     return report
 
 
-def dims_due(store: MartStore, now: datetime, settings: Settings = DEFAULT_SETTINGS) -> bool:
-    """True when some dimension was never synced or its last sync is old enough.
+def dims_due(store: MartStore, now: datetime, settings: Settings = DEFAULT_SETTINGS) -> list[str]:
+    """The dimensions that were never synced or whose last sync is old enough.
 
-    The sync log keeps the last successful sync per dimension, so a dimension whose
-    source failed is due again at the next cycle after the interval.
+    The sync log keeps the last successful sync per dimension, so one whose source failed
+    stays due at every cycle, and the others wait for their interval.
     """
-    row = store.read("dims_sync_log").agg(
-        F.count(F.lit(1)).alias("n"), F.min("synced_at").alias("stalest")
-    ).first()
-    if row["n"] < len(_DIMENSIONS) or row["stalest"] is None:
-        return True
-    age = (as_utc(now) - as_utc(row["stalest"])).total_seconds()
-    return age >= settings.dims_sync_interval_sec
+    synced = {r["dim_table"]: r["synced_at"] for r in store.read("dims_sync_log").collect()}
+
+    def due(table: str) -> bool:
+        last = synced.get(table)
+        return last is None or (as_utc(now) - as_utc(last)).total_seconds() >= settings.dims_sync_interval_sec
+
+    return [table for table, _, _ in _DIMENSIONS if due(table)]
 
 
 def startup(
@@ -217,9 +220,12 @@ def startup(
 
     tasks = {name: backfill(name, build) for name, build in backfills.items()}
     tasks["dimensions"] = lambda: sync_dimensions(raw, store, synced_at)
-    for name, (_, error) in run_concurrently(tasks).items():
+    results = run_concurrently(tasks)
+    for _, error in results.values():
         if error is not None:
             raise error
+    for name, failure in results["dimensions"][0].failures.items():
+        log.warning("startup could not sync %s: %s", name, failure)
     counted = run_concurrently({name: (lambda name=name: store.count(name)) for name in SERVICE_TABLES})
     counts = [(name, counted[name][0]) for name in SERVICE_TABLES]
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -303,8 +309,8 @@ def run_cycle(
             failures[name] = repr(exc)
             return None
 
-    if stage("dims_due", lambda: dims_due(store, detected_at, settings)):
-        report = stage("dims", lambda: sync_dimensions(raw, store, detected_at))
+    if due := stage("dims_due", lambda: dims_due(store, detected_at, settings)):
+        report = stage("dims", lambda: sync_dimensions(raw, store, detected_at, only=due))
         if report is not None:
             failures.update({f"dims:{k}": v for k, v in report.failures.items()})
     refreshed = run_concurrently(

@@ -50,7 +50,7 @@ def run_stream_friction_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_stream_detect_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All three marts streamed into one store; each completed day is scored once."""
+    """All three marts streamed into one store; days are scored once complete, and again when late rows change them."""
     store = jobs.new_store(spark, "stream-alerts")
     options = streamed.AlertOptions()
     for spec in (streamed.TURNOVER_STREAM, streamed.USAGE_STREAM, streamed.FRICTION_STREAM):

@@ -161,7 +161,7 @@ SERVICE_EVENT_QUARANTINE = _schema(
     "reason string"
 )
 DIMS_SYNC_LOG = _schema("dim_table string, rows_synced bigint, synced_at timestamp")
-STREAM_PROGRESS = _schema("stream string, first_date date, last_date date")
+STREAM_PROGRESS = _schema("stream string, arrived_date date")
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsemart.config import DEFAULT_SETTINGS, Settings
+from pulsemart.functions import utc_date
 from pulsemart.operators import detect, marts
 from pulsemart.schemas import BUSINESS_TRANSACTIONS, SERVICE_EVENTS
 from pulsemart.sources import MartStore
@@ -58,6 +59,7 @@ FRICTION_ENVELOPE = T.StructType(
         T.StructField("is_completed", T.IntegerType()),
         T.StructField("duration_sec", T.LongType()),
         T.StructField("is_ux_related", T.IntegerType()),
+        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 FRICTION_STREAM = StreamedMart(
@@ -93,24 +95,25 @@ def friction_feed(spark: SparkSession, root: str, max_files_per_trigger: int | N
     ux = envelope(
         read_feed(spark, root, "ux_events", max_files_per_trigger), "ux",
         ts=F.col("event_time"), client_id=F.col("client_id"), funnel_id=F.col("funnel_id"),
-        event_type=F.col("event_type"),
+        event_type=F.col("event_type"), loaded_at=F.col("loaded_at"),
     )
     sessions = envelope(
         read_feed(spark, root, "funnel_sessions", max_files_per_trigger), "session",
         ts=F.col("start_time"), client_id=F.col("client_id"), funnel_id=F.col("funnel_id"),
         is_completed=F.col("is_completed"), duration_sec=F.col("duration_sec"),
+        loaded_at=F.col("loaded_at"),
     )
     tickets = envelope(
         read_feed(spark, root, "support_tickets", max_files_per_trigger), "ticket",
         ts=F.col("created_at"), client_id=F.col("client_id"),
-        is_ux_related=F.col("is_ux_related"),
+        is_ux_related=F.col("is_ux_related"), loaded_at=F.col("created_at"),
     )
     return ux.unionByName(sessions).unionByName(tickets)
 
 
 @dataclass
 class AlertOptions:
-    """Score days as the stream completes them: a day D is complete once a later date arrives."""
+    """Score days as the stream completes them: a day D is complete once rows arrive on a later date."""
 
     settings: Settings = DEFAULT_SETTINGS
     detected_after: timedelta = timedelta(minutes=5)
@@ -123,15 +126,10 @@ _DETECTORS = {
 }
 
 
-def _date_bounds(df: DataFrame) -> tuple[date | None, date | None]:
-    row = df.agg(F.min("op_date").alias("lo"), F.max("op_date").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def _progress(store: MartStore, stream: str) -> tuple[date | None, date | None]:
-    """The oldest and newest event dates a stream has landed so far (one tiny row)."""
+def _newest_arrival(store: MartStore, stream: str) -> date | None:
+    """The newest date on which rows of a stream have arrived so far."""
     row = store.read("stream_progress").where(F.col("stream") == stream).first()
-    return (row["first_date"], row["last_date"]) if row else (None, None)
+    return row["arrived_date"] if row else None
 
 
 def batch_handler(spec: StreamedMart, store: MartStore, alerts: AlertOptions | None = None):
@@ -148,29 +146,29 @@ def batch_handler(spec: StreamedMart, store: MartStore, alerts: AlertOptions | N
         store.upsert(spec.mart, _build(spec, rows))
         if alerts is None:
             return
-        seen_lo, seen_hi = _progress(store, spec.mart)
-        batch_lo, batch_hi = _date_bounds(this_batch)
-        if batch_hi is None:
+        touched_first, arrived = this_batch.agg(F.min("op_date"), F.max(utc_date("loaded_at"))).first()
+        if arrived is None:
             return
-        lo = min(d for d in (seen_lo, batch_lo) if d is not None)
-        hi = max(d for d in (seen_hi, batch_hi) if d is not None)
-        _score_completed(store, spec, seen_hi or lo, hi, alerts)
+        before = _newest_arrival(store, spec.mart)
+        newest = max(arrived, before or arrived)
+        _score_completed(store, spec, min(touched_first, before or touched_first), newest, alerts)
         store.upsert(
             "stream_progress",
-            spark.createDataFrame([(spec.mart, lo, hi)], "stream string, first_date date, last_date date"),
+            spark.createDataFrame([(spec.mart, newest)], "stream string, arrived_date date"),
         )
 
     return handle
 
 
-def _score_completed(store, spec, first: date, hi: date, options: AlertOptions) -> None:
-    """Alerts for the days this batch completed: first <= D < hi.
+def _score_completed(store, spec, first: date, arrived: date, options: AlertOptions) -> None:
+    """Alerts for the complete days that a batch may have changed: first <= D < arrived.
 
-    first is the newest date seen before the batch (or the oldest landed date on the
-    first batch); a day counts as complete once a row of a later date has arrived. Days
-    are scored once: alerts append with first write wins.
+    first is the oldest date among the batch's rows, or the newest arrival date before it
+    if that is older. Completeness goes by arrival, so a row stamped in the future holds
+    up nothing. Late rows change their own day and the baselines of later ones, so all of
+    these are scored again; alerts append with first write wins.
     """
-    last = hi - timedelta(days=1)
+    last = arrived - timedelta(days=1)
     if first > last:
         return
     n = options.settings.baseline_days

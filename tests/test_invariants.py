@@ -178,6 +178,9 @@ def test_dimension_sync_is_due_once_a_day(spark, tmp_path):
     jobs.sync_dimensions(raw, store, DETECTED)
     assert not jobs.dims_due(store, DETECTED + timedelta(hours=23))
     assert jobs.dims_due(store, DETECTED + timedelta(hours=24))
+    jobs.sync_dimensions(raw, store, DETECTED + timedelta(hours=5), only=["dim_services"])
+    due = jobs.dims_due(store, DETECTED + timedelta(hours=24))
+    assert due == ["dim_businesses", "dim_clients", "dim_funnels"]
 
 
 BRUTE_FORCE_TURNOVER_CYCLES = """

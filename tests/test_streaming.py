@@ -2,13 +2,14 @@
 
 import os
 import tempfile
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pulsemart.plans import jobs, reports
+from pulsemart.plans import alerts, jobs, reports, streams
 from pulsemart.sources import RawTables
 from pulsemart.streaming import landing
 from pulsemart.streaming import marts as streamed
@@ -96,25 +97,34 @@ def test_mismatched_files_fail_the_stream(spark, tmp_path, fault):
         ).awaitTermination()
 
 
-def test_streamed_alerts_score_each_completed_day_once(spark):
-    """One delivery completes every day but the last; the alerts equal range detection."""
-    from datetime import timedelta
-
-    from pulsemart.plans import alerts, streams
-
+def test_streamed_alerts_equal_range_detection(spark):
+    """With everything in one delivery, all streamed alerts equal those of range detection."""
     source = data_dir("sf0.01")
     got = streams.run_stream_detect_alerts(spark, source)
     last = got.agg({"metric_date": "max"}).first()[0]
     first = got.agg({"metric_date": "min"}).first()[0]
     want = alerts.run_detect_range(spark, source, first, last)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert last < date_of_last_event(spark, source) - timedelta(days=0)
 
 
-def date_of_last_event(spark, source):
-    from pulsemart.plans import reports
-
-    return reports.run_daily_turnover(spark, source).agg({"date": "max"}).first()[0]
+def test_late_and_future_rows_hide_no_streamed_alert(spark):
+    """Deliveries in arrival order, with late rows; the first also holds a made-up row dated 2030."""
+    source, inbox = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = split_feed(source, inbox, "business_transactions", 4)
+    rows = pq.read_table(paths[0][0])
+    odd = rows.slice(0, 1).to_pylist()[0]
+    odd |= {"transaction_id": "made-up", "operation_time": odd["operation_time"].replace(year=2030)}
+    pq.write_table(pa.concat_tables([rows, pa.Table.from_pylist([odd], rows.schema)]), paths[0][0])
+    store = jobs.new_store(spark, "late-alerts")
+    for path in paths:
+        deliver([path])
+        streamed.start_mart_stream(
+            spark, inbox, streamed.TURNOVER_STREAM, store, store.path("_ck"), alerts=streamed.AlertOptions()
+        ).awaitTermination()
+    got = {r["alert_id"] for r in store.read("anomaly_alerts").collect()}
+    want = alerts.run_detect_range(spark, source, date(2025, 1, 1), date(2025, 3, 31))
+    want = {r["alert_id"] for r in want.where("entity_type = 'business' AND metric_name IN ('inflow_sum', 'tx_count')").collect()}
+    assert want and want <= got
 
 
 def test_a_retried_batch_lands_once(spark):
