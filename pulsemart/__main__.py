@@ -3,6 +3,7 @@
     python -m pulsemart list
     python -m pulsemart detect_all --source /landing/banking --show 20
     python -m pulsemart daily_turnover --source /landing/banking --out /reports/daily_turnover
+    python -m pulsemart detect_own_rules --source /landing/banking --rules rules.json --show 20
     python -m pulsemart cycle --source /landing/banking --store /marts/banking --as-of 2025-03-20
 
 The cycle keeps its tables in the store: run it again from any scheduler, and it appends each
@@ -12,15 +13,16 @@ alert once.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pulsemart.config import DEFAULT_SETTINGS, as_utc
 from pulsemart.plans import jobs
 from pulsemart.plans.catalog import jobs_by_name
 from pulsemart.session import build_session
-from pulsemart.sources import MartStore, RawTables
 
 
 def run_cycle(args: argparse.Namespace) -> int:
@@ -29,9 +31,7 @@ def run_cycle(args: argparse.Namespace) -> int:
     detected_at = as_utc(args.detected_at or datetime.now(timezone.utc))
     as_of = args.as_of or detected_at.date()
     settings = replace(DEFAULT_SETTINGS, sigma=args.sigma, baseline_days=args.baseline_days)
-    raw, store = RawTables(spark, args.source), MartStore(spark, args.store)
-    jobs.startup(raw, store, as_of, settings=settings)
-    report = jobs.run_cycle(raw, store, as_of, detected_at, settings)
+    report = jobs.scheduled_cycle(spark, args.source, args.store, as_of, detected_at, settings)
     report.by_severity.show()
     for stage, error in report.failures.items():
         print(f"{stage} failed: {error}", file=sys.stderr)
@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None, help="used when the cluster names none")
     parser.add_argument("--store", help="cycle: the folder of its lasting tables")
-    parser.add_argument("--as-of", type=date.fromisoformat, help="cycle: the day to score; default today in UTC")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="the day of the run; for a cycle today in UTC by default")
+    parser.add_argument("--rules", type=Path, help="detect_own_rules: a JSON file of rules and settings")
     parser.add_argument("--detected-at", type=datetime.fromisoformat, help="cycle: the time that alerts carry; default now")
     parser.add_argument("--sigma", type=float, default=DEFAULT_SETTINGS.sigma, help="cycle: alert threshold")
     parser.add_argument("--baseline-days", type=int, default=DEFAULT_SETTINGS.baseline_days, help="cycle: days of history")
@@ -63,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in named or not args.source:
         parser.error(f"unknown job {args.job!r} or missing --source (cycle: or --store); try 'list'")
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
-    result = named[args.job](spark, args.source)
+    given = {"config": json.loads(args.rules.read_text())} if args.rules else {}
+    if args.as_of:
+        given["as_of"] = args.as_of
+    result = named[args.job](spark, args.source, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

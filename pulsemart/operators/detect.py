@@ -193,18 +193,29 @@ def _details(detector: Detector) -> Column:
     return out
 
 
+def rule_scores(stats: DataFrame, detector: Detector, settings: Settings, *carried: str) -> DataFrame:
+    """One row per entity, day and rule: the value v, mean m, std s, score z, and whether it fires."""
+    rules = F.inline(F.array(*[_rule_struct(r, settings) for r in detector.rules]))
+    return stats.select(F.col(detector.entity).cast("string").alias("entity_id"), *carried, rules)
+
+
+def _may_fire(detector: Detector, settings: Settings) -> Column:
+    """Whether any rule can fire, by its plain score; rounding moves a score far less than the margin."""
+    out = F.lit(False)
+    for rule in detector.rules:
+        z = z_score(F.col(rule.value), F.col(f"mean__{rule.value}"), F.col(f"std__{rule.value}"), settings.min_std)
+        out = out | F.coalesce(F.abs(z) >= settings.sigma - 1e-6, F.lit(False))
+    return out
+
+
 def alerts_from_stats(stats: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
     """Alerts from scored rows carrying metric_date, detected_at, values and baselines.
 
     stats has the entity column, metric_date, detected_at and, for every rule value x,
     the columns x, mean__x and std__x.
     """
-    scored = stats.select(
-        F.col(detector.entity).cast("string").alias("entity_id"),
-        "metric_date",
-        "detected_at",
-        F.inline(F.array(*[_rule_struct(r, settings) for r in detector.rules])),
-    ).where("fires")
+    likely = stats.where(_may_fire(detector, settings))
+    scored = rule_scores(likely, detector, settings, "metric_date", "detected_at").where("fires")
     return scored.select(
         key_uuid(
             "metric_date", F.lit(detector.anomaly_type), "entity_id", "metric_name"
@@ -425,14 +436,6 @@ def first_write_wins(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def new_alerts(existing: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Alerts whose key is not stored yet (anti join on the alert key)."""
-    return first_write_wins(alerts).join(
-        existing.select(*ALERT_KEY), list(ALERT_KEY), "left_anti"
-    ).select(*ALERT_COLUMNS)
-
-
-
 def cycle_range_stats(
     settled_days: DataFrame,
     recent_days: DataFrame,

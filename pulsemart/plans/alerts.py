@@ -3,7 +3,11 @@ trends, first-write-wins appends and enriched alerts."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
+from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +22,10 @@ from pulsemart.config import (
     UTC,
     Settings,
 )
-from pulsemart.operators import detect, dimensions
+from pulsemart.functions import utc_date
+from pulsemart.operators import detect, dimensions, own_rules, resolution, silence
 from pulsemart.operators.detect import FRICTION, SERVICE_USAGE, TURNOVER
+from pulsemart.operators.marts import successful
 from pulsemart.plans import jobs
 from pulsemart.plans.reports import friction_window, turnover_window, usage_window
 from pulsemart.sources import MartStore, RawTables
@@ -107,6 +113,24 @@ def run_alert_counts_by_severity(spark, source_dir, as_of=DEFAULT_AS_OF) -> Data
     return detect.alert_counts(run_detect_all(spark, source_dir, as_of), "severity")
 
 
+def run_detect_own_rules(spark, source_dir, as_of=DEFAULT_AS_OF, config: Mapping | None = None) -> DataFrame:
+    """Anomalies by rules and settings from outside; own_rules.json holds those used by default."""
+    config = config or json.loads(Path(__file__).with_name("own_rules.json").read_text())
+    rules, settings = own_rules.parse_rules(config)
+    marts = dict(zip(_BACKFILLS, detection_marts(RawTables(spark, source_dir), as_of, settings)))
+    return own_rules.detect_own_rules(marts, rules, as_of, settings)
+
+
+def run_silent_entities(spark, source_dir, as_of=DEFAULT_AS_OF, settings=DEFAULT_SETTINGS) -> DataFrame:
+    """Businesses and clients that have been silent for unusually long by their own habits."""
+    raw = RawTables(spark, source_dir)
+    paid = successful(raw.transactions).select("business_id", utc_date("operation_time").alias("date")).distinct()
+    used = raw.service_events.select("client_id", utc_date("event_time").alias("date")).distinct()
+    return silence.silent_entities(paid, "business_id", "business", as_of, settings).unionByName(
+        silence.silent_entities(used, "client_id", "client", as_of, settings)
+    )
+
+
 # Detectors that score the stored marts, as the scheduled cycle does.
 
 
@@ -174,6 +198,32 @@ def run_alert_trend_daily(spark, source_dir, first_day: date = DEFAULT_RANGE_STA
     return detect.alert_trend(run_detect_range(spark, source_dir, first_day, last_day))
 
 
+def resolve_alerts(store: MartStore, normal: DataFrame) -> DataFrame:
+    """Close stored alerts whose metric has had a normal day since; return all with that day."""
+    dates = resolution.resolved_dates(store.read("anomaly_alerts"), normal).checkpoint(eager=True)
+    still_open = store.read("anomaly_alerts").where("is_resolved = 0")
+    closed = still_open.join(dates, list(detect.ALERT_KEY), "left_semi").withColumn("is_resolved", F.lit(1))
+    store.upsert("anomaly_alerts", closed)
+    return store.read("anomaly_alerts").join(dates, list(detect.ALERT_KEY), "left").select(
+        *detect.ALERT_KEY, "severity", "is_resolved", "resolved_date"
+    )
+
+
+def run_alert_resolution_job(spark, source_dir, first_day: date = DEFAULT_RANGE_START,
+                             last_day: date = DEFAULT_RANGE_END, settings=DEFAULT_SETTINGS) -> DataFrame:
+    """Store the alerts of a range of days, then close those whose metric is back to normal."""
+    raw, store = RawTables(spark, source_dir), jobs.new_store(spark, "resolution")
+    lo = first_day - timedelta(days=settings.baseline_days)
+    marts = [mart.checkpoint(eager=True) for mart in window_marts(raw, lo, last_day)]
+    store.append_new("anomaly_alerts", detect.detect_range(*marts, first_day, last_day, settings=settings))
+    days = (detect.turnover_days(marts[0]), detect.usage_days(marts[1]), detect.friction_days(marts[2]))
+    normal = [
+        resolution.normal_days(rows, detector, first_day, last_day, settings)
+        for rows, detector in zip(days, detect.DETECTORS)
+    ]
+    return resolve_alerts(store, reduce(DataFrame.unionByName, normal))
+
+
 # Appends and enrichment.
 
 APPEND_RUNS = (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pulsemart.plans import alerts, replay, reports, service, streams
+from pulsemart.plans import alerts, repair, replay, reports, service, streams
 
 
 def jobs_by_name() -> dict:
-    modules = (reports, alerts, service, streams, replay)
+    modules = (reports, alerts, service, streams, replay, repair)
     found = {}
     for module in modules:
         for attr in dir(module):

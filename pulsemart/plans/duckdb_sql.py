@@ -516,10 +516,10 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY metric_date, anomaly_type,
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"""
 
 
-def range_rule_sql(metric: str, first: date, last: date) -> str:
-    """Every scored day D in [first, last], with history D-30..D-1, by a range self-join."""
-    family, value, test, details = RULES[metric]
-    anomaly_type, entity_type, entity = _FAMILIES[family]
+def range_scores_sql(metric: str, first: date, last: date) -> str:
+    """CTEs up to 'scored': every scored day D in [first, last], with history D-30..D-1, by a range self-join."""
+    family, value, _, _ = RULES[metric]
+    _, _, entity = _FAMILIES[family]
     detected = "CAST(f.date AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL 5 MINUTE"
     return f"""
 WITH days AS ({_family_days(family)}),
@@ -534,7 +534,14 @@ scored AS (
   SELECT entity_id, metric_date, detected_at, raw, {py_round('raw::DOUBLE', 9)} AS v,
     {py_round('m_raw', 9)} AS m, {py_round('s_raw', 9)} AS s,
     CASE WHEN s_raw >= 1e-9 THEN {py_round('(raw::DOUBLE - m_raw) / s_raw', 9)} END AS z
-  FROM stats)
+  FROM stats)"""
+
+
+def range_rule_sql(metric: str, first: date, last: date) -> str:
+    """The alerts of one rule for every scored day in [first, last]."""
+    family, _, test, details = RULES[metric]
+    anomaly_type, entity_type, _ = _FAMILIES[family]
+    return f"""{range_scores_sql(metric, first, last)}
 {_alert_select(anomaly_type, entity_type, metric, details, 'metric_date', 'detected_at')}
 FROM scored WHERE {_TESTS[test]}"""
 
@@ -648,6 +655,101 @@ GROUP BY 1, 2"""
 )
 
 
+_SEVERITY = """CASE WHEN abs(z) >= 4 THEN 'critical' WHEN abs(z) >= 3 THEN 'high'
+  WHEN abs(z) >= 2.5 THEN 'medium' ELSE 'low' END"""
+
+
+def _resolution_sql(metric: str) -> str:
+    family, _, test, _ = RULES[metric]
+    return f"""{range_scores_sql(metric, RANGE_FIRST, RANGE_LAST)},
+dated AS (SELECT *, (SELECT min(n.metric_date) FROM scored n WHERE n.entity_id = a.entity_id
+    AND n.metric_date > a.metric_date AND n.z IS NOT NULL AND NOT ({_TESTS[test].replace('z', 'n.z')})) AS r
+  FROM scored a)
+SELECT metric_date, '{_FAMILIES[family][0]}' AS anomaly_type, entity_id, '{metric}' AS metric_name,
+  {_SEVERITY} AS severity, CAST(r IS NOT NULL AS INTEGER) AS is_resolved, r AS resolved_date
+FROM dated WHERE {_TESTS[test]}"""
+
+
+ALERT_RESOLUTION_JOB_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({_resolution_sql(m)})" for m in RULES)
+
+
+def _own_rule_sql(name: str, days: str, entity: str, measure: str, test: str) -> str:
+    lo, hi = _hist(AS_OF, 90)
+    day = _d(AS_OF - timedelta(days=1))
+    return f"""
+SELECT '{name}' AS rule_name, entity_id, {day} AS metric_date, {py_round('v', 4)} AS metric_value,
+  {py_round('m', 4)} AS baseline_mean, {py_round('s', 4)} AS baseline_std, {py_round('z', 4)} AS deviation_sigma,
+  {_SEVERITY} AS severity
+FROM (SELECT *, round((v - m) / s, 9) AS z FROM (
+  SELECT {entity} AS entity_id, max(x) FILTER (date = {day}) AS v, avg(x) FILTER (date <= {_d(hi)}) AS m,
+    stddev_pop(x) FILTER (date <= {_d(hi)}) AS s
+  FROM (SELECT date, {entity}, CAST(sum({measure}) AS DOUBLE) AS x FROM ({days}) GROUP BY 1, 2)
+  WHERE date BETWEEN {_d(lo)} AND {day} GROUP BY 1 HAVING count(*) FILTER (date <= {_d(hi)}) >= 7)
+  WHERE s >= 1e-9)
+WHERE {test}"""
+
+
+DETECT_OWN_RULES_SQL = "\nUNION ALL\n".join([
+    _own_rule_sql("outflow_rise", DAILY_TURNOVER_SQL, "business_id", "outflow_sum", "z >= 2"),
+    _own_rule_sql("cash_rise", DAILY_TURNOVER_SQL, "business_id", "cash_withdrawal_sum", "z >= 2"),
+    _own_rule_sql("service_outage", DAILY_SERVICE_USAGE_SQL, "service_id", "session_count", "z <= -2"),
+    _own_rule_sql("funnel_errors", DAILY_FRICTION_STATS_SQL, "funnel_id", "ui_error_count", "z >= 2"),
+])
+
+SILENT_ENTITIES_SQL = f"""
+WITH days AS (SELECT 'business' AS entity_type, business_id AS entity_id, date FROM ({DAILY_TURNOVER_SQL})
+  UNION SELECT 'client', client_id, date FROM ({DAILY_SERVICE_USAGE_SQL})),
+gaps AS (SELECT *, date - lag(date) OVER (PARTITION BY entity_type, entity_id ORDER BY date) AS gap
+  FROM days WHERE date < {_d(AS_OF)}),
+habits AS (SELECT entity_type, entity_id, max(date) AS last_active_date,
+    CAST({_d(AS_OF)} - max(date) AS BIGINT) AS silent_days, avg(gap) AS mean_gap, stddev_pop(gap) AS std_gap
+  FROM gaps GROUP BY 1, 2 HAVING count(gap) >= 5),
+scored AS (SELECT *, (silent_days - mean_gap) / std_gap AS deviation_sigma, round(deviation_sigma, 9) AS z
+  FROM habits WHERE std_gap >= 1e-9)
+SELECT * EXCLUDE (z), {_SEVERITY} AS severity FROM scored WHERE z >= 2"""
+
+SEGMENT_TURNOVER_HISTORY_SQL = f"""
+WITH versions AS (SELECT DISTINCT business_id, updated_at, segment, region FROM business_clients),
+paid AS (SELECT * FROM business_transactions WHERE status = 'успех'),
+classed AS (SELECT t.*,
+    coalesce((SELECT max_by({{'s': coalesce(v.segment, ''), 'r': coalesce(v.region, '')}}, v.updated_at) FROM versions v
+      WHERE v.business_id = t.business_id AND v.updated_at <= t.operation_time),
+     (SELECT min_by({{'s': coalesce(v.segment, ''), 'r': coalesce(v.region, '')}}, v.updated_at) FROM versions v
+      WHERE v.business_id = t.business_id), {{'s': '', 'r': ''}}) AS class
+  FROM paid t)
+SELECT CAST(date_trunc('month', {utc_date('operation_time')}) AS DATE) AS month, class.s AS segment, class.r AS region,
+  count(DISTINCT business_id) AS business_count, count(*) AS tx_count,
+  CAST(coalesce(sum(amount) FILTER (direction = 'приток'), 0) AS DECIMAL(18,2)) AS inflow_sum,
+  CAST(coalesce(sum(amount) FILTER (direction = 'отток'), 0) AS DECIMAL(18,2)) AS outflow_sum
+FROM classed GROUP BY 1, 2, 3"""
+
+
+def _repair_sql(mart: str, days: str, keys: str, times: dict[str, str]) -> str:
+    """Compare a mart over all rows with the same mart over the rows that arrived within three days."""
+    on_time = ", ".join(
+        f"{table} AS (SELECT * FROM main.{table} r WHERE epoch_us({arrival}) < "
+        f"(CAST(floor(epoch_us({event}) / 86400000000) AS BIGINT) + 3) * 86400000000)"
+        for table, (event, arrival) in times.items()
+    )
+    return f"""
+SELECT '{mart}' AS mart_name, date, count(*) FILTER (old IS NULL) AS rows_added,
+  count(*) FILTER (old IS NOT NULL AND old IS DISTINCT FROM new) AS rows_changed
+FROM (SELECT {keys}, n AS new FROM ({days}) n)
+LEFT JOIN (SELECT {keys}, o AS old FROM (WITH {on_time} SELECT * FROM ({days})) o) USING ({keys})
+GROUP BY 2 HAVING rows_added + rows_changed > 0"""
+
+
+_TICKET_ARRIVAL = "coalesce((SELECT a.loaded_at FROM ticket_arrivals a WHERE a.ticket_id = r.ticket_id), r.created_at)"
+MART_REPAIR_JOB_SQL = "\nUNION ALL\n".join([
+    _repair_sql("daily_turnover", DAILY_TURNOVER_SQL, "date, business_id",
+                {"business_transactions": ("operation_time", "loaded_at")}),
+    _repair_sql("daily_service_usage", DAILY_SERVICE_USAGE_SQL, "date, client_id, service_id",
+                {"service_events": ("event_time", "loaded_at")}),
+    _repair_sql("daily_friction_stats", DAILY_FRICTION_STATS_SQL, "date, client_id, funnel_id",
+                {"ux_events": ("event_time", "loaded_at"), "funnel_sessions": ("start_time", "loaded_at"),
+                 "support_tickets": ("created_at", _TICKET_ARRIVAL)}),
+])
+
 ORACLE_SQL: dict[str, str] = {
     "daily_turnover": DAILY_TURNOVER_SQL,
     "monthly_turnover": MONTHLY_TURNOVER_SQL,
@@ -702,6 +804,11 @@ ORACLE_SQL: dict[str, str] = {
     "service_usage_job": SERVICE_USAGE_JOB_SQL,
     "friction_job": FRICTION_JOB_SQL,
     "mart_cycle": MART_CYCLE_SQL,
+    "mart_repair_job": MART_REPAIR_JOB_SQL,
+    "alert_resolution_job": ALERT_RESOLUTION_JOB_SQL,
+    "detect_own_rules": DETECT_OWN_RULES_SQL,
+    "silent_entities": SILENT_ENTITIES_SQL,
+    "segment_turnover_history": SEGMENT_TURNOVER_HISTORY_SQL,
     "upsert_daily_turnover": UPSERT_DAILY_TURNOVER_SQL,
     "refresh_late_rows": REFRESH_LATE_ROWS_SQL,
     "dims_sync_job": DIMS_SYNC_JOB_SQL,

@@ -185,21 +185,13 @@ def dims_due(store: MartStore, now: datetime, settings: Settings = DEFAULT_SETTI
     return [table for table, _, _ in _DIMENSIONS if due(table)]
 
 
-def startup(
-    raw: RawTables,
-    store: MartStore,
-    as_of: date,
-    synced_at: datetime | None = None,
-    settings: Settings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Create missing tables, backfill empty daily marts, sync dimensions; report counts.
-
-    A daily mart with no row dated before T is filled with its rows dated T-31 through T
-    from the raw history, so detectors have baselines from the first cycle on. A second
-    startup changes nothing, because the marts then hold rows before T.
-    """
-    synced_at = as_utc(synced_at or day_start(as_of))
+def create_tables(store: MartStore) -> None:
+    """Create the output tables that are missing, empty."""
     run_concurrently({name: (lambda name=name: store.create(name)) for name in SERVICE_TABLES})
+
+
+def backfill_tasks(raw: RawTables, store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS) -> dict:
+    """One task per daily mart that fills it with dates T-31 through T if it has no row before T."""
     lo = as_of - timedelta(days=settings.baseline_days + 1)
     before = as_of - timedelta(days=1)
     backfills = {
@@ -211,6 +203,7 @@ def startup(
         ),
         "daily_friction_stats": lambda: friction_for_dates(raw, lo, as_of),
     }
+
     def backfill(name, build):
         def run():
             if store.read_period(name, last=before).isEmpty():
@@ -218,7 +211,25 @@ def startup(
 
         return run
 
-    tasks = {name: backfill(name, build) for name, build in backfills.items()}
+    return {name: backfill(name, build) for name, build in backfills.items()}
+
+
+def startup(
+    raw: RawTables,
+    store: MartStore,
+    as_of: date,
+    synced_at: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Create missing tables, backfill empty daily marts, sync dimensions; report counts.
+
+    A daily mart with no row dated before T is filled with its rows dated T-31 through T
+    from the raw history, so detectors have baselines from the first cycle on. A second
+    startup changes nothing, because the marts then hold rows before T.
+    """
+    synced_at = as_utc(synced_at or day_start(as_of))
+    create_tables(store)
+    tasks = backfill_tasks(raw, store, as_of, settings)
     tasks["dimensions"] = lambda: sync_dimensions(raw, store, synced_at)
     results = run_concurrently(tasks)
     for _, error in results.values():
@@ -365,6 +376,25 @@ def run_cycle(
     return CycleReport(appended, by_type, by_severity, failures)
 
 
+def scheduled_cycle(
+    spark: SparkSession, source: str, store_dir: str, as_of: date, detected_at: datetime,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> CycleReport:
+    """One call of an outside scheduler: a cycle on the lasting tables in store_dir.
+
+    Nothing but the store passes from call to call. The call sees rows that arrived before
+    detected_at, creates and fills tables that are missing, and syncs the dimensions that are due,
+    which on a new store are all of them. Repeating a call changes no count.
+    """
+    raw = RawTables(spark, source, arrived_before=detected_at)
+    store = MartStore(spark, store_dir)
+    create_tables(store)
+    for _, error in run_concurrently(backfill_tasks(raw, store, as_of, settings)).values():
+        if error is not None:
+            raise error
+    return run_cycle(raw, store, as_of, detected_at, settings)
+
+
 def replay_daily_turnover(
     tx: DataFrame,
     store: MartStore,

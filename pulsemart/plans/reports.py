@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, DEFAULT_SYNCED_AT, Settings
 from pulsemart.functions import ts_in_dates
-from pulsemart.operators import baselines, dimensions, marts, profiles, quality
+from pulsemart.operators import baselines, dimensions, marts, profiles, quality, segments
 from pulsemart.sources import RawTables
 
 
@@ -80,6 +80,12 @@ def run_approx_daily_counterparties(spark: SparkSession, source_dir: str) -> Dat
     return marts.approx_daily_counterparties(_raw(spark, source_dir).transactions)
 
 
+def run_segment_turnover_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly turnover by the segment and region each business had at the time."""
+    raw = _raw(spark, source_dir)
+    return segments.segment_turnover(raw.transactions, raw.business_clients)
+
+
 # Profiles.
 
 

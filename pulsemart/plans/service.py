@@ -20,6 +20,7 @@ from pulsemart.functions import ts_in_dates
 from pulsemart.operators import baselines, marts, quality
 from pulsemart.plans import jobs
 from pulsemart.plans.reports import friction_window, turnover_window, usage_window
+from pulsemart.schemas import SERVICE_TABLES
 from pulsemart.sources import RawTables
 
 
@@ -68,6 +69,26 @@ def run_mart_cycle(spark, source_dir, as_of: date = DEFAULT_AS_OF,
     return jobs.run_cycle(raw, store, as_of, detected_at).appended
 
 
+SCHEDULED_CALLS = tuple(
+    (day, datetime(day.year, day.month, day.day, hour, 5, tzinfo=UTC))
+    for day in (date(2025, 3, 18), date(2025, 3, 19), date(2025, 3, 20))
+    for hour in (0, 12)
+)
+_COUNTED = tuple(name for name in SERVICE_TABLES if not name.endswith("_baseline"))
+
+
+def run_scheduled_cycles(spark, source_dir, calls=SCHEDULED_CALLS) -> DataFrame:
+    """Separate scheduled cycles on one lasting store, with the size of its tables after each."""
+    store = jobs.new_store(spark, "scheduled")
+    sizes = []
+    for as_of, detected_at in calls:
+        report = jobs.scheduled_cycle(spark, source_dir, store.root, as_of, detected_at)
+        if report.failures:
+            raise RuntimeError(f"cycle of {detected_at} failed: {report.failures}")
+        sizes += [(detected_at, name, store.count(name)) for name in _COUNTED]
+    return spark.createDataFrame(sizes, "detected_at timestamp, table_name string, row_count bigint")
+
+
 REPLAY_FIRST = date(2025, 1, 1)
 REPLAY_LAST = date(2025, 4, 30)
 

@@ -57,6 +57,7 @@ SUPPORT_TICKETS = _schema(
     "ticket_id bigint, created_at timestamp, client_id string, is_ux_related int, "
     "channel string, subject string"
 )
+TICKET_ARRIVALS = _schema("ticket_id bigint, loaded_at timestamp")
 
 # Registry snapshots (owned upstream), one row per version.
 BUSINESS_CLIENTS = _schema(
@@ -83,6 +84,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "ux_events": UX_EVENTS,
     "funnel_sessions": FUNNEL_SESSIONS,
     "support_tickets": SUPPORT_TICKETS,
+    "ticket_arrivals": TICKET_ARRIVALS,
     "business_clients": BUSINESS_CLIENTS,
     "retail_clients": RETAIL_CLIENTS,
     "ecosystem_services": ECOSYSTEM_SERVICES,

@@ -7,10 +7,13 @@ columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsemart.config import as_utc
 from pulsemart.schemas import RAW_TABLES
 
 
@@ -36,14 +39,21 @@ def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 class RawTables:
-    """The raw feeds and registry snapshots under one root, read on demand."""
+    """The raw feeds and registry snapshots under one root, read on demand.
+
+    With arrived_before, feeds that record arrival times show only rows loaded before that time.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, arrived_before: datetime | None = None):
         self.spark = spark
         self.root = root
+        self.arrived_before = arrived_before
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        rows = read_raw(self.spark, self.root, name)
+        if self.arrived_before is None or "loaded_at" not in rows.columns:
+            return rows
+        return rows.where(F.col("loaded_at") < F.lit(as_utc(self.arrived_before)))
 
     @property
     def transactions(self) -> DataFrame:
@@ -65,6 +75,10 @@ class RawTables:
     def tickets(self) -> DataFrame:
         return self.table("support_tickets")
 
+    @property
+    def ticket_arrivals(self) -> DataFrame:
+        return self.table("ticket_arrivals")
+
     @property
     def business_clients(self) -> DataFrame:
         return self.table("business_clients")

@@ -16,6 +16,7 @@ RAW_TABLES = (
     "ux_events",
     "funnel_sessions",
     "support_tickets",
+    "ticket_arrivals",
     "business_clients",
     "retail_clients",
     "ecosystem_services",

@@ -1,6 +1,6 @@
 """The runnable queries under test, with the columns that identify a row."""
 
-from pulsemart.plans import alerts, reports, service, streams
+from pulsemart.plans import alerts, repair, reports, service, streams
 
 ALERT_KEY = ["metric_date", "anomaly_type", "entity_id", "metric_name"]
 
@@ -67,6 +67,11 @@ QUERIES = {
         service.run_client_friction_baseline, ["client_id", "baseline_period", "metric"]),
     "validate_transactions": (service.run_validate_transactions, ["transaction_id", "loaded_at", "reason"]),
     "validate_service_events": (service.run_validate_service_events, ["event_id", "loaded_at", "reason"]),
+    "mart_repair_job": (repair.run_mart_repair_job, ["mart_name", "date"]),
+    "alert_resolution_job": (alerts.run_alert_resolution_job, ALERT_KEY),
+    "detect_own_rules": (alerts.run_detect_own_rules, ["rule_name", "entity_id", "metric_date"]),
+    "silent_entities": (alerts.run_silent_entities, ["entity_type", "entity_id"]),
+    "segment_turnover_history": (reports.run_segment_turnover_history, ["month", "segment", "region"]),
     "stream_turnover_mart": (streams.run_stream_turnover_mart, ["date", "business_id"]),
     "stream_service_usage_mart": (
         streams.run_stream_service_usage_mart, ["date", "client_id", "service_id"]),
