@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.edits import within
 from pulsemart.llm.tables import KEY, documents, keyed, stored
-from pulsemart.llm.words import byte_runs, mixed, slices
+from pulsemart.llm.words import SLICE_BYTES, byte_runs, mixed, slices
 
 #: Shorter lines always stay: too little text to call it repeated.
 LEAST_BYTES = 48
@@ -44,7 +44,20 @@ def find_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def line_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code of each line, the keys it files and those it looks up besides (a row for each line)."""
+    """The code of each line, the keys it files and those it looks up besides (a row for each line).
+
+    Hashing takes some 40 bytes for each byte of text, so it goes by stretches of about SLICE_BYTES.
+    """
+    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    found = []
+    for first, end in zip(np.split(starts, cuts), np.split(ends, cuts), strict=True):
+        begin, stop = (first[0], end[-1]) if len(first) else (0, 0)
+        found.append(_stretch_keys(data[begin:stop], first - begin, end - begin, edits))
+    codes, filed, asked = (np.concatenate(x) for x in zip(*found, strict=True))
+    return codes, filed, asked
+
+
+def _stretch_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     runs, lengths = byte_runs(data), ends - starts
     filed, asked = [], []
     for less in range(edits + 1):
