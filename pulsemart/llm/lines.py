@@ -5,11 +5,12 @@ that is near. Each line files its segments under its length, and looks at the fe
 segments of a line of its own or a slightly smaller length could stand. A sketch of fixed size first
 counts what is filed and looked up; only keys with both, or filed twice, are shuffled. Lines that meet
 under a key are compared by banded bit-parallel edit distance, earliest first. Keys that very many
-lines share are compared in blocks.
+lines share are compared in blocks. Short lines file their whole code only, and meet equal lines.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,18 +21,22 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.edits import within
 from pulsemart.llm.tables import KEY, documents, keyed, stored
-from pulsemart.llm.words import SLICE_BYTES, byte_runs, mixed, slices
+from pulsemart.llm.words import SLICE_BYTES, SPACES, byte_runs, mixed, slices
 
-#: Shorter lines always stay: too little text to call it repeated.
+#: Shorter lines repeat only lines that equal them: in so little text, a few edits make another line.
 LEAST_BYTES = 48
 SHARD_BITS = 16
 #: Lines of a key that one group of comparisons holds.
 BLOCK = 512
 NEWLINE = 10
+_IS_TEXT = ~np.isin(np.arange(256), SPACES)
 
 
 def find_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all texts, and the first byte, the byte after the end, the text and the number of each longer line."""
+    """The bytes of all texts, and the first byte, the byte after the end, the text and the number of each line.
+
+    Short lines of white space are left out: they part paragraphs.
+    """
     parts = [(x or "").encode() for x in texts.to_pylist()]
     data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
     ends = np.flatnonzero(data == NEWLINE)
@@ -39,12 +44,12 @@ def find_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     begins = np.cumsum([0, *(len(x) + 1 for x in parts)])
     text = np.searchsorted(begins, starts, "right") - 1
     number = np.arange(len(starts)) - np.searchsorted(starts, begins[text])
-    long = ends - starts >= LEAST_BYTES
-    return data, starts[long], ends[long], text[long], number[long]
+    some = (ends - starts >= LEAST_BYTES) | np.logical_or.reduceat(_IS_TEXT[data], starts)
+    return data, starts[some], ends[some], text[some], number[some]
 
 
 def line_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code of each line, the keys it files and those it looks up besides (a row for each line).
+    """The code of each line, and the keys that it files and looks up besides (a row for each line of LEAST_BYTES or more).
 
     Hashing takes some 40 bytes for each byte of text, so it goes by stretches of about SLICE_BYTES.
     """
@@ -58,7 +63,9 @@ def line_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int
 
 
 def _stretch_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    runs, lengths = byte_runs(data), ends - starts
+    runs = byte_runs(data)
+    codes, long = runs.codes(starts, ends), ends - starts >= LEAST_BYTES
+    starts, lengths = starts[long], (ends - starts)[long]
     filed, asked = [], []
     for less in range(edits + 1):
         length = lengths - less
@@ -72,7 +79,7 @@ def _stretch_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
                 first = starts + np.clip(place + shift, 0, lengths - size)
                 (filed if less == shift == 0 else asked).append(mixed(runs.codes(first, first + size) ^ salt))
             place = place + size
-    return runs.codes(starts, ends), np.stack(filed, axis=1), np.stack(asked, axis=1)
+    return codes, np.stack(filed, axis=1), np.stack(asked, axis=1)
 
 
 def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -85,9 +92,12 @@ def _touched(batches: Iterable[pa.RecordBatch], edits: int, bits: int) -> Iterat
     for batch in slices(batches, size=16 << 20):
         data, starts, ends, *_ = find_lines(batch["text"])
         codes, filed, asked = line_keys(data, starts, ends, edits)
+        long = ends - starts >= LEAST_BYTES
+        short, counts = np.unique(codes[~long], return_counts=True)
+        codes = codes[long]
         once = np.unique(codes, return_index=True)[1]
         twice = np.setdiff1d(np.arange(len(codes)), once)
-        for keys, kind in ((filed[once], 0), (filed[twice], 0), (asked[once], 1)):
+        for keys, kind in ((filed[once], 0), (filed[twice], 0), (asked[once], 1), (short, 0), (short[counts > 1], 0)):
             cells = np.sort(_cells(keys.ravel(), bits).ravel())
             shards, first = np.unique(cells >> np.uint64(SHARD_BITS), return_index=True)
             parts = np.split(cells.astype(np.uint16), first[1:])[: len(shards)]
@@ -109,9 +119,13 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(marks, pa.binary())], ["shard", "marks"])
 
 
+def _marked(keys: np.ndarray, bits: int, marks: np.ndarray) -> np.ndarray:
+    cells = _cells(keys, bits)
+    return ((marks[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
+
+
 def _suspects(batches: Iterable[pa.RecordBatch], edits: int, bits: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:
     """Lines that may repeat, once for each batch: their first place there, and their keys that may meet others."""
-    marked = marks.value
     for batch in slices(batches, size=16 << 20):
         data, starts, ends, text, number = find_lines(batch["text"])
         known = batch["row_id"].is_valid().to_numpy(zero_copy_only=False)[text]
@@ -122,10 +136,12 @@ def _suspects(batches: Iterable[pa.RecordBatch], edits: int, bits: int, marks: B
         new = np.ones(len(order), bool)
         new[1:] = np.diff(codes[order]) != 0
         first = order[new]
-        keys = np.concatenate([filed, asked], axis=1)[first]
-        cells = _cells(keys, bits)
-        hit = ((marked[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
-        some = hit.any(axis=1)
+        long = ends - starts >= LEAST_BYTES
+        row, long = (np.cumsum(long) - 1)[first], long[first]
+        keys = np.zeros((len(first), filed.shape[1] + asked.shape[1]), np.uint64)
+        keys[long] = np.concatenate([filed, asked], axis=1)[row[long]]
+        hit = _marked(keys, bits, marks.value) & long[:, None]
+        some = np.where(long, hit.any(axis=1), _marked(codes[first], bits, marks.value))
         first, keys, hit = first[some], keys[some], hit[some]
         offsets = [np.concatenate([[0], np.cumsum(x.sum(axis=1))]).astype(np.int32) for x in (hit[:, : filed.shape[1]], hit[:, filed.shape[1] :])]
         lists = [
@@ -184,13 +200,13 @@ def _kept(batches: Iterable[pa.RecordBatch], most_dropped: float) -> Iterator[pa
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, most_dropped: float = 1.0, sketch_bits: int = 27) -> DataFrame:
-    """Drop each line of at least LEAST_BYTES bytes that an earlier line equals, or nearly so.
+    """Drop each line that an earlier line equals, or nearly so if both have at least LEAST_BYTES bytes.
 
     docs: doc_id and text; other columns are left aside. A line is near another if at most so many
     single bytes are inserted, deleted or replaced. Earlier means a smaller doc_id, or a smaller line
     number in the same document; lines are judged on the input, not on what is left. Returns row_id (the
     doc_id), row_code (a hash of the text), kept_text, n_lines and n_dropped for each row. A null text has
-    no lines and stays null. Rows without an id keep all lines. Of rows that are equal all keep the same.
+    no lines and stays null. Short lines of white space stay. Rows without an id keep all lines. Of rows that are equal all keep the same.
 
     most_dropped: a document that would lose a larger share of its text keeps all of it. Such a document
     copies another one, and is better judged as a whole.

@@ -111,12 +111,13 @@ def test_large_group_of_near_copies_keeps_every_link(spark, monkeypatch):
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(5)
     bases = [f"{chr(97 + k % 26) * 5} line {k} with a fairly long text that goes on until its end" for k in range(40)]
+    bases += [f"short line {k}" for k in range(20)] + ["", " \t", "é"]
     rows = []
     for i in range(150):
         picked = []
         for _ in range(4):
             line = list(rng.choice(bases))
-            for _ in range(rng.randint(0, 3)):
+            for _ in range(rng.randint(0, 3) if line else 0):
                 line[rng.randrange(len(line))] = rng.choice(["", "z", "yy"])
             picked.append("".join(line))
         rows.append((i, "\n".join(picked)))
@@ -124,9 +125,9 @@ def test_repeated_lines_match_brute_force(spark):
     first = {}
     for i, text in rows:
         for n, line in enumerate((text or "").encode().split(b"\n")):
-            if i is not None and len(line) >= lines.LEAST_BYTES:
+            if i is not None and line.strip():
                 first[line] = min(first.get(line, (i, n)), (i, n))
-    near = {x: min(place for y, place in first.items() if within(x, y, 2)) for x in first}
+    near = {x: min(place for y, place in first.items() if within(x, y, 2 if min(len(x), len(y)) >= lines.LEAST_BYTES else 0)) for x in first}
     expected = []
     for i, text in rows:
         own = text.split("\n") if text is not None else []
