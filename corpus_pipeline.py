@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.benchmark_leaks import find_leaks
 from pulsemart.llm.lines import remove_repeated_lines
-from pulsemart.llm.near_duplicates import near_duplicates
+from pulsemart.llm.near_duplicates import near_copies, near_duplicates
 from pulsemart.llm.packing import pack
-from pulsemart.llm.tables import KEY, documents, stored
+from pulsemart.llm.tables import KEY, documents, keyed, stored
 from pulsemart.llm.tokens import tokenizer_path
 from pulsemart.llm.toxicity import THRESHOLD, labelled_documents, score, train
 
-#: A document that would lose more of its text to line dedup is left to the near-duplicate stage.
+#: A document that would lose more of its text to line dedup may be a copy, which the near-duplicate stage removes whole.
 MOST_DROPPED = 0.5
 SCORE = "toxicity of the whole text"
 
@@ -40,9 +40,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that earlier documents hold already, and count the characters anew."""
-    kept = remove_repeated_lines(docs, most_dropped=MOST_DROPPED).where("n_dropped > 0").dropDuplicates(KEY)
-    joined = _matched(docs, kept.select(*KEY, F.col("kept_text").alias("text left")), "left")
+    """Cut lines that an earlier line repeats, and leave out documents that have no other text.
+
+    Near copies of a document that stays stay whole, so that the next stage finds and removes them.
+    """
+    cut = remove_repeated_lines(docs).where("n_dropped > 0").dropDuplicates(KEY)
+    cut = stored(cut.select(*KEY, F.col("kept_text").alias("text left"), "chars_dropped", "origin"), "cut")
+    mostly = F.col("chars_dropped") > MOST_DROPPED * (F.col("chars_dropped") + F.length("text left"))
+    suspects = stored(cut.where(mostly).select(*KEY, "origin"), "suspects")
+    origins = keyed(docs).join(suspects.select(F.col("origin").alias("row_id")).distinct(), "row_id", "left_semi")
+    origins = origins.join(suspects, KEY, "left_anti").join(cut.select(*KEY, "text left"), KEY, "left")
+    origins = origins.select(F.col("row_id").alias("origin"), F.coalesce("text left", "text").alias("other_text"))
+    copies = stored(near_copies(keyed(docs).join(suspects, KEY).join(origins, "origin")).distinct(), "copies")
+    joined = _matched(docs, cut.join(copies, KEY, "left_anti"), "left").where(F.col("text left").isNull() | F.col("text left").rlike(r"\S"))
     text = F.coalesce(F.col("text left"), docs["text"])
     new = {"text": text, "n_chars": F.when(F.col("text left").isNull(), docs["n_chars"]).otherwise(F.length(text))}
     return joined.select(*(new.get(x, docs[f"`{x}`"]).alias(x) for x in docs.columns))

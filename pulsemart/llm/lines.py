@@ -174,43 +174,44 @@ def _earlier(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["line", "doc", "number"])
 
 
-def _kept(batches: Iterable[pa.RecordBatch], most_dropped: float) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the lines that stand after the first place of an equal or near line."""
     for batch in slices(batches):
         data, starts, ends, text, number = find_lines(batch["text"])
         codes = byte_runs(data).codes(starts, ends).view(np.int64)
         drops: dict[int, list[int]] = {}
+        origins: dict[int, Counter[int]] = {}
         firsts: dict[int, dict[int, tuple[int, int]]] = {}
-        for t, code, n in zip(text.tolist(), codes.tolist(), number.tolist(), strict=True):
+        for t, code, n, size in zip(text.tolist(), codes.tolist(), number.tolist(), (ends - starts).tolist(), strict=True):
             if t not in firsts:
                 firsts[t] = {x["line"]: (x["doc"], x["number"]) for x in batch["repeats"][t].as_py() or ()}
-            if (place := firsts[t].get(code)) and place < (batch["row_id"][t].as_py(), n):
+            if (place := firsts[t].get(code)) and place < (own := batch["row_id"][t].as_py(), n):
                 drops.setdefault(t, []).append(n)
-        texts, dropped = batch["text"].to_pylist(), np.zeros(batch.num_rows, np.int64)
+                if place[0] != own:
+                    origins.setdefault(t, Counter())[place[0]] += size
+        texts, (dropped, chars) = batch["text"].to_pylist(), np.zeros((2, batch.num_rows), np.int64)
         counts = [x.count("\n") + 1 if x else 0 for x in texts]
         for t, gone in drops.items():
             gone = set(gone)
             left = "\n".join(x for n, x in enumerate(texts[t].split("\n")) if n not in gone)
-            if len(left) >= (1 - most_dropped) * len(texts[t]):
-                texts[t], dropped[t] = left, len(gone)
+            chars[t], texts[t], dropped[t] = len(texts[t]) - len(left), left, len(gone)
+        origin = [max(origins[t].items(), key=lambda x: (x[1], -x[0]))[0] if t in origins else None for t in range(batch.num_rows)]
         yield pa.RecordBatch.from_arrays(
-            [batch["row_id"], batch["row_code"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(dropped)],
-            [*KEY, "kept_text", "n_lines", "n_dropped"],
+            [batch["row_id"], batch["row_code"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(dropped), pa.array(chars), pa.array(origin, pa.int64())],
+            [*KEY, "kept_text", "n_lines", "n_dropped", "chars_dropped", "origin"],
         )
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, most_dropped: float = 1.0, sketch_bits: int = 27) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, sketch_bits: int = 27) -> DataFrame:
     """Drop each line that an earlier line equals, or nearly so if both have at least LEAST_BYTES bytes.
 
     docs: doc_id and text; other columns are left aside. A line is near another if at most so many
     single bytes are inserted, deleted or replaced. Earlier means a smaller doc_id, or a smaller line
     number in the same document; lines are judged on the input, not on what is left. Returns row_id (the
-    doc_id), row_code (a hash of the text), kept_text, n_lines and n_dropped for each row. A null text has
+    doc_id), row_code (a hash of the text), kept_text, n_lines, n_dropped, chars_dropped and origin, the
+    other document where most of the dropped text stands first, for each row. A null text has
     no lines and stays null. Short lines of white space stay. Rows without an id keep all lines. Of rows that are equal all keep the same.
 
-    most_dropped: a document that would lose a larger share of its text keeps all of it. Such a document
-    copies another one, and is better judged as a whole.
-
     sketch_bits: the driver and each Python worker hold 2 ** (sketch_bits - 2) bytes.
     """
     context, texts = docs.sparkSession.sparkContext, keyed(docs)
@@ -243,10 +244,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, most_dropped: float =
     equal = firsts.select("line", "doc", "number")
     repeats = stored(near.union(equal).groupBy("line").agg(place.alias("first")).select("line", "first.*"), "repeats")
 
-    return _without_repeats(texts, repeats, most_dropped)
+    return _without_repeats(texts, repeats)
 
 
-def _without_repeats(texts: DataFrame, repeats: DataFrame, most_dropped: float) -> DataFrame:
+def _without_repeats(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     """Bring the first places of its lines to each document, and cut the later ones."""
 
     def named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +260,8 @@ def _without_repeats(texts: DataFrame, repeats: DataFrame, most_dropped: float)
     lines = texts.mapInArrow(named, "row_id long, row_code long, line long")
     found = lines.join(repeats, "line").where("row_id >= doc").distinct()
     found = found.groupBy(*KEY).agg(F.collect_list(F.struct("line", "doc", "number")).alias("repeats"))
-    listed = "row_id long, row_code long, kept_text string, n_lines long, n_dropped long"
-    return texts.join(found, KEY, "left").mapInArrow(lambda x: _kept(x, most_dropped), listed)
+    listed = "row_id long, row_code long, kept_text string, n_lines long, n_dropped long, chars_dropped long, origin long"
+    return texts.join(found, KEY, "left").mapInArrow(_kept, listed)
 
 
 def run_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

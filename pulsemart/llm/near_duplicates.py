@@ -140,6 +140,19 @@ def _confirmed(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def near_copies(pairs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The row_id and row_code of pairs whose text and other_text near_duplicates() would link."""
+
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches), "other_text"):
+            (a, a_bounds), (b, b_bounds) = (shingle_sets(batch[x], words) for x in ("text", "other_text"))
+            sets = zip(np.split(a, a_bounds[1:-1]), np.split(b, b_bounds[1:-1]), strict=True)
+            keep = [len(x) > 0 and _linked(x, y, percent) for x, y in sets]
+            yield batch.select(KEY).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.select(*KEY, "text", "other_text").mapInArrow(linked, "row_id long, row_code long")
+
+
 def _block_links(table: pa.Table, percent: int) -> pa.Table:
     """Links of a block's open members with its others, as far as they join parts not yet joined."""
     table = table.combine_chunks()

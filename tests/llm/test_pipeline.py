@@ -15,3 +15,20 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_root):
         docs = kept.checkpoint()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.count()
+
+
+def test_repeated_lines_go_unless_the_document_is_a_near_copy(spark):
+    """Made-up documents: an original, its near copy, one that is mostly shared lines, one that repeats itself."""
+    line = lambda name, i: f"{name} {i} " + " ".join(f"{name}{i}x{k}" for k in range(12))
+    original = [line("first", i) for i in range(10)]
+    texts = {
+        1: original, 2: [*original[:9], line("changed", 1)], 3: [*original[:4], line("own", 1)], 4: [line("again", 1)] * 5,
+        5: original[:3], 6: [line("other", 1)],
+    }
+    rows = [(i, "\n".join(x), len("\n".join(x))) for i, x in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, "").checkpoint()
+    left = {1: texts[1], 2: texts[2], 3: [line("own", 1)], 4: [line("again", 1)], 6: texts[6]}
+    assert {r.doc_id: r.text.split("\n") for r in cut.collect()} == left
+    assert all(r.n_chars == len(r.text) for r in cut.collect())
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()} == {1, 3, 4, 6}
