@@ -19,6 +19,17 @@ class Kind(NamedTuple):
     pattern: str
     hint: str  # texts without a match of this are not searched further
     context: str  # words nearby that make a find likelier
+    taken: int = 0  # characters that a match takes if it looks ahead for its find, group 1
+
+
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ DZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC SV", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{x.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{n - 4}}}" for n, x in IBAN_COUNTRIES.items())
 
 
 KINDS = {
@@ -33,7 +44,8 @@ KINDS = {
     "card": Kind(r"[0-9](?:[ -]?+[0-9])++", "[0-9][ -]?[0-9]", "card|visa|credit|karte|carte|tarjeta|pay"),
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", "phone|call|tel|mobil|fax"),
     "iban": Kind(
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", "iban|bank|account|konto|compte|cuenta"
+        rf"(?<![A-Za-z0-9])(?=({_IBAN})(?![A-Za-z0-9]))[A-Z0-9]{{4}}",
+        "[A-Z]{2}[0-9]{2}", "iban|bank|account|konto|compte|cuenta", taken=4,
     ),
 }
 #: A number up to 255, with any zeros before it.
@@ -81,18 +93,19 @@ def _valid(kind: str, found: Column) -> Column:
 def _matches(kind: str) -> Column:
     """All matches of a pattern in the text, with the text between them: array<struct<found, before>>."""
     spec, text = KINDS[kind], F.col("text")
-    found = F.regexp_extract_all(text, F.lit(spec.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(spec.pattern), F.lit(1 if spec.taken else 0))
     pairs = F.arrays_zip(found.alias("found"), F.split(text, spec.pattern, -1).alias("before"))
     return F.when(text.rlike(spec.hint), F.filter(pairs, lambda x: x["found"].isNotNull()))
 
 
 def _spans(kind: str, matches: Column) -> Column:
     """Valid matches with their code points and scores."""
+    taken = KINDS[kind].taken
     at = F.aggregate(
         matches,
         F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts")),
         lambda a, x: F.struct(
-            (a["end"] + F.length(x["before"]) + F.length(x["found"])).alias("end"),
+            (a["end"] + F.length(x["before"]) + (F.lit(taken) if taken else F.length(x["found"]))).alias("end"),
             F.concat(a["starts"], F.array(a["end"] + F.length(x["before"]))).alias("starts"),
         ),
         lambda a: a["starts"],
@@ -113,7 +126,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     docs: doc_id and text; other columns are left aside. Returns doc_id and found, an array of
     (kind, start, end, score) by kind and then start, for each row. Positions count code points, and
-    end is exclusive. Matches of a kind don't overlap; one that fails its check is dropped whole.
+    end is exclusive. Matches of a kind don't overlap; one that fails its check is dropped whole. IBANs have
+    the length of their country, whatever follows, and are tried at every place where one could begin.
     Words nearby raise a score but never drop a find. A null or empty text has none.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

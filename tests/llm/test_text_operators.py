@@ -232,6 +232,15 @@ def test_ibans_and_context_words(spark):
     assert found[0][-1].score > found[1][-1].score
 
 
+def test_ibans_end_where_their_country_says(spark):
+    """Well-known example IBANs, with capital letters and digits right after and before them."""
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    texts = [f"{british} Please pay", f"{british} BIC ABCDEF", f"{british} {german} 12 EUR", f"DE12 {british}", f"{british}1", f"é {german} A"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][x.start : x.end] for x in r.found if x.kind == "iban"] for r in personal_data.find_personal_data(rows).collect()}
+    assert found == {0: [british], 1: [british], 2: [british, german], 3: [british], 4: [], 5: [german]}
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs, rows):
     found = fingerprints.compare_with_next(docs).toPandas()
     texts = sorted(((i is not None, i or 0, (t or "").encode()), t or "") for i, t in rows)
