@@ -4,7 +4,8 @@ A random walk over a text copies its letters and, by the letter and the step, ei
 stays. Texts a few edits apart soon walk in step again, so their copies differ in few places. Each
 table samples some places of such a copy; texts that agree in all samples of any table are then
 compared exactly. Windows start where three consecutive words of an item stand in a document at the
-distance that they have in the item. A text within the allowed edits keeps some of those.
+distance that they have in the item. A text whose edits are spread over all its words may keep none of
+those, and is then not found.
 """
 
 from __future__ import annotations
