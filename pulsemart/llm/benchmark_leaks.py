@@ -99,12 +99,13 @@ def _candidates(batch: pa.RecordBatch, items: Items) -> tuple[list[int], list[in
         row = np.searchsorted(words.bounds, every, "right") - 1
         found = np.concatenate([found, *(np.stack([row, np.full(len(row), i), every]) for i in items.short)], axis=1)
     rows, which, first = (x.tolist() for x in found)
-    windows = []
+    windows, sizes = [], np.cumsum(words.ends - words.starts + 1)  # with one space after each word
     for i, word in zip(which, first, strict=True):
         room = len(items.texts[i]) + len(items.texts[i]) // 4 + 8
         begin = int(words.starts[word])
-        row_end = int(words.ends[words.bounds[np.searchsorted(words.bounds, word, "right")] - 1])
-        windows.append(b" ".join(words.data[begin : min(begin + 2 * room, row_end)].tobytes().split())[:room])
+        last = np.searchsorted(sizes, sizes[word] - (words.ends[word] - begin + 1) + room)
+        last = min(last, words.bounds[np.searchsorted(words.bounds, word, "right")] - 1)
+        windows.append(b" ".join(words.data[begin : words.ends[last]].tobytes().split())[:room])
     within = (np.asarray(first, np.int64) - words.bounds[:-1][np.asarray(rows, np.int64)]).tolist()
     return rows, which, within, windows
 

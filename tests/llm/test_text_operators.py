@@ -268,6 +268,14 @@ def test_leaks_are_found_after_edits(spark):
     assert all(doc % 1000 == item for doc, item in found)
 
 
+def test_leaks_are_found_across_wide_gaps(spark):
+    item = " ".join(f"{x}{i}" for i, x in enumerate(WORDS))
+    rows = [(1, item.replace(" ", " " * 30)), (2, item.replace(" ", "\n" * 2000, 1)), (3, f"a {item}")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, benchmark).collect()
+    assert sorted((r.row_id, r.first_word, r.edits) for r in found) == [(1, 0, 0), (2, 0, 0), (3, 1, 0)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults that the test makes up, among words that both classes share."""
     rng = random.Random(6)
