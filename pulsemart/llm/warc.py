@@ -1,7 +1,7 @@
 """Web pages written to WARC archives in a fixed order, and read back.
 
-Pages are dealt into shards by ranges of ids that hold about as many bytes each. Every shard is sorted
-and written to files that roll over at a compressed size, so that the same pages give the same files
+Pages are put in the order of their ids and dealt into shards of about as many bytes each. Every shard is
+sorted and written to files that roll over at a compressed size, so that the same pages give the same files
 with any number of executors. A file is written under a temporary name that no other attempt uses.
 The job's manifest names one attempt for each file; only those are renamed, and only they are read.
 """
@@ -16,6 +16,8 @@ from collections.abc import Iterable, Iterator
 from hashlib import sha1
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,8 +30,6 @@ from pulsemart.session import run_dir
 LEAST_SHARED_BYTES = 1000
 #: Uncompressed payload in a shard, and compressed size at which a file ends.
 SHARD_BYTES, FILE_BYTES = 64 << 20, 64 << 20
-#: Id ranges among which shard borders are chosen.
-RANGES = 1 << 14
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE = "shard long, part long, temporary string, name string, records long, sha1 string"
 
@@ -77,6 +77,7 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes
     store, root = FileSystem.from_uri(folder)
     names = [x.split()[0] for x in FILE.split(", ")]
     out, file, size, digest = None, [], 0, sha1()
+    referring, refers_to = None, {}  # a page's id, and the pages that have its payloads
 
     def finished() -> pa.RecordBatch:
         out.close()
@@ -84,6 +85,11 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes
 
     for batch in batches:
         for r in (row for part in range(0, batch.num_rows, 256) for row in batch.slice(part, 256).to_pylist()):
+            if r["page_id"] != referring:
+                referring, refers_to = r["page_id"], {}
+            if not r["is_page"]:
+                refers_to[r["digest"]] = r["refers_to"]
+                continue
             if out is None or r["shard"] != file[0] or size >= file_bytes:
                 part = 0
                 if out is not None:
@@ -92,7 +98,8 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes
                 name = f"pages-{r['shard']:06d}-{part:04d}.warc.gz"
                 file, size, digest = [r["shard"], part, f"{name}.{uuid.uuid4().hex}", name, 0], 0, sha1()
                 out = store.open_output_stream(f"{root}/{file[2]}", compression=None)
-            member = gzip.compress(record(r["page_id"], r["url"], (r["html"] or "").encode(), r["refers_to"], date), 6, mtime=0)
+            payload = (r["html"] or "").encode()
+            member = gzip.compress(record(r["page_id"], r["url"], payload, refers_to.get(sha1(payload).hexdigest()), date), 6, mtime=0)
             out.write(member)
             digest.update(member)
             size += len(member)
@@ -111,6 +118,20 @@ def _commit(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
         yield batch
 
 
+def _borders(known: DataFrame) -> np.ndarray:
+    """The place of the first page of each shard, one for every SHARD_BYTES of payload.
+
+    The bytes before a page are summed over all pages in order, so borders depend on nothing else.
+    """
+    ordered = stored(known.select("place", (F.col("size") + 512).alias("bytes")).repartitionByRange("place").withColumn("part", F.spark_partition_id()), "order")
+    parts = ordered.groupBy("part").agg(F.sum("bytes").alias("total"))
+    earlier = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("earlier"))  # a row for each task
+    within = F.sum("bytes").over(Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
+    before = ordered.withColumn("within", F.coalesce(within, F.lit(0))).join(F.broadcast(earlier), "part")
+    shards = before.groupBy(F.floor((F.col("earlier") + F.col("within")) / SHARD_BYTES)).agg(F.min("place").alias("place"))
+    return np.array(sorted({r.place for r in shards.collect()}) or [""], "S32")
+
+
 def write_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write pages to WARC files in a new folder, and return the manifest: a row for each file.
 
@@ -122,21 +143,21 @@ def write_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z
     store, root = FileSystem.from_uri(folder)
     store.create_dir(root)
     text = F.coalesce("html", F.lit(""))
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(text.cast("binary")).alias("digest"), F.octet_length(text).alias("size"))
-    latest = pages.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
-    latest = latest.where("n > 1").select("digest", "latest")
-
-    ends = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
-    low, width = ends.low or 0, ((ends.high or 0) - (ends.low or 0)) // RANGES + 1
-    pages = pages.withColumn("range", F.coalesce(F.expr(f"(page_id - {low}L) DIV {width}L"), F.lit(0)))
-    sizes = pages.groupBy("range").agg(F.sum(F.col("size") + 512).alias("bytes"))
-    before = F.sum("bytes").over(Window.orderBy("range")) - F.col("bytes")  # at most RANGES rows
-    shards = sizes.select("range", F.floor(before / SHARD_BYTES).alias("shard"))
-
-    refers = F.when(F.col("page_id") != F.col("latest"), F.col("latest")).alias("refers_to")
-    small = pages.select("page_id", "range", "digest", "url", "html").join(F.broadcast(shards), "range")
-    rows = small.join(latest, "digest", "left").select("shard", "page_id", "url", "html", refers)
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    digest = F.sha1(text.cast("binary")).alias("digest")
+    place = F.concat(F.lpad(F.hex(F.coalesce("page_id", F.lit(-(1 << 63))).bitwiseXOR(F.lit(-(1 << 63)))), 16, "0"), F.substring(digest, 1, 16))
+    known = stored(pages.select("page_id", digest, F.octet_length(text).alias("size"), place.alias("place")), "digests")
+    borders = _borders(known)
+
+    @F.pandas_udf("int")
+    def shard(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, places.to_numpy().astype("S32"), side="right") - 1, dtype=np.int32)
+
+    shared = known.where(F.col("size") >= LEAST_SHARED_BYTES)
+    latest = shared.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    refers = shared.join(latest, "digest").where("page_id <> refers_to").select(shard("place").alias("shard"), "page_id", "digest", "refers_to", F.lit(False).alias("is_page"))
+    rows = pages.select(shard(place).alias("shard"), "page_id", "url", "html", F.lit(True).alias("is_page")).unionByName(refers, allowMissingColumns=True)
+    rows = rows.repartitionById(len(borders), "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
     manifest = stored(rows.mapInArrow(lambda x: _write(x, folder, date, file_bytes), FILE), "manifest")
     return stored(manifest.mapInArrow(lambda x: _commit(x, folder), FILE), "committed")
 
@@ -173,7 +194,8 @@ def read_pages(manifest: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield batch_of(rows)
 
-    return manifest.select("name").repartition("name").mapInArrow(read, columns)
+    files = max(manifest.count(), 1)  # stated, so that small manifests aren't read by one task
+    return manifest.select("name").repartition(files, "name").mapInArrow(read, columns)
 
 
 def run_warc_archive(spark: SparkSession, source_dir: str) -> DataFrame:

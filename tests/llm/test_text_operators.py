@@ -326,3 +326,22 @@ def test_empty_tables_give_empty_results(spark):
         fingerprints.compare_with_next(docs), benchmark_leaks.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")),
     ]
     assert [x.count() for x in results] == [0] * len(results)
+
+
+def test_archives_are_split_by_size_whatever_the_ids(spark, tmp_path, monkeypatch):
+    """Made-up pages, one of them with an id far beyond the others."""
+    monkeypatch.setattr(warc, "SHARD_BYTES", 20_000)
+    rows = [(i, f"http://example.org/{i}", f"{i % 30} " * 600) for i in range(100)] + [(1 << 62, None, "last"), (-5, "u", None), (None, "u", "x" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    manifest = warc.write_pages(pages, f"file://{tmp_path}/archive")
+    assert manifest.select("shard").distinct().count() > 5 and manifest.agg(F.max("records")).first()[0] < 30
+    found = warc.read_pages(manifest, f"file://{tmp_path}/archive")
+    assert found.rdd.getNumPartitions() > 5
+    refers = {r.page_id: r.refers_to for r in found.collect()}
+    last = {i % 30: i for i in range(100)}
+    assert len(refers) == len(rows) and all(refers[i] == (None if last[i % 30] == i else last[i % 30]) for i in range(100))
+
+
+def test_no_pages_give_an_empty_archive(spark, tmp_path):
+    manifest = warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{tmp_path}/archive")
+    assert warc.read_pages(manifest, f"file://{tmp_path}/archive").count() == 0
