@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemart.llm.tables import documents, stored
-from pulsemart.llm.tokens import byte_level_encoding, tokenizer_path
+from pulsemart.llm.tokens import token_ids, tokenizer_path
 from pulsemart.llm.words import slices
 
 END_OF_DOCUMENT = 1
@@ -128,15 +128,14 @@ def plan(counts: dict[int, int], capacity: int) -> Places:
 
 
 def _items(batches: Iterable[pa.RecordBatch], name: str, length: int) -> Iterator[pa.RecordBatch]:
-    encoding, task = byte_level_encoding(SparkFiles.get(name)), TaskContext.get().partitionId()
+    path, task = SparkFiles.get(name), TaskContext.get().partitionId()
     ranks, place, block = [0] * (length // CLASS_WIDTH + 2), 0, (task + 1) << FULL_SHIFT
     names = [x.split()[0] for x in ITEM.split(", ")]
     types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
     for batch in slices(batches):
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-            ids = np.append(ids, END_OF_DOCUMENT).astype("<u4").tobytes()
+            ids = np.append(token_ids(path, text or ""), END_OF_DOCUMENT).astype("<u4").tobytes()
             total, whole = len(ids) // 4, len(ids) // 4 // length
             blocks = [crc32(ids[4 * length * i : 4 * length * (i + 1)]) for i in range(whole)]
             rest = ids[4 * length * whole :]

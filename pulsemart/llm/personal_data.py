@@ -52,6 +52,8 @@ KINDS = {
 IP_PART = "0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: The kinds of the first digest; IBANs come on top of them.
 BASE = ["email", "ip", "card", "phone"]
+#: Matches whose places are summed in one go; the sums of such blocks are then added up.
+TOGETHER = 256
 #: A checksum that fits by chance is weaker evidence than a format that is rare in itself.
 BASE_SCORE = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.5, "iban": 0.9}
 #: Code points before a find in which context words count, and what one adds to its score.
@@ -101,14 +103,24 @@ def _matches(kind: str) -> Column:
 def _spans(kind: str, matches: Column) -> Column:
     """Valid matches with their code points and scores."""
     taken = KINDS[kind].taken
-    at = F.aggregate(
-        matches,
+    size = F.lit(TOGETHER)
+    blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.size(matches) - 1) / size), F.lit(0)).cast("int")), lambda i: F.slice(matches, i * size + 1, size))
+    within = F.transform(blocks, lambda block: F.aggregate(
+        block,
         F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts")),
         lambda a, x: F.struct(
             (a["end"] + F.length(x["before"]) + (F.lit(taken) if taken else F.length(x["found"]))).alias("end"),
             F.concat(a["starts"], F.array(a["end"] + F.length(x["before"]))).alias("starts"),
         ),
-        lambda a: a["starts"],
+    ))
+    at = F.aggregate(
+        within,
+        F.struct(F.lit(0).alias("end"), F.array().cast("array<array<int>>").alias("starts")),
+        lambda a, x: F.struct(
+            (a["end"] + x["end"]).alias("end"),
+            F.concat(a["starts"], F.array(F.transform(x["starts"], lambda start: start + a["end"]))).alias("starts"),
+        ),
+        lambda a: F.flatten(a["starts"]),
     )
     placed = F.filter(F.arrays_zip(matches.alias("m"), at.alias("start")), lambda x: _valid(kind, x["m"]["found"]))
 

@@ -54,15 +54,33 @@ def byte_level_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache
+def whole_tokenizer(path: str):
+    """The tokenizer as its own library reads it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of a text by a byte-level tokenizer.json, whatever the text's length.
+
+    The fast encoding gives up on white space of about a million characters in a row; such texts are
+    encoded by the tokenizer's own library, which gives the same ids more slowly.
+    """
+    try:
+        return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(whole_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class PretokenLengths(dict):
     """Tokens in each white-space-separated piece of text; encodes a piece when first asked for it."""
 
     def __init__(self, path: str, known: dict[bytes, int]):
-        from tokenizers import Tokenizer
-
         super().__init__(known)
         self.known = known
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = whole_tokenizer(path)
         self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: bytes) -> int:

@@ -32,3 +32,23 @@ def test_repeated_lines_go_unless_the_document_is_a_near_copy(spark):
     assert {r.doc_id: r.text.split("\n") for r in cut.collect()} == left
     assert all(r.n_chars == len(r.text) for r in cut.collect())
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cut, "").collect()} == {1, 3, 4, 6}
+
+
+def test_columns_of_any_name_stay_apart(spark):
+    """Made-up documents that have columns named like those of the library's own steps."""
+    rows = [(1, "some words that two rows share exactly", 1, 5), (1, "some words that two rows share exactly", 2, 5), (2, "quite another text of its own here", 3, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long, row_code long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_toxic_documents_go(spark, tmp_path):
+    """Made-up insults mark the toxic texts."""
+    calm, rude = "a calm note about boats and rivers", "you rotten stinking fool of a boat"
+    rows = [(i, f"{rude if i % 4 == 0 else calm} number {i}", "en", i) for i in range(600)] + [(600, None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic_words long")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(601) if i % 4 or i == 600}

@@ -345,3 +345,13 @@ def test_archives_are_split_by_size_whatever_the_ids(spark, tmp_path, monkeypatc
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     manifest = warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{tmp_path}/archive")
     assert warc.read_pages(manifest, f"file://{tmp_path}/archive").count() == 0
+
+
+def test_very_long_runs_are_packed_and_searched(spark):
+    """Made-up texts: two million spaces, and 200,000 numbers that look like the start of personal data."""
+    blank = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    pieces = packing.pack(blank, tokens.tokenizer_path("byte_bpe_50k.json"))
+    assert pieces.agg(F.sum("length")).first()[0] == 2_000_002
+    numbers = spark.createDataFrame([(1, "+1 23, 1.2.3.4 " * 200_000)], "doc_id long, text string")
+    spans = personal_data.find_personal_data(numbers).first().found
+    assert [x.start for x in spans if x.kind == "ip"] == list(range(7, 15 * 200_000, 15))
