@@ -21,12 +21,15 @@ from pulsemart.llm.toxicity import THRESHOLD, labelled_documents, score, train
 #: A document that would lose more of its text to line dedup may be a copy, which the near-duplicate stage removes whole.
 MOST_DROPPED = 0.5
 SCORE = "toxicity of the whole text"
+#: Apart from any column of the documents, which may well be called row_id.
+MATCHED = ["id of the matched text", "code of the matched text"]
 
 
 def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join rows of docs with results by their key. Rows without an id match as well."""
+    """Join rows of docs with results by their key, which gets the names MATCHED. Rows without an id match as well."""
+    found = found.withColumnsRenamed(dict(zip(KEY, MATCHED, strict=True)))
     code = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    same = docs["doc_id"].cast("long").eqNullSafe(found[KEY[0]]) & (code == found[KEY[1]])
+    same = docs["doc_id"].cast("long").eqNullSafe(found[MATCHED[0]]) & (code == found[MATCHED[1]])
     return docs.join(found, same, how)
 
 
@@ -61,7 +64,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     first = near_duplicates(docs).where("first").select(*KEY).distinct()
-    once = _matched(docs, first, "inner").dropDuplicates(KEY)
+    once = _matched(docs, first, "inner").dropDuplicates(MATCHED)
     return once.select(*(docs[f"`{x}`"] for x in docs.columns))
 
 
