@@ -5,9 +5,11 @@
     python -m pulsemart daily_turnover --source /landing/banking --out /reports/daily_turnover
     python -m pulsemart detect_own_rules --source /landing/banking --rules rules.json --show 20
     python -m pulsemart cycle --source /landing/banking --store /marts/banking --as-of 2025-03-20
+    python -m pulsemart versions --store /marts/banking --table daily_turnover
+    python -m pulsemart restore --store /marts/banking --table daily_turnover --version 41
 
 The cycle keeps its tables in the store: run it again from any scheduler, and it appends each
-alert once.
+alert once. Every write makes a version of its table; restore makes an earlier one current again.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pulsemart.config import DEFAULT_SETTINGS, as_utc
 from pulsemart.plans import jobs
 from pulsemart.plans.catalog import jobs_by_name
 from pulsemart.session import build_session
+from pulsemart.sources import MartStore
 
 
 def run_cycle(args: argparse.Namespace) -> int:
@@ -38,6 +41,16 @@ def run_cycle(args: argparse.Namespace) -> int:
     return int(bool(report.failures))
 
 
+def run_versions(args: argparse.Namespace) -> int:
+    """Print the versions of a stored table, after making one of them current if asked to."""
+    store = MartStore(build_session(args.master, checkpoint_dir=args.checkpoint_dir), args.store)
+    if args.job == "restore":
+        store.restore(args.table, args.version)
+    for number in store.versions(args.table):
+        print(number, store.version(args.table, number).note or "")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     named = jobs_by_name()
     parser = argparse.ArgumentParser(prog="pulsemart")
@@ -48,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None, help="used when the cluster names none")
     parser.add_argument("--store", help="cycle: the folder of its lasting tables")
+    parser.add_argument("--table", help="versions, restore: the stored table")
+    parser.add_argument("--version", type=int, help="restore: the version to make current")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the day of the run; for a cycle today in UTC by default")
     parser.add_argument("--rules", type=Path, help="detect_own_rules: a JSON file of rules and settings")
     parser.add_argument("--detected-at", type=datetime.fromisoformat, help="cycle: the time that alerts carry; default now")
@@ -61,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job == "cycle" and args.source and args.store:
         return run_cycle(args)
+    if args.job in ("versions", "restore") and args.store and args.table and (args.version or args.job == "versions"):
+        return run_versions(args)
     if args.job not in named or not args.source:
         parser.error(f"unknown job {args.job!r} or missing --source (cycle: or --store); try 'list'")
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)

@@ -64,14 +64,18 @@ def monthly_range(as_of: date, settings: Settings = DEFAULT_SETTINGS) -> tuple[d
 
 def refresh_turnover(
     tx: DataFrame, store: MartStore, as_of: date, settings: Settings = DEFAULT_SETTINGS,
-    monthly: bool = True,
+    monthly: bool = True, note: str | None = None,
 ) -> DataFrame:
-    """Recompute and upsert daily (and monthly) turnover; return the stored daily rows."""
+    """Recompute and upsert daily (and monthly) turnover; return the stored daily rows.
+
+    A note is kept with the version of the daily mart that the refresh makes.
+    """
     lo, hi = daily_range(as_of, settings)
     store.upsert(
         "daily_turnover",
         marts.daily_turnover(tx.where(ts_in_dates("operation_time", lo, hi))),
         period=(lo, hi),
+        note=note,
     )
     if monthly:
         mlo, mhi = monthly_range(as_of, settings)

@@ -22,6 +22,7 @@ _TYPES = {
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
     "decimal(18,2)": MONEY,
+    "decimal(28,2)": T.DecimalType(28, 2),
 }
 
 
@@ -165,6 +166,21 @@ SERVICE_EVENT_QUARANTINE = _schema(
 DIMS_SYNC_LOG = _schema("dim_table string, rows_synced bigint, synced_at timestamp")
 STREAM_PROGRESS = _schema("stream string, arrived_date date")
 
+# What the monthly marts add up from: sums of each run's arrivals, and which run saw a part first.
+MONTHLY_TURNOVER_SUMS = _schema(
+    "month date, business_id string, run_date date, inflow_sum decimal(28,2), "
+    "outflow_sum decimal(28,2), tx_count bigint, balance_sum decimal(28,2), balance_count bigint, "
+    "new_parts bigint"
+)
+MONTHLY_TURNOVER_SEEN = _schema("month date, business_id string, part string, run_date date")
+MONTHLY_USAGE_SUMS = _schema(
+    "month date, client_id string, service_id string, run_date date, session_count bigint, "
+    "purchase_sum decimal(28,2), new_parts bigint"
+)
+MONTHLY_USAGE_SEEN = _schema(
+    "month date, client_id string, service_id string, part string, run_date date"
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -245,6 +261,22 @@ AUXILIARY_TABLES: dict[str, TableSpec] = {
         ),
         TableSpec("dims_sync_log", DIMS_SYNC_LOG, ("dim_table",)),
         TableSpec("stream_progress", STREAM_PROGRESS, ("stream",)),
+        TableSpec(
+            "monthly_turnover_sums", MONTHLY_TURNOVER_SUMS, ("month", "business_id", "run_date"),
+            "month", "year", True,
+        ),
+        TableSpec(
+            "monthly_turnover_seen", MONTHLY_TURNOVER_SEEN, ("month", "business_id", "part"),
+            "month", "year", True,
+        ),
+        TableSpec(
+            "monthly_service_usage_sums", MONTHLY_USAGE_SUMS,
+            ("month", "client_id", "service_id", "run_date"), "month", "year", True,
+        ),
+        TableSpec(
+            "monthly_service_usage_seen", MONTHLY_USAGE_SEEN,
+            ("month", "client_id", "service_id", "part"), "month", "year", True,
+        ),
     ]
 }
 

@@ -1,6 +1,6 @@
 """The runnable queries under test, with the columns that identify a row."""
 
-from pulsemart.plans import alerts, repair, reports, service, streams
+from pulsemart.plans import alerts, analysis, arrivals, repair, reports, service, streams
 
 ALERT_KEY = ["metric_date", "anomaly_type", "entity_id", "metric_name"]
 
@@ -72,6 +72,12 @@ QUERIES = {
     "detect_own_rules": (alerts.run_detect_own_rules, ["rule_name", "entity_id", "metric_date"]),
     "silent_entities": (alerts.run_silent_entities, ["entity_type", "entity_id"]),
     "segment_turnover_history": (reports.run_segment_turnover_history, ["month", "segment", "region"]),
+    "flat_history_alerts": (analysis.run_flat_history_alerts, ["metric_date", "entity_type", "entity_id", "metric_name"]),
+    "seasonal_alerts": (analysis.run_seasonal_alerts, ["metric_date", "entity_type", "entity_id", "metric_name"]),
+    "level_shifts": (analysis.run_level_shifts, ["entity_type", "entity_id", "metric_name"]),
+    "threshold_backtest": (analysis.run_threshold_backtest, ["metric_name", "baseline_days", "min_days", "sigma"]),
+    "alert_drivers": (analysis.run_alert_drivers, [*ALERT_KEY, "part_id"]),
+    "monthly_arrivals_job": (arrivals.run_monthly_arrivals_job, ["run_date", "mart_name", "month"]),
     "stream_turnover_mart": (streams.run_stream_turnover_mart, ["date", "business_id"]),
     "stream_service_usage_mart": (
         streams.run_stream_service_usage_mart, ["date", "client_id", "service_id"]),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pulsemart.plans.analysis_sql import ANALYSIS_SQL
 from pulsemart.plans.duckdb_sql import ORACLE_SQL
 from tests.oracle import compare, data_dir, duckdb_rows
 from tests.registry import QUERIES
@@ -14,7 +15,7 @@ def _check(spark, name, scale):
     run, keys = QUERIES[name]
     source = data_dir(scale)
     got = run(spark, source)
-    want = duckdb_rows(source, ORACLE_SQL[name])
+    want = duckdb_rows(source, (ORACLE_SQL | ANALYSIS_SQL)[name])
     problems = compare(got, want, keys)
     assert not problems, "\n".join(problems[:20])
 
