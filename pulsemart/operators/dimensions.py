@@ -47,26 +47,26 @@ def _stamp(synced_at: datetime) -> Column:
     return F.lit(as_utc(synced_at)).cast("timestamp").alias("synced_at")
 
 
+def business_columns() -> list[Column]:
+    """The business dimension's columns, but for synced_at, from those of a registry version."""
+    texts = ("inn", "industry", "segment", "region", "tax_regime", "current_tariff")
+    return [F.col("business_id"), F.col("company_name"), *[_blank(c) for c in texts], _flag("is_active")]
+
+
+def client_columns() -> list[Column]:
+    """The client dimension's columns, but for synced_at, from those of a registry version."""
+    texts = ("segment", "region", "primary_product", "subscription_plan")
+    return [F.col("client_id"), F.col("full_name"), *[_blank(c) for c in texts], _flag("is_active")]
+
+
 def dim_businesses(registry: DataFrame, synced_at: datetime) -> DataFrame:
     current = latest_by_version(as_of_version(registry, synced_at), ["business_id"], "updated_at")
-    return current.select(
-        "business_id",
-        "company_name",
-        *[_blank(c) for c in ("inn", "industry", "segment", "region", "tax_regime", "current_tariff")],
-        _flag("is_active"),
-        _stamp(synced_at),
-    )
+    return current.select(*business_columns(), _stamp(synced_at))
 
 
 def dim_clients(registry: DataFrame, synced_at: datetime) -> DataFrame:
     current = latest_by_version(as_of_version(registry, synced_at), ["client_id"], "updated_at")
-    return current.select(
-        "client_id",
-        "full_name",
-        *[_blank(c) for c in ("segment", "region", "primary_product", "subscription_plan")],
-        _flag("is_active"),
-        _stamp(synced_at),
-    )
+    return current.select(*client_columns(), _stamp(synced_at))
 
 
 def dim_services(catalogue: DataFrame, synced_at: datetime) -> DataFrame:

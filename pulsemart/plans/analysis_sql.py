@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pulsemart.plans.duckdb_sql import (
-    _FAMILIES, AS_OF, DAILY_FRICTION_STATS_SQL, DAILY_SERVICE_USAGE_SQL, DETECT_ALL_SQL, RANGE_FIRST, RANGE_LAST, RULES, _d, _family_days, mean, money, py_round,
+    _FAMILIES, AS_OF, DAILY_FRICTION_STATS_SQL, DAILY_SERVICE_USAGE_SQL, DEDUPE_TRANSACTIONS_SQL, DETECT_ALL_SQL, RANGE_FIRST, RANGE_LAST, RULES, _d, _family_days, mean, money, py_round,
     utc_date,
 )
 
@@ -131,7 +131,19 @@ steps AS (SELECT *, lag(state) OVER (PARTITION BY mart_name, month, key ORDER BY
 SELECT run_date, mart_name, month, count(*) FILTER (WHERE before IS NULL) AS keys_added, count(*) FILTER (WHERE before <> state) AS keys_changed
 FROM steps GROUP BY ALL HAVING keys_added + keys_changed > 0"""
 
+#: Exact counts, which the sketches give too up to their size.
+COUNTERPARTY_RETENTION_SQL = f"""
+WITH tx AS (SELECT business_id, counterparty_id, {utc_date('operation_time')} AS date FROM business_transactions
+  WHERE status = 'успех' AND {utc_date('operation_time')} BETWEEN DATE '2025-02-01' AND DATE '2025-03-31'),
+seen AS (SELECT business_id, counterparty_id, count(*) AS n, bool_or(date < DATE '2025-03-01') AS before, bool_or(date >= DATE '2025-03-01') AS after
+  FROM tx GROUP BY ALL)
+SELECT business_id, sum(n)::BIGINT AS tx_count, count(counterparty_id) FILTER (WHERE before AND after) AS returning_count,
+  count(counterparty_id) FILTER (WHERE NOT before) AS new_count, count(counterparty_id) FILTER (WHERE NOT after) AS lost_count
+FROM seen GROUP BY ALL"""
+
 ANALYSIS_SQL = {
+    "counterparty_retention": COUNTERPARTY_RETENTION_SQL,
+    "stream_unique_transactions": DEDUPE_TRANSACTIONS_SQL,
     "flat_history_alerts": FLAT_HISTORY_ALERTS_SQL,
     "seasonal_alerts": SEASONAL_ALERTS_SQL,
     "level_shifts": LEVEL_SHIFTS_SQL,

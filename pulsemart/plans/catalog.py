@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pulsemart.plans import alerts, analysis, arrivals, repair, replay, reports, service, streams
+from pulsemart.plans import alerts, analysis, arrivals, repair, replay, reports, revision, service, streams, summaries
 
 
 def jobs_by_name() -> dict:
-    modules = (reports, alerts, service, streams, replay, repair, analysis, arrivals)
+    modules = (reports, alerts, service, streams, replay, repair, analysis, arrivals, revision, summaries)
     found = {}
     for module in modules:
         for attr in dir(module):

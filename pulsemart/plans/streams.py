@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.plans import jobs
-from pulsemart.streaming import landing
+from pulsemart.schemas import BUSINESS_TRANSACTIONS
+from pulsemart.streaming import landing, unique
 from pulsemart.streaming import marts as streamed
 
 
@@ -59,3 +60,11 @@ def run_stream_detect_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         q.awaitTermination()
     return store.read("anomaly_alerts")
+
+
+def run_stream_unique_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores each streamed transaction once, by its first arrival."""
+    store = jobs.new_store(spark, "unique")
+    unique.start_unique_stream(spark, source_dir, store, store.path("_checkpoints/unique")).awaitTermination()
+    unique.settle(store)
+    return store.read(unique.UNIQUE).select(*BUSINESS_TRANSACTIONS.names)

@@ -21,6 +21,7 @@ _TYPES = {
     "int": T.IntegerType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
+    "binary": T.BinaryType(),
     "decimal(18,2)": MONEY,
     "decimal(28,2)": T.DecimalType(28, 2),
 }
@@ -181,6 +182,20 @@ MONTHLY_USAGE_SEEN = _schema(
     "month date, client_id string, service_id string, part string, run_date date"
 )
 
+# Daily summaries of payments, with sketches that merge over any range of dates.
+DAILY_COUNTERPARTIES = _schema("date date, business_id string, tx_count bigint, counterparties binary")
+DAILY_PAYMENT_SIZES = _schema(
+    "date date, business_id string, direction string, tx_count bigint, sizes binary"
+)
+
+# Streamed transactions, stored once each, and those waiting to be merged.
+ARRIVED_TRANSACTIONS = T.StructType([*BUSINESS_TRANSACTIONS, *_schema("load_date date")])
+
+
+def _history_schema(dimension: T.StructType) -> T.StructType:
+    """A dimension's columns with the period in which they held; valid_to is NULL while they do."""
+    return T.StructType([*[f for f in dimension if f.name != "synced_at"], *_schema("valid_from date, valid_to date")])
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -277,6 +292,25 @@ AUXILIARY_TABLES: dict[str, TableSpec] = {
             "monthly_service_usage_seen", MONTHLY_USAGE_SEEN,
             ("month", "client_id", "service_id", "part"), "month", "year", True,
         ),
+        TableSpec(
+            "daily_counterparties", DAILY_COUNTERPARTIES, ("date", "business_id"), "date", "month", True
+        ),
+        TableSpec(
+            "daily_payment_sizes", DAILY_PAYMENT_SIZES, ("date", "business_id", "direction"),
+            "date", "month", True,
+        ),
+        *[
+            TableSpec(name, ARRIVED_TRANSACTIONS, ("transaction_id", "loaded_at"), "load_date", "month", True)
+            for name in ("unique_transactions", "transaction_repairs")
+        ],
+        TableSpec(
+            "dim_businesses_history", _history_schema(DIM_BUSINESSES), ("business_id", "valid_from"),
+            "valid_from", "month",
+        ),
+        TableSpec(
+            "dim_clients_history", _history_schema(DIM_CLIENTS), ("client_id", "valid_from"),
+            "valid_from", "month",
+        ),
     ]
 }
 

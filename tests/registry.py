@@ -1,6 +1,6 @@
 """The runnable queries under test, with the columns that identify a row."""
 
-from pulsemart.plans import alerts, analysis, arrivals, repair, reports, service, streams
+from pulsemart.plans import alerts, analysis, arrivals, repair, reports, service, streams, summaries
 
 ALERT_KEY = ["metric_date", "anomaly_type", "entity_id", "metric_name"]
 
@@ -78,6 +78,8 @@ QUERIES = {
     "threshold_backtest": (analysis.run_threshold_backtest, ["metric_name", "baseline_days", "min_days", "sigma"]),
     "alert_drivers": (analysis.run_alert_drivers, [*ALERT_KEY, "part_id"]),
     "monthly_arrivals_job": (arrivals.run_monthly_arrivals_job, ["run_date", "mart_name", "month"]),
+    "counterparty_retention": (summaries.run_counterparty_retention, ["business_id"]),
+    "stream_unique_transactions": (streams.run_stream_unique_transactions, ["transaction_id"]),
     "stream_turnover_mart": (streams.run_stream_turnover_mart, ["date", "business_id"]),
     "stream_service_usage_mart": (
         streams.run_stream_service_usage_mart, ["date", "client_id", "service_id"]),
