@@ -2,126 +2,231 @@
 
 A random walk over a text copies its letters and, by the letter and the step, either moves on or
 stays. Texts a few edits apart soon walk in step again, so their copies differ in few places. Each
-table samples some places of such a copy; texts that agree in all samples of any table are then
-compared exactly. Windows start where three consecutive words of an item stand in a document at the
-distance that they have in the item. A text whose edits are spread over all its words may keep none of
-those, and is then not found.
+hash table samples some places of such a copy. A walk starts at every word of an item and at every word of
+a document, so that an item-sized window is found if its walks agree from any one of its words, wherever the
+edits lie. Windows whose letters differ too much in number for so few edits are left aside; all others are
+compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.llm.edits import letters, prefix_distance
 from pulsemart.llm.tables import KEY, documents, keyed
-from pulsemart.llm.words import run_codes, slices, split_words
+from pulsemart.llm.words import SPACES, mixed, slices
 
-ANCHOR_WORDS = 3
-#: Tables and samples in each. Texts whose copies agree in 20% of places are found 98% of the time.
-TABLES, SAMPLES = 96, 2
-#: Steps of a walk for each letter of an item.
-STRETCH = 2
-#: Benchmarks are sent to every worker; a larger one must be searched in parts.
-MOST_BENCHMARK_BYTES = 64 << 20
+#: Walks from each word, their steps, the tables of each walk and the places that a table samples.
+WALKS, STEPS, TABLES, SAMPLES = 2, 32, 2, 12
+#: A larger benchmark is searched in parts of about this size, each sent to every worker.
+PART_BYTES = 4 << 20
+#: Words walked at a time, and windows or letters looked at together, which bounds the memory of a task.
+BLOCK, MOST_WINDOWS, MOST_LETTERS = 1 << 15, 1 << 20, 1 << 22
+
+_RANDOM = np.random.default_rng(7)
+_MOVES = _RANDOM.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int64)
+_PLACES = np.argsort(_RANDOM.random((WALKS, TABLES, STEPS)), axis=2)[..., :SAMPLES]
+_FACTORS = _RANDOM.integers(1, 1 << 63, (WALKS, TABLES, STEPS), dtype=np.uint64)
+
+
+class Letters(NamedTuple):
+    """Texts in small letters with one space for each gap. Text i is data[bounds[i]:bounds[i + 1]]."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray  # first byte of each word
+
+
+def plain_letters(texts: pa.Array) -> Letters:
+    """The letters that count; a null text has none. A text ends with a space."""
+    end, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    texts = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())), end, space)
+    texts = pa.concat_arrays([texts])
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    gap = np.isin(data, SPACES)
+    kept = ~gap
+    kept[1:] |= ~gap[:-1]
+    before = np.concatenate([[0], np.cumsum(kept)])
+    data = np.where(gap, np.uint8(32), data)[kept]
+    starts = data != 32
+    starts[1:] &= data[:-1] == 32
+    return Letters(data, before[offsets - offsets[0]], np.flatnonzero(starts))
+
+
+def walk_codes(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each table, a code of its samples of the walks from these places. Data must go on for STEPS bytes."""
+    for walk in range(WALKS):
+        at = starts.copy()
+        codes = np.zeros((TABLES, len(starts)), np.uint64)
+        for step in range(STEPS):
+            letter = data[at]
+            wide = letter.astype(np.uint64)
+            for table in range(TABLES):
+                if step in _PLACES[walk, table]:
+                    codes[table] += wide * _FACTORS[walk, table, step]
+            at += _MOVES[walk, step][letter]
+        yield from (mixed(x) for x in codes)
+
+
+class Table(NamedTuple):
+    """The walks of all items by their code in one table."""
+
+    codes: np.ndarray
+    entries: np.ndarray
+    seen: np.ndarray  # whether any code starts with these bits
+
+    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in codes that the table holds, with the range of their entries."""
+        hit = np.flatnonzero(self.seen[codes >> np.uint64(65 - len(self.seen).bit_length())])
+        low, high = (np.searchsorted(self.codes, codes[hit], x) for x in ("left", "right"))
+        found = high > low
+        return hit[found], low[found], high[found]
 
 
 class Items:
     """Benchmark items with what is needed to find them; each worker derives it from the texts."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], most: float):
         kept = [(i, b" ".join(t.encode().lower().split())) for i, t in zip(ids, texts, strict=True) if t and t.split()]
         self.ids, self.texts = [i for i, _ in kept], [t for _, t in kept]
+        self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.most = (self.sizes * most).astype(np.int64)
+
+    @cached_property
+    def walks(self) -> tuple[np.ndarray, np.ndarray]:
+        """The item of each walk that stays in it, and its place there."""
+        found = [(i, at) for i, x in enumerate(self.texts) for at in range(len(x) - STEPS + 1) if not at or x[at - 1] == 32]
+        item, place = np.array(found, np.int64).reshape(-1, 2).T
+        return item, place
 
     @cached_property
-    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes of short word runs in order, the item of each, and its place there in words."""
-        words = split_words(pa.array([x.decode() for x in self.texts], pa.string()))
-        starts, item = words.runs(ANCHOR_WORDS)
-        codes = run_codes(words.codes(), starts, starts + ANCHOR_WORDS)
-        order = np.argsort(codes, kind="stable")
-        return codes[order], item[order], (starts - words.bounds[:-1][item])[order]
+    def tables(self) -> list[Table]:
+        item, place = self.walks
+        data = np.frombuffer(b"".join(self.texts), np.uint8)
+        tables = []
+        for codes in walk_codes(data, place + (np.cumsum(self.sizes) - self.sizes)[item]):
+            order = np.argsort(codes, kind="stable")
+            bits = max(len(codes).bit_length() + 5, 10)
+            seen = np.zeros(1 << bits, bool)
+            seen[codes >> np.uint64(64 - bits)] = True
+            tables.append(Table(codes[order], order, seen))
+        return tables
 
     @cached_property
-    def short(self) -> list[int]:
-        """Items of fewer words than an anchor."""
-        return [i for i, x in enumerate(self.texts) if len(x.split()) < ANCHOR_WORDS]
+    def short(self) -> ahocorasick.Automaton | None:
+        """Finds items too short for a walk by parts, of which the edits allowed leave one whole."""
+        parts: dict[str, list[tuple[int, int]]] = {}
+        for i in np.flatnonzero(self.sizes < STEPS).tolist():
+            text, n = self.texts[i].decode("latin-1"), int(self.most[i]) + 1
+            cuts = [len(text) * x // n for x in range(n + 1)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                parts.setdefault(text[a:b], []).append((i, b))
+        if not parts:
+            return None
+        found = ahocorasick.Automaton()
+        for part, where in parts.items():
+            found.add_word(part, where)
+        found.make_automaton()
+        return found
 
     @cached_property
     def places(self) -> list[dict[int, int]]:
         return [letters(x) for x in self.texts]
 
     @cached_property
-    def samples(self) -> np.ndarray:
-        return sampled(self.texts, [len(x) for x in self.texts])
-
-
-def sampled(texts: list[bytes], lengths: list[int]) -> np.ndarray:
-    """The sampled places of each text's walk, as texts x tables x samples. Lengths are those of the items sought."""
-    rng = np.random.default_rng(7)
-    lengths = np.asarray(lengths)
-    longest = int(lengths.max(initial=1))
-    shares = rng.random((TABLES, SAMPLES))
-    moves = rng.integers(0, 2, (STRETCH * longest, 256), dtype=np.int64)  # further steps don't change earlier ones
-    padded = np.zeros((len(texts), longest + 1), np.uint8)
-    for i, (text, n) in enumerate(zip(texts, lengths, strict=True)):
-        padded[i, : min(n, len(text))] = np.frombuffer(text[:n], np.uint8)
-    copies = np.empty((STRETCH * longest, len(texts)), np.uint8)
-    at, rows = np.zeros(len(texts), np.int64), np.arange(len(texts))
-    for step in range(STRETCH * longest):
-        copies[step] = padded[rows, at]
-        at = np.minimum(at + moves[step, copies[step]], longest)
-    steps = (shares[None] * STRETCH * lengths[:, None, None]).astype(np.int64)
-    return copies[steps, rows[:, None, None]]
-
-
-def _candidates(batch: pa.RecordBatch, items: Items) -> tuple[list[int], list[int], list[int], list[bytes]]:
-    """Rows, items, first words and texts of the windows worth embedding."""
-    lowered = pa.array([(x or "").encode().lower().decode() for x in batch["text"].to_pylist()], pa.string())
-    words = split_words(lowered)
-    starts, text = words.runs(ANCHOR_WORDS)
-    codes = run_codes(words.codes(), starts, starts + ANCHOR_WORDS)
-    known, item, place = items.anchors
-    low, high = np.searchsorted(known, codes), np.searchsorted(known, codes, "right")
-    hit = np.flatnonzero(high > low)
-    counts = (high - low)[hit]
-    of = np.repeat(hit, counts)
-    entry = np.arange(len(of)) + np.repeat(low[hit] - (np.cumsum(counts) - counts), counts)
-    first = np.maximum(starts[of] - place[entry], words.bounds[:-1][text[of]])
-    found = np.unique(np.stack([text[of], item[entry], first]), axis=1)
+    def counts(self) -> np.ndarray:
+        """How often each letter occurs in each item."""
+        return np.array([np.bincount(np.frombuffer(x, np.uint8) & 31, minlength=32) for x in self.texts], np.int32)
+
+
+def _blocks(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut a list into stretches whose sizes add up to most, or that are one longer entry."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        end = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, "right")), start + 1)
+        yield slice(start, end)
+        start = end
+
+
+def _windows(text: Letters, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Where items may stand: the place that led there, the item, and the byte at which it would begin."""
+    data = np.concatenate([text.data, np.zeros(STEPS, np.uint8)])
+    for block in range(0, len(text.words) if len(items.walks[0]) else 0, BLOCK):
+        words = text.words[block : block + BLOCK]
+        for table, codes in zip(items.tables, walk_codes(data, words), strict=True):
+            hit, low, high = table.matches(codes)
+            for part in _blocks(high - low, MOST_WINDOWS):
+                counts = (high - low)[part]
+                entry = np.arange(counts.sum()) + np.repeat(low[part] - (np.cumsum(counts) - counts), counts)
+                item, place = (x[table.entries[entry]] for x in items.walks)
+                at = np.repeat(words[hit[part]], counts)
+                yield at, item, at - place
     if items.short:
-        every = np.arange(len(words.starts))
-        row = np.searchsorted(words.bounds, every, "right") - 1
-        found = np.concatenate([found, *(np.stack([row, np.full(len(row), i), every]) for i in items.short)], axis=1)
-    rows, which, first = (x.tolist() for x in found)
-    windows, sizes = [], np.cumsum(words.ends - words.starts + 1)  # with one space after each word
-    for i, word in zip(which, first, strict=True):
-        room = len(items.texts[i]) + len(items.texts[i]) // 4 + 8
-        begin = int(words.starts[word])
-        last = np.searchsorted(sizes, sizes[word] - (words.ends[word] - begin + 1) + room)
-        last = min(last, words.bounds[np.searchsorted(words.bounds, word, "right")] - 1)
-        windows.append(b" ".join(words.data[begin : words.ends[last]].tobytes().split())[:room])
-    within = (np.asarray(first, np.int64) - words.bounds[:-1][np.asarray(rows, np.int64)]).tolist()
-    return rows, which, within, windows
-
-
-def _leaks(batches: Iterable[pa.RecordBatch], items: Items, most: float) -> Iterator[pa.RecordBatch]:
+        found = []
+        for last, where in items.short.iter(text.data.tobytes().decode("latin-1")):
+            found += [(last, item, last + 1 - end) for item, end in where]
+            if len(found) >= MOST_WINDOWS:
+                yield tuple(np.array(found, np.int64).T)
+                found = []
+        if found:
+            yield tuple(np.array(found, np.int64).T)
+
+
+def _alike(text: Letters, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether these stretches of the text have nearly the letters of the item, in any order.
+
+    An edit changes two counts at most, and moves the stretch's end by one letter at most: no item is lost.
+    """
+    alike = np.empty(len(item), bool)
+    for part in _blocks(high - low, MOST_LETTERS):
+        sizes = (high - low)[part]
+        at = np.arange(sizes.sum()) + np.repeat(low[part] - (np.cumsum(sizes) - sizes), sizes)
+        cell = np.repeat(np.arange(len(sizes)) * 32, sizes) + (text.data[at] & 31)
+        counts = np.bincount(cell, minlength=32 * len(sizes)).reshape(-1, 32)
+        alike[part] = np.abs(counts - items.counts[item[part]]).sum(axis=1) <= 2 * items.most[item[part]]
+    return alike
+
+
+def _search(text: Letters, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, words before the passage, and edits of each passage."""
+    kept = [np.zeros((3, 0), np.int64)]
+    for at, item, begin in _windows(text, items):
+        row = np.searchsorted(text.bounds, at, "right") - 1
+        row, item, begin = np.unique(np.stack([row, item, begin]), axis=1)
+        low, high = np.maximum(begin, text.bounds[row]), np.minimum(begin + items.sizes[item], text.bounds[row + 1])
+        kept.append(np.stack([row, item, begin])[:, _alike(text, items, item, low, high)])
+    row, item, begin = np.unique(np.concatenate(kept, axis=1), axis=1)
+    # Windows of one passage begin a few letters apart, so they are compared as one.
+    new = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(begin, prepend=0) > items.most[item])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(new))[: len(first)] - 1
+    for a, b in zip(first.tolist(), last.tolist(), strict=True):
+        i, start, end = int(item[a]), int(text.bounds[row[a]]), int(text.bounds[row[a] + 1])
+        pattern, most = items.texts[i], int(items.most[i])
+        low = max(int(begin[a]) - most, start)
+        window = text.data[low : min(int(begin[b]) + len(pattern) + most, end)].tobytes()
+        edits, stop = prefix_distance(pattern, window, items.places[i], anywhere=True)
+        if edits <= most:
+            _, size = prefix_distance(pattern[::-1], window[:stop][::-1])
+            words = np.searchsorted(text.words, [start, low + stop - size + 1])
+            yield int(row[a]), i, max(int(words[1] - words[0]) - 1, 0), edits
+
+
+def _leaks(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        rows, which, first, windows = _candidates(batch, items) if items.texts else ([], [], [], [])
-        for part in range(0, len(rows), 4096):
-            at = slice(part, part + 4096)
-            alike = sampled(windows[at], [len(items.texts[i]) for i in which[at]]) == items.samples[which[at]]
-            for j in np.flatnonzero(alike.all(axis=2).any(axis=1)) + part:
-                i = which[j]
-                edits, _ = prefix_distance(items.texts[i], windows[j], items.places[i])
-                if edits <= most * len(items.texts[i]):
-                    best[rows[j], i] = min(best.get((rows[j], i), (edits, first[j])), (edits, first[j]))
+        for row, item, word, edits in _search(plain_letters(batch["text"]), items) if items.texts else ():
+            best[row, item] = min(best.get((row, item), (edits, word)), (edits, word))
         at = pa.array([row for row, _ in best], pa.int64())
         found = [[items.ids[i] for _, i in best], [word for _, word in best.values()], [n for n, _ in best.values()]]
         yield pa.RecordBatch.from_arrays(
@@ -134,19 +239,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1) -
     """Find the benchmark items that each document holds, whole or slightly edited.
 
     docs: doc_id and text; benchmark: item_id and text; other columns are left aside. Case of A to Z and
-    white space don't count. An item is found where it is at most most_edits times its length away in
-    edits of single bytes. Returns row_id (the doc_id), row_code (a hash of the text), item_id, first_word
-    (the document's words before the passage) and edits: one row, that with the fewest edits, for each
-    document and item. Null or blank texts and items match nothing.
+    white space don't count; short items are found inside words too. An item is found where a passage is at most most_edits times the item's length
+    away in edits of single bytes. Returns row_id (the doc_id), row_code (a hash of the text), item_id,
+    first_word (the document's words before that in which the passage begins) and edits: one row, that with
+    the fewest edits, for each document and item. Null or blank texts and items match nothing.
+
+    A benchmark over PART_BYTES is searched in parts: the documents are read once for each.
     """
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search it in parts of at most {MOST_BENCHMARK_BYTES}")
-    rows = benchmark.orderBy("item_id", "text").collect()
-    shared = docs.sparkSession.sparkContext.broadcast(Items([r.item_id for r in rows], [r.text for r in rows]))
+    parts = size // PART_BYTES + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     listed = "row_id long, row_code long, item_id long, first_word long, edits long"
-    return keyed(docs).mapInArrow(lambda x: _leaks(x, shared.value, most_edits), listed)
+    found = []
+    for i in range(parts):
+        rows = benchmark.where(part == i).orderBy("item_id", "text").collect()
+        items = Items([r.item_id for r in rows], [r.text for r in rows], most_edits)
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+        found.append(keyed(docs).mapInArrow(lambda x, shared=shared: _leaks(x, shared.value), listed))
+    return reduce(DataFrame.unionAll, found)
 
 
 def run_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,13 @@ def letters(pattern: bytes) -> dict[int, int]:
     return places
 
 
-def prefix_distance(pattern: bytes, text: bytes, places: dict[int, int] | None = None) -> tuple[int, int]:
-    """The least edits between the pattern and any prefix of the text, and the shortest such prefix."""
+def prefix_distance(
+    pattern: bytes, text: bytes, places: dict[int, int] | None = None, anywhere: bool = False
+) -> tuple[int, int]:
+    """The least edits between the pattern and any prefix of the text, and the shortest such prefix.
+
+    anywhere: compare with any stretch of the text instead, and return where the first such stretch ends.
+    """
     places = letters(pattern) if places is None else places
     full, last = (1 << len(pattern)) - 1, 1 << len(pattern) >> 1
     up, down, distance = full, 0, len(pattern)
@@ -22,7 +27,7 @@ def prefix_distance(pattern: bytes, text: bytes, places: dict[int, int] | None =
         diagonal = (((match & up) + up) ^ up) | match | down
         rise, fall = down | (full & ~(diagonal | up)), up & diagonal
         distance += bool(rise & last) - bool(fall & last)
-        rise, fall = rise << 1 | 1, fall << 1
+        rise, fall = rise << 1 | (not anywhere), fall << 1
         up, down = full & (fall | ~(diagonal | rise)), rise & diagonal & full
         if distance < best:
             best, end = distance, i

@@ -268,6 +268,39 @@ def test_leaks_are_found_after_edits(spark):
     assert all(doc % 1000 == item for doc, item in found)
 
 
+def least_edits(item: str, text: str) -> int:
+    """Edits between an item and the nearest stretch of a text, by the full table."""
+    item, text = (np.frombuffer(" ".join(x.lower().split()).encode(), np.uint8) for x in (item, text))
+    row, steps = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1)
+    for i, x in enumerate(item, 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + (text != x))
+        row = np.minimum.accumulate(np.concatenate([[i], best]) - steps) + steps
+    return int(row.min())
+
+
+@pytest.mark.parametrize("part_bytes", [benchmark_leaks.PART_BYTES, 1500])
+def test_leaks_equal_an_exhaustive_search(spark, monkeypatch, part_bytes):
+    """Invented items with up to 11% of their letters edited, in even steps or anywhere, and short ones."""
+    monkeypatch.setattr(benchmark_leaks, "PART_BYTES", part_bytes)
+    rng = random.Random(8)
+    fresh = lambda n: " ".join("".join(rng.choice("etaoinshrd") for _ in range(rng.randint(1, 9))) for _ in range(n))
+    items = [(i, fresh(rng.randint(14, 60))) for i in range(40)] + [(50, "qu zu"), (51, "Quick brown wolves"), (52, "seven lazy foxes may jump")]
+    rows = [(1, None), (2, " "), (3, fresh(400)), (4, "one qu  zu"), (5, "quick  brawn wolves"), (6, "a seven lzy foxes may jumpp b"), (7, "quick grown wolfes")]
+    for i, text in items[:40]:
+        for even in (True, False):
+            letters, n = list(text), int(len(text) * rng.uniform(0.02, 0.11))
+            for at in [int((x + 0.5) * len(text) / n) for x in range(n)] if even else rng.sample(range(len(text)), n):
+                letters[at] = rng.choice(["", "x", letters[at] + "y"])
+            rows.append((100 * (i + 1) + even, f"{fresh(20)} {''.join(letters)} {fresh(3)}"))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.row_id, r.item_id): r.edits for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    every = {(d, i): least_edits(item, text or "") for d, text in rows for i, item in items}
+    every = {k: n for k, n in every.items() if n <= int(0.1 * len(dict(items)[k[1]]))}
+    assert found.items() <= every.items()
+    assert len(found) >= 0.95 * len(every) > 60
+    assert {k for k in every if k[1] >= 50} <= found.keys()
+
+
 def test_leaks_are_found_across_wide_gaps(spark):
     item = " ".join(f"{x}{i}" for i, x in enumerate(WORDS))
     rows = [(1, item.replace(" ", " " * 30)), (2, item.replace(" ", "\n" * 2000, 1)), (3, f"a {item}")]
