@@ -49,7 +49,7 @@ class Letters(NamedTuple):
 def plain_letters(texts: pa.Array) -> Letters:
     """The letters that count; a null text has none. A text ends with a space."""
     end, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
-    texts = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())), end, space)
+    texts = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")).cast(pa.large_string()), end, space)
     texts = pa.concat_arrays([texts])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]

@@ -8,6 +8,7 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -301,6 +302,14 @@ def test_leaks_equal_an_exhaustive_search(spark, monkeypatch, part_bytes):
     assert {k for k in every if k[1] >= 50} <= found.keys()
 
 
+def test_letters_of_a_slice_of_texts():
+    texts = ["One  Two", None, "", " \tÉ b\n", "x", "THREE four "] * 50
+    found = benchmark_leaks.plain_letters(pa.array(texts).slice(7, 200))
+    got = [found.data[a:b].tobytes().decode().strip() for a, b in zip(found.bounds, found.bounds[1:], strict=False)]
+    assert got == [" ".join((x or "").encode().lower().decode().split()) for x in texts[7:207]]
+    assert len(found.words) == sum(len((x or "").split()) for x in texts[7:207])
+
+
 def test_leaks_are_found_across_wide_gaps(spark):
     item = " ".join(f"{x}{i}" for i, x in enumerate(WORDS))
     rows = [(1, item.replace(" ", " " * 30)), (2, item.replace(" ", "\n" * 2000, 1)), (3, f"a {item}")]
