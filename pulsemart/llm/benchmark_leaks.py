@@ -215,7 +215,7 @@ def _search(text: Letters, items: Items) -> Iterator[tuple[int, int, int, int]]:
         pattern, most = items.texts[i], int(items.most[i])
         low = max(int(begin[a]) - most, start)
         window = text.data[low : min(int(begin[b]) + len(pattern) + most, end)].tobytes()
-        edits, stop = prefix_distance(pattern, window, items.places[i], anywhere=True)
+        edits, stop = prefix_distance(pattern, window, items.places[i], anywhere=True, most=most)
         if edits <= most:
             _, size = prefix_distance(pattern[::-1], window[:stop][::-1])
             words = np.searchsorted(text.words, [start, low + stop - size + 1])

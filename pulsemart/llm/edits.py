@@ -12,16 +12,19 @@ def letters(pattern: bytes) -> dict[int, int]:
 
 
 def prefix_distance(
-    pattern: bytes, text: bytes, places: dict[int, int] | None = None, anywhere: bool = False
+    pattern: bytes, text: bytes, places: dict[int, int] | None = None, anywhere: bool = False, most: int | None = None
 ) -> tuple[int, int]:
     """The least edits between the pattern and any prefix of the text, and the shortest such prefix.
 
     anywhere: compare with any stretch of the text instead, and return where the first such stretch ends.
+    most: stop as soon as the rest of the text can't bring the edits down to so many; the result is then above it.
     """
     places = letters(pattern) if places is None else places
     full, last = (1 << len(pattern)) - 1, 1 << len(pattern) >> 1
     up, down, distance = full, 0, len(pattern)
     best, end = distance, 0
+    most = len(pattern) if most is None else most
+    hopeless = len(text) + most  # a letter saves one edit at most
     for i, x in enumerate(text, 1):
         match = places.get(x, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
@@ -31,6 +34,8 @@ def prefix_distance(
         up, down = full & (fall | ~(diagonal | rise)), rise & diagonal & full
         if distance < best:
             best, end = distance, i
+        elif distance + i > hopeless and best > most:
+            break
     return best, end
 
 
