@@ -4,7 +4,7 @@ A random walk over a text copies its letters and, by the letter and the step, ei
 stays. Texts a few edits apart soon walk in step again, so their copies differ in few places. Each
 hash table samples some places of such a copy. A walk starts at every word of an item and at every word of
 a document, so that an item-sized window is found if its walks agree from any one of its words, wherever the
-edits lie. Windows whose letters differ too much in number for so few edits are left aside; all others are
+edits lie. Windows whose pairs of letters differ too much for so few edits are left aside; all others are
 compared exactly.
 """
 
@@ -63,6 +63,11 @@ def plain_letters(texts: pa.Array) -> Letters:
     return Letters(data, before[offsets - offsets[0]], np.flatnonzero(starts))
 
 
+def letter_pairs(data: np.ndarray) -> np.ndarray:
+    """A code below 256 for each letter with the next; different pairs may share one."""
+    return data[:-1] * np.uint8(37) + data[1:]
+
+
 def walk_codes(data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     """For each table, a code of its samples of the walks from these places. Data must go on for STEPS bytes."""
     for walk in range(WALKS):
@@ -145,8 +150,8 @@ class Items:
 
     @cached_property
     def counts(self) -> np.ndarray:
-        """How often each letter occurs in each item."""
-        return np.array([np.bincount(np.frombuffer(x, np.uint8) & 31, minlength=32) for x in self.texts], np.int32)
+        """How often each pair of letters occurs in each item."""
+        return np.array([np.bincount(letter_pairs(np.frombuffer(x, np.uint8)), minlength=256) for x in self.texts], np.int32)
 
 
 def _blocks(sizes: np.ndarray, most: int) -> Iterator[slice]:
@@ -182,29 +187,29 @@ def _windows(text: Letters, items: Items) -> Iterator[tuple[np.ndarray, np.ndarr
             yield tuple(np.array(found, np.int64).T)
 
 
-def _alike(text: Letters, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Whether these stretches of the text have nearly the letters of the item, in any order.
+def _alike(pairs: np.ndarray, items: Items, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether these stretches of the text have nearly the pairs of letters of the item, in any order.
 
-    An edit changes two counts at most, and moves the stretch's end by one letter at most: no item is lost.
+    An edit changes four counts at most, the moved end of the stretch included: no item is lost.
     """
     alike = np.empty(len(item), bool)
-    for part in _blocks(high - low, MOST_LETTERS):
-        sizes = (high - low)[part]
+    for part in _blocks(np.maximum(high - low, 256), MOST_LETTERS):
+        sizes = (high - low)[part] - 1
         at = np.arange(sizes.sum()) + np.repeat(low[part] - (np.cumsum(sizes) - sizes), sizes)
-        cell = np.repeat(np.arange(len(sizes)) * 32, sizes) + (text.data[at] & 31)
-        counts = np.bincount(cell, minlength=32 * len(sizes)).reshape(-1, 32)
-        alike[part] = np.abs(counts - items.counts[item[part]]).sum(axis=1) <= 2 * items.most[item[part]]
+        cell = np.repeat(np.arange(len(sizes)) * 256, sizes) + pairs[at]
+        counts = np.bincount(cell, minlength=256 * len(sizes)).reshape(-1, 256)
+        alike[part] = np.abs(counts - items.counts[item[part]]).sum(axis=1) <= 4 * items.most[item[part]]
     return alike
 
 
 def _search(text: Letters, items: Items) -> Iterator[tuple[int, int, int, int]]:
     """Text, item, words before the passage, and edits of each passage."""
-    kept = [np.zeros((3, 0), np.int64)]
+    kept, pairs = [np.zeros((3, 0), np.int64)], letter_pairs(text.data)
     for at, item, begin in _windows(text, items):
         row = np.searchsorted(text.bounds, at, "right") - 1
         row, item, begin = np.unique(np.stack([row, item, begin]), axis=1)
         low, high = np.maximum(begin, text.bounds[row]), np.minimum(begin + items.sizes[item], text.bounds[row + 1])
-        kept.append(np.stack([row, item, begin])[:, _alike(text, items, item, low, high)])
+        kept.append(np.stack([row, item, begin])[:, _alike(pairs, items, item, low, high)])
     row, item, begin = np.unique(np.concatenate(kept, axis=1), axis=1)
     # Windows of one passage begin a few letters apart, so they are compared as one.
     new = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(begin, prepend=0) > items.most[item])
