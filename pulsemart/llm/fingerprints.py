@@ -3,8 +3,8 @@
 A text is a row of pieces, runs of up to eight characters other than white space that start anew with
 each word. Three pieces in a row are an anchor if the smallest of their codes lies at an edge. That
 depends on nothing outside them, so an edit changes only the anchors that it touches. A fingerprint
-keeps the anchors with the smallest codes in the order of the text, so two fingerprints can be
-matched position by position. Everything runs as SQL expressions.
+keeps every distinct anchor in the order of the text, so it covers the whole text, however long, and
+two fingerprints can be matched position by position. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pulsemart.llm.tables import documents
 
 PIECE = r"\S{1,8}"
-ANCHORS = 64
 #: Stands before the first piece and after the last, so that one piece is enough for an anchor.
 EDGE = 42
 #: Rows without an id come before all others.
@@ -39,18 +38,13 @@ def anchors(text: Column) -> Column:
 
         return F.array_distinct(F.array_compact(F.transform(F.slice(codes, F.lit(1), F.size(codes) - 2), anchor)))
 
-    def smallest(found: Column) -> Column:
-        highest = F.get(F.sort_array(found), F.lit(ANCHORS - 1))
-        return F.when(F.size(found) <= ANCHORS, found).otherwise(_with(highest, lambda h: F.filter(found, lambda x: x <= h)))
-
-    return _with(_with(F.concat(edge, pieces, edge), closed), smallest)
+    return _with(F.concat(edge, pieces, edge), closed)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two texts' anchors, estimated from the smallest of both. Two empty ones are alike."""
-    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, ANCHORS)
-    shared = F.size(F.array_intersect(F.array_intersect(a, b), lowest))
-    return F.when(F.size(lowest) == 0, 1.0).otherwise(shared / F.size(lowest))
+    """Jaccard similarity of two texts' anchors. Two empty fingerprints are alike."""
+    shared = F.size(F.array_intersect(a, b))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
 def written(found: Column) -> Column:
@@ -93,10 +87,11 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     edited_anchors, near_edited and near_next for each row. A null text counts as empty.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts.withColumn("anchors", anchors(F.col("text"))), ["text", "anchors"])
+    rows = with_next(texts, ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left(F.col("text"), F.length("text") - half), F.left(F.col("next_text"), half))
-    rows = rows.withColumn("edited_text", edited).withColumn("edited_anchors", anchors(F.col("edited_text")))
+    rows = rows.withColumn("edited_text", edited)
+    rows = rows.withColumns({f"{x}anchors": anchors(F.col(f"{x}text")) for x in ("", "edited_", "next_")})
     near = [likeness(F.col("anchors"), F.col(f"{x}_anchors")).alias(f"near_{x}") for x in ("edited", "next")]
     return rows.select("doc_id", "text", "edited_text", "anchors", "edited_anchors", *near)
 

@@ -253,6 +253,18 @@ def test_fingerprints_tell_edited_texts_from_others(docs, rows):
     assert long.near_edited.mean() > 0.2 > long.near_next.mean()
 
 
+def test_fingerprints_cover_the_whole_of_long_texts(spark):
+    """Any one changed word shows, and the likeness counts all anchors of both texts."""
+    words = [f"{w}{i}" for i in range(400) for w in ("boat", "river", "stone")]
+    texts = [" ".join(words)] + [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(0, 1200, 100)]
+    found = fingerprints.compare_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r for r in found.collect()}
+    assert len({tuple(r.anchors) for r in found.values()}) == len(texts)
+    for i, row in found.items():
+        a, b = set(row.anchors), set(found[(i + 1) % len(texts)].anchors)
+        assert len(a) > 400 and row.near_next == len(a & b) / len(a | b) < 1
+
+
 def test_leaks_are_found_after_edits(spark):
     rng = random.Random(4)
     items = [(i, " ".join(rng.choice(WORDS) + chr(97 + rng.randrange(26)) for _ in range(30))) for i in range(60)] + [(98, None), (99, " ")]
