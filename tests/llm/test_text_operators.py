@@ -350,6 +350,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train(frame.where("false")).scores(np.zeros((0, 2), np.int32), np.array([0, 0]))[0] < 0.5
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Thousands of made-up insults, each in four labelled texts, are told from harmless words as rare."""
+    rng = random.Random(7)
+    mild = lambda: [f"word{rng.randrange(300)}" for _ in range(5)]
+    harmless = lambda: f"word{10000 + rng.randrange(30000)}"
+    rows = [(i, " ".join([*mild(), f"word{1000 + i % 3000}"]), 1, "en") for i in range(12000)]
+    rows += [(i, " ".join([*mild(), harmless()]), 0, "en") for i in range(12000, 18000)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string"))
+    new = [(i, " ".join([*mild(), f"word{1000 + i}" if i < 3000 else harmless()])) for i in range(4000)]
+    scored = toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    right = [(r.toxicity >= toxicity.THRESHOLD) == (r.doc_id < 3000) for r in scored]
+    assert np.mean(right) > 0.95
+
+
 def test_archives_are_an_exact_round_trip(spark, tmp_path):
     long = "<p>a page that many addresses share, é</p>" * 40
     rows = [(i, f"http://x.example/{i}", long if i % 3 == 0 else f"<p>{i}</p>" * (i * 20)) for i in range(40)]
