@@ -249,7 +249,9 @@ class MartStore:
                 stored = stored.where(self._period_filter(spec, *period))
             if parts and not (period is not None and spec.by_period):
                 stored = stored.join(upd.select(*parts).distinct(), parts, "left_semi")
-            merged = upd.unionByName(stored.join(upd.select(*keys), keys, "left_anti"))
+            # Without the hint, Spark may collect the keys on its driver to send them to every task.
+            updated = upd.select(*keys).hint("merge")
+            merged = upd.unionByName(stored.join(updated, keys, "left_anti"))
         self._write(spec, merged, before, note)
         return True
 

@@ -5,7 +5,9 @@ from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from pulsemart.operators import marts
 from pulsemart.operators.detect import ALERT_KEY
 from pulsemart.plans import alerts, registry_history, replay, revision, summaries
 from pulsemart.schemas import ANOMALY_ALERTS, BUSINESS_TRANSACTIONS
@@ -104,3 +106,17 @@ def test_a_stopped_write_leaves_the_table_whole(spark, tmp_path):
     store.upsert("daily_turnover", rows.where("business_id = '0'").withColumn("business_id", rows["date"].cast("string")))
     assert store.count("daily_turnover") == 5
     assert store.restore("daily_turnover", 1) == 3 and store.count("daily_turnover") == 4 and store.version("daily_turnover").note == "good"
+
+
+def test_an_upsert_collects_no_keys(spark, tmp_path, monkeypatch, capsys):
+    """Stored and updated rows meet in a shuffle, however few they are."""
+    store, merged = MartStore(spark, str(tmp_path)), []
+    rows = marts.daily_turnover(RawTables(spark, data_dir("sf0.001")).transactions).checkpoint()
+    store.upsert("daily_turnover", rows)
+    monkeypatch.setattr(store, "_write", lambda spec, rows, before, note=None: merged.append(rows))
+    day = rows.agg(F.max("date")).first()[0]
+    store.upsert("daily_turnover", rows.where(F.col("date") == F.lit(day)), period=(day - timedelta(days=2), day))
+    assert len(merged[0].collect()) == rows.where(F.col("date") >= F.lit(day - timedelta(days=2))).count()
+    merged[0].explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
