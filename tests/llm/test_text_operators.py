@@ -364,6 +364,34 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert np.mean(right) > 0.95
 
 
+def test_texts_without_labels_stay_where_they_are(spark):
+    """Only made-up texts with a label to learn are moved when labels and texts are joined, and none of those is lost."""
+    docs = spark.createDataFrame([*((i, f"text {i}", "en") for i in range(3000)), (None, "no id", "en"), (40, "again", None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([*((i, i // 10 % 2) for i in range(0, 4000, 10)), (40, 1), (None, 1)], "doc_id int, toxic int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = toxicity.labelled_documents(docs, labels)
+        found = joined.collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    learned = [i for i in range(0, 3000, 10) if crc32(str(i).encode()) % 3 != 1]
+    expected = [(i, f"text {i}", "en", i // 10 % 2) for i in learned]
+    expected += [(40, "text 40", "en", 1), (40, "again", None, 0), (40, "again", None, 1)]
+    assert ordered(found) == ordered(expected)
+
+    def moved(node):
+        """Rows that exchanges with texts have written."""
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        own = node.nodeName() == "Exchange" and "text#" in node.output().toString()
+        return sum(map(moved, children)) + (node.metrics().apply("shuffleRecordsWritten").value() if own else 0)
+
+    assert len(learned) <= moved(joined._jdf.queryExecution().executedPlan()) < len(learned) + 20
+
+
 def test_archives_are_an_exact_round_trip(spark, tmp_path):
     long = "<p>a page that many addresses share, é</p>" * 40
     rows = [(i, f"http://x.example/{i}", long if i % 3 == 0 else f"<p>{i}</p>" * (i * 20)) for i in range(40)]
