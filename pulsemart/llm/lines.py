@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.llm.edits import within
-from pulsemart.llm.tables import KEY, documents, keyed, stored
+from pulsemart.llm.tables import KEY, documents, gathered_marks, keyed, stored
 from pulsemart.llm.words import SLICE_BYTES, SPACES, byte_runs, mixed, slices
 
 #: Shorter lines repeat only lines that equal them: in so little text, a few edits make another line.
@@ -214,14 +214,13 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, sketch_bits: int = 27
 
     sketch_bits: the driver and each Python worker hold 2 ** (sketch_bits - 2) bytes.
     """
-    context, texts = docs.sparkSession.sparkContext, keyed(docs)
+    texts = keyed(docs)
     touched = texts.select("text").mapInArrow(lambda x: _touched(x, edits, sketch_bits), "shard int, kind int, cells binary")
-    marks = np.zeros((2 << sketch_bits >> SHARD_BITS, (1 << SHARD_BITS) // 8), np.uint8)
-    for row in touched.repartition("shard").mapInArrow(_met, "shard int, marks binary").toLocalIterator():
-        marks[row.shard] = np.frombuffer(row.marks, np.uint8)
-    shared = context.broadcast(marks.ravel())
+    met = touched.repartition("shard").mapInArrow(_met, "shard int, marks binary")
+    shared = docs.sparkSession.sparkContext.broadcast(gathered_marks(met, 2 << sketch_bits >> SHARD_BITS, (1 << SHARD_BITS) // 8))
     listed = "line long, doc long, number long, bytes binary, filed array<long>, asked array<long>"
     suspects = stored(texts.mapInArrow(lambda x: _suspects(x, edits, sketch_bits, shared), listed), "lines")
+    shared.destroy()
 
     place = F.min(F.struct("doc", "number"))
     firsts = suspects.groupBy("line").agg(place.alias("first"), F.count("*").alias("batches"))

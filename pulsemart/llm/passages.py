@@ -18,7 +18,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemart.llm.tables import KEY, documents, keyed
+from pulsemart.llm.tables import KEY, documents, gathered_marks, keyed
 from pulsemart.llm.words import mixed, run_codes, slices, split_words
 
 ANCHOR_WORDS = 5
@@ -87,10 +87,7 @@ def repeated_anchor_marks(texts: DataFrame, window: int, sketch_bits: int) -> np
     """A bit for each sketch cell, set if it may count an anchor that repeats: 2 ** (sketch_bits - 2) bytes."""
     touched = texts.mapInArrow(lambda x: _touched_cells(x, window, sketch_bits), "shard int, cells binary")
     summed = touched.repartition("shard").mapInArrow(_repeated_cells, "shard int, marks binary")
-    marks = np.zeros((2 << sketch_bits >> SHARD_BITS, (1 << SHARD_BITS) // 8), np.uint8)
-    for row in summed.toLocalIterator():
-        marks[row.shard] = np.frombuffer(row.marks, np.uint8)
-    return marks.ravel()
+    return gathered_marks(summed, 2 << sketch_bits >> SHARD_BITS, (1 << SHARD_BITS) // 8)
 
 
 def _suspects(batches: Iterable[pa.RecordBatch], window: int, bits: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -138,6 +138,23 @@ def test_repeated_lines_match_brute_force(spark):
     assert ordered(found.select("row_id", "kept_text", "n_dropped").collect()) == ordered(expected)
 
 
+@pytest.mark.parametrize("remove", [lines.remove_repeated_lines, passages.remove_repeated_passages])
+def test_sketches_reach_the_driver_in_small_parts(spark, monkeypatch, remove):
+    """Few texts are summed in few tasks, and a whole sketch of 32 MB from one of them would fill the driver's memory."""
+    kind, sizes = type(spark.range(0)), []
+    fetch = kind.toLocalIterator
+
+    def measured(frame, *args, **kwargs):
+        sizes.extend(frame.rdd.mapPartitions(lambda part: [sum(len(r.marks) for r in part)]).collect())
+        return fetch(frame, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "toLocalIterator", measured)
+    texts = [(i, "\n".join(" ".join(f"word{i % 50}x{n}x{k}" for k in range(20)) for n in range(50))) for i in range(200)]
+    kept = remove(spark.createDataFrame(texts, "doc_id long, text string").repartition(2))
+    assert kept.where("length(kept_text) > 0").count() == 50
+    assert sum(sizes) > 8 << 20 and max(sizes) < 1 << 20
+
+
 def test_edit_distances_match_the_table():
     def last_row(a, b):
         row = list(range(len(b) + 1))
